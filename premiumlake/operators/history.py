@@ -46,14 +46,16 @@ def policies_with_numbers(df: DataFrame) -> DataFrame:
                     & is_number_text("commission"))
 
 
-def geo_code_mode(df: DataFrame, geo_col: str = "geo_code") -> DataFrame:
+def geo_code_mode(df: DataFrame, geo_col: str = "geo_code", cleaned: bool = False) -> DataFrame:
     """The most frequent repaired, non-blank geo code; ties go to the smallest code.
 
-    One row (geo_code, rows), NULL code on empty input.  Counting per code runs
+    One row (geo_code, rows), NULL code on empty input.  Codes of rows that
+    were ``cleaned`` already are not repaired again.  Counting per code runs
     map-side first; the final pick is a global aggregate over the distinct codes.
     """
+    code = F.col(geo_col) if cleaned else repair_geo_code(geo_col)
     codes = (df.where(~is_blank(geo_col))
-             .select(F.rtrim(repair_geo_code(geo_col)).alias("code"))
+             .select(F.rtrim(code).alias("code"))
              .groupBy("code").count())
     best = codes.agg(F.min(F.struct((-F.col("count")).alias("neg"), "code")).alias("best"))
     return best.select(F.col("best.code").alias("geo_code"),
@@ -105,9 +107,11 @@ def clean_holding_rows(rows: DataFrame) -> DataFrame:
         *HISTORY_COLUMNS["holdings"])
 
 
-def mode_with_fallback(primary: DataFrame, fallback: DataFrame) -> DataFrame:
+def mode_with_fallback(primary: DataFrame, fallback: DataFrame,
+                       primary_cleaned: bool = False) -> DataFrame:
     """The primary mode, or the fallback's when the primary rows have no code."""
-    a = geo_code_mode(primary).select(F.col("geo_code").alias("a"), F.col("rows").alias("ra"))
+    a = geo_code_mode(primary, cleaned=primary_cleaned).select(
+        F.col("geo_code").alias("a"), F.col("rows").alias("ra"))
     b = geo_code_mode(fallback).select(F.col("geo_code").alias("b"), F.col("rows").alias("rb"))
     both = a.crossJoin(b)
     use_a = F.col("a").isNotNull()

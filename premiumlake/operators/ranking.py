@@ -56,17 +56,18 @@ def global_positions(df: DataFrame, group: str, order: list[Column], tie: str) -
 
 
 def ntile_scores(df: DataFrame, key: str, metrics: list[tuple[str, str, bool, bool]],
-                 tiles: int, carry: list[str]) -> DataFrame:
+                 tiles: int, carry: list[str], value_type: str = "decimal(38,4)") -> DataFrame:
     """Several NTILE scores in one distributed ranking.
 
     ``metrics`` holds (score name, source column, descending, nulls first)
     per score; every row of ``df`` is scored once per metric, ties broken by
     ``key`` ascending.  The rows of all metrics share one range shuffle and
-    then regroup by ``key``.  ``carry`` columns ride along unchanged.
+    then regroup by ``key``.  ``carry`` columns ride along unchanged.  Values
+    are compared as ``value_type``, which must hold every metric exactly.
     """
     long = None
     for i, (_, source, descending, nulls_first) in enumerate(metrics):
-        v = F.col(source).cast("decimal(38,4)")
+        v = F.col(source).cast(value_type)
         part = df.select(
             F.lit(i).alias("_metric"), F.col(key),
             # NULLs go first or last within the metric, whatever its direction.
