@@ -109,14 +109,21 @@ def clean_holding_rows(rows: DataFrame) -> DataFrame:
 
 def mode_with_fallback(primary: DataFrame, fallback: DataFrame,
                        primary_cleaned: bool = False) -> DataFrame:
-    """The primary mode, or the fallback's when the primary rows have no code."""
-    a = geo_code_mode(primary, cleaned=primary_cleaned).select(
-        F.col("geo_code").alias("a"), F.col("rows").alias("ra"))
-    b = geo_code_mode(fallback).select(F.col("geo_code").alias("b"), F.col("rows").alias("rb"))
-    both = a.crossJoin(b)
-    use_a = F.col("a").isNotNull()
-    return both.select(F.when(use_a, F.col("a")).otherwise(F.col("b")).alias("geo_code"),
-                       F.when(use_a, F.col("ra")).otherwise(F.col("rb")).alias("rows"))
+    """The primary rows' mode, or the fallback rows' when the primary rows have no code.
+
+    Both sets of codes are counted in one aggregation, tagged by their rank,
+    and one pick prefers the primary set: same result as two modes, one pass.
+    """
+    def codes(df: DataFrame, rank: int, cleaned: bool) -> DataFrame:
+        code = F.col("geo_code") if cleaned else repair_geo_code("geo_code")
+        return df.where(~is_blank("geo_code")).select(
+            F.lit(rank).alias("_rank"), F.rtrim(code).alias("code"))
+
+    counted = (codes(primary, 0, primary_cleaned).unionByName(codes(fallback, 1, False))
+               .groupBy("_rank", "code").count())
+    best = counted.agg(F.min(F.struct("_rank", (-F.col("count")).alias("neg"), "code")).alias("best"))
+    return best.select(F.col("best.code").alias("geo_code"),
+                       (-F.col("best.neg")).cast("bigint").alias("rows"))
 
 
 def reload_periods(history: DataFrame, batch: DataFrame, cutoff: str) -> DataFrame:

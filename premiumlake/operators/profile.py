@@ -43,7 +43,7 @@ def latest_rows(fact: DataFrame) -> DataFrame:
 
 
 def geo_lookup(geo_dim: DataFrame) -> DataFrame:
-    """Geo dimension keyed by the normalized code, for a broadcast lookup."""
+    """Geo dimension keyed by the normalized code, for a lookup join."""
     return geo_dim.select(normalize_code("geo_code").alias("_geo"), "department", "province",
                           "district")
 
@@ -51,10 +51,11 @@ def geo_lookup(geo_dim: DataFrame) -> DataFrame:
 def latest_attributes(latest: DataFrame, geo_dim: DataFrame) -> DataFrame:
     """Distinct decoded attributes of each individual's latest-month rows.
 
-    ``geo_dim`` is the geography dimension, of fixed size, broadcast to every
-    task.  Conflicting snapshot rows give several rows per customer.
+    ``geo_dim`` is the geography dimension; the planner broadcasts it when its
+    measured size allows.  Conflicting snapshot rows give several rows per
+    customer.
     """
-    decoded = latest.join(F.broadcast(geo_lookup(geo_dim)),
+    decoded = latest.join(geo_lookup(geo_dim),
                           F.col("geo_code") == F.col("_geo"), "left")
     return decoded.select(
         "customer_id", "age",

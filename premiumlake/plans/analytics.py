@@ -18,9 +18,8 @@ from premiumlake.functions.bands import income_band_id, to_base_currency
 from premiumlake.functions.cleansing import normalize_code, parse_number
 from premiumlake.functions.text import month_index, period_from_index
 from premiumlake.operators import rfm
-from premiumlake.operators.joins import broadcast_if_small
 from premiumlake.plans import common
-from premiumlake.plans.segment import fact_of
+from premiumlake.plans.segment import checkpointed_fact, fact_of
 
 # Relative standard deviation of the distinct-count sketch: well inside a 5% error.
 DISTINCT_RSD = 0.01
@@ -80,7 +79,7 @@ def monthly_customer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 def rfm_tier_migration(spark: SparkSession, source_dir: str, mid_period: str = "201006",
                        mid_as_of: date = date(2010, 7, 1)) -> DataFrame:
     """Individuals per pair of mid-year tier and year-end tier, each scoring with its own quintiles."""
-    fact = fact_of(spark, source_dir)
+    fact = checkpointed_fact(spark, source_dir)
     before_cfg = replace(DEFAULT_RFM, max_period=mid_period, as_of=mid_as_of)
     before = rfm.rfm_scores(rfm.rfm_metrics(fact, before_cfg), before_cfg).select(
         "customer_id", F.col("tier").alias("tier_before"))
@@ -130,7 +129,7 @@ def approx_customers_by_department_month(spark: SparkSession, source_dir: str) -
     inputs = common.inputs_of(spark, source_dir)
     geo = common.dimensions(inputs).df("geo").select(
         normalize_code("geo_code").alias("_geo"), "department")
-    rows = common.fact(inputs).join(broadcast_if_small(geo), F.col("geo_code") == F.col("_geo"))
+    rows = common.fact(inputs).join(geo, F.col("geo_code") == F.col("_geo"))
     return rows.groupBy("department", "period").agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate"))
 

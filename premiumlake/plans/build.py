@@ -9,7 +9,7 @@ from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import quality
 from premiumlake.operators.warehouse import REQUIRED_FACT_COLUMNS
 from premiumlake.plans import common
-from premiumlake.plans.load import publish_histories, published_history
+from premiumlake.plans.load import publish_histories
 from premiumlake.sources.sinks import read_published, seed_table, stage
 from premiumlake.sources.tables import warehouse_root
 
@@ -65,14 +65,14 @@ def validate_and_publish_fact(spark: SparkSession, source_dir: str, fact: DataFr
     """
     area = warehouse_area(spark, source_dir)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
-    staged = stage(spark, area, {FACT: fact})
+    staged = stage(spark, area, {FACT: fact}, by_range=(FACT,))
     written = staged.read(FACT)
     quality.fail_on_violations("fact not null",
                                quality.check_not_null(written, REQUIRED_FACT_COLUMNS), "null_rows")
     quality.fail_on_violations("fact foreign keys",
                                quality.check_foreign_keys(written, dims.tables, dims_ops.FACT_RELATIONS))
     staged.commit()
-    return read_published(spark, area, FACT)
+    return written
 
 
 def build_from_histories(spark: SparkSession, source_dir: str,
@@ -87,9 +87,8 @@ def build_from_histories(spark: SparkSession, source_dir: str,
 
 def build_warehouse(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Reload the histories, then build, validate and publish the star schema; returns the fact."""
-    publish_histories(spark, source_dir, cutoff)
-    h = {feed: published_history(spark, source_dir, feed)
-         for feed in ("customers", "policies", "holdings")}
+    run = publish_histories(spark, source_dir, cutoff)
+    h = {feed: run.read(feed) for feed in ("customers", "policies", "holdings")}
     return build_from_histories(spark, source_dir, h)
 
 

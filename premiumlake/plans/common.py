@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from premiumlake.config import CUSTOMERS, DEFAULT_CUTOFF, HOLDINGS, POLICIES
 from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import history as hist
-from premiumlake.operators.joins import broadcast_if_small
 from premiumlake.operators.warehouse import assemble_fact
 from premiumlake.sources.files import current_rows
 from premiumlake.sources.lines import accepted_rows
@@ -82,8 +81,13 @@ class Dimensions:
         return self.tables[name][0]
 
     def lookup(self, name: str) -> DataFrame:
-        """A dimension marked for broadcast when its size allows it."""
-        return broadcast_if_small(self.df(name))
+        """A dimension for a lookup join.
+
+        Not forced to broadcast: Spark's planner broadcasts a side only when
+        its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+        (adaptive execution checks again at run time) and shuffles otherwise.
+        """
+        return self.df(name)
 
 
 def dimensions(inputs: Inputs) -> Dimensions:

@@ -19,7 +19,7 @@ from premiumlake.operators import warehouse as wh
 from premiumlake.plans import common
 from premiumlake.sources import files as feed_files
 from premiumlake.sources import lines as feed_lines
-from premiumlake.sources.sinks import publish, read_published
+from premiumlake.sources.sinks import Staged, publish, read_published
 from premiumlake.sources.tables import LANDED_TABLES, warehouse_root
 
 QUARANTINE = "quarantine"
@@ -117,12 +117,12 @@ def geo_code_mode(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CU
 # Reload of the histories.
 
 def publish_histories(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
-                      feeds: tuple[str, ...] = ("customers", "policies", "holdings")) -> str:
+                      feeds: tuple[str, ...] = ("customers", "policies", "holdings")) -> Staged:
     """Write the reloaded histories and the quarantine of rejected lines, then commit them together.
 
     Each history is partitioned by month; the months from the cutoff on are
     exactly the accepted rows of the newer files, so a rerun over the same
-    input publishes the same tables.
+    input publishes the same tables.  Returns the committed run.
     """
     inputs = common.inputs_of(spark, source_dir)
     builders = {"customers": common.customer_history, "policies": common.policy_history,
@@ -141,22 +141,19 @@ def published_history(spark: SparkSession, source_dir: str, feed: str) -> DataFr
 def load_customer_history(spark: SparkSession, source_dir: str,
                           cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Reload and publish the customer history; returns it as written."""
-    publish_histories(spark, source_dir, cutoff, feeds=("customers",))
-    return published_history(spark, source_dir, "customers")
+    return publish_histories(spark, source_dir, cutoff, feeds=("customers",)).read("customers")
 
 
 def load_policy_history(spark: SparkSession, source_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Reload and publish the policy history; returns it as written."""
-    publish_histories(spark, source_dir, cutoff, feeds=("policies",))
-    return published_history(spark, source_dir, "policies")
+    return publish_histories(spark, source_dir, cutoff, feeds=("policies",)).read("policies")
 
 
 def load_holding_history(spark: SparkSession, source_dir: str,
                          cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Reload and publish the holding history; returns it as written."""
-    publish_histories(spark, source_dir, cutoff, feeds=("holdings",))
-    return published_history(spark, source_dir, "holdings")
+    return publish_histories(spark, source_dir, cutoff, feeds=("holdings",)).read("holdings")
 
 
 def history_counts(h: dict[str, DataFrame]) -> DataFrame:
@@ -168,9 +165,8 @@ def history_counts(h: dict[str, DataFrame]) -> DataFrame:
 
 def load_feeds(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Reload all three histories in one run and report their rows per feed and month."""
-    publish_histories(spark, source_dir, cutoff)
-    return history_counts({feed: published_history(spark, source_dir, feed)
-                           for feed in ("customers", "policies", "holdings")})
+    run = publish_histories(spark, source_dir, cutoff)
+    return history_counts({feed: run.read(feed) for feed in ("customers", "policies", "holdings")})
 
 
 # Histories typed for the fact, and their data-quality reports.

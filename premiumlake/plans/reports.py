@@ -14,9 +14,8 @@ from premiumlake.config import DEFAULT_RATES, FLAG_COLUMNS, INDIVIDUAL_SEXES, MO
 from premiumlake.functions.bands import channel_label, to_base_or_zero
 from premiumlake.functions.cleansing import normalize_code
 from premiumlake.functions.text import month_index, parse_dmy, period_from_index
-from premiumlake.operators.joins import broadcast_if_small
 from premiumlake.plans import common
-from premiumlake.plans.segment import mart_of, rfm_scores, scores_from_fact
+from premiumlake.plans.segment import checkpointed_fact, mart_of, rfm_scores, scores_from_fact
 
 FORECAST_HORIZON = 6
 
@@ -55,7 +54,7 @@ def product_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products ranked by converted premium with their share of the total."""
     inputs = common.inputs_of(spark, source_dir)
     per = common.fact(inputs).groupBy("product_code").agg(money_sum(premium_soles()).alias("premium"))
-    names = broadcast_if_small(inputs.product_master.select(
+    names = (inputs.product_master.select(
         normalize_code("product_code").alias("_code"), "product_name"))
     ranked = per.withColumn("share", _share(F.col("premium"), _total_over_groups("premium"))) \
         .withColumn("rank", F.rank().over(Window.orderBy(F.col("premium").desc())).cast("int"))
@@ -118,7 +117,7 @@ def _with_geo(inputs, fact: DataFrame) -> DataFrame:
     """Fact rows with department, province and district; rows without a member are left out."""
     geo = common.dimensions(inputs).df("geo").select(
         normalize_code("geo_code").alias("_geo"), "department", "province", "district")
-    return fact.join(broadcast_if_small(geo), F.col("geo_code") == F.col("_geo"))
+    return fact.join(geo, F.col("geo_code") == F.col("_geo"))
 
 
 def geo_premium(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +185,7 @@ def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
          .cast("bigint").alias("individuals"),
         F.count_distinct("period").cast("bigint").alias("months"))
     geo = inputs.geo_master.select(normalize_code("geo_code").alias("geo_code"), "department")
-    reached = fact.select("geo_code").distinct().join(broadcast_if_small(geo), "geo_code")
+    reached = fact.select("geo_code").distinct().join(geo, "geo_code")
     places = reached.agg(F.count_distinct("department").cast("bigint").alias("departments"),
                          F.count_distinct("geo_code").cast("bigint").alias("districts"))
     return counts.crossJoin(places).select("customers", "individuals", "months", "departments",
@@ -200,7 +199,7 @@ def agency_monthly_top(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
         money_sum(premium_soles()).alias("premium"))
     w = Window.partitionBy("period").orderBy(F.col("premium").desc(), F.col("agency_code").asc())
     top = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    names = broadcast_if_small(inputs.agency_master.select(
+    names = (inputs.agency_master.select(
         normalize_code("agency_code").alias("_code"), "agency_name"))
     return top.join(names, F.col("agency_code") == F.col("_code"), "left").select(
         "period", "rank", "agency_code", "agency_name", "premium")
@@ -214,7 +213,7 @@ def segment_premium(spark: SparkSession, source_dir: str) -> DataFrame:
         money_sum(premium_soles()).alias("premium"))
     seg = common.dimensions(inputs).df("segment").select(
         normalize_code("segment_code").alias("_code"), "segment_name", "segment_group")
-    return per.join(broadcast_if_small(seg), F.col("segment_code") == F.col("_code"), "left").select(
+    return per.join(seg, F.col("segment_code") == F.col("_code"), "left").select(
         "segment_code", "segment_name", "segment_group", "customers", "premium")
 
 
@@ -269,7 +268,7 @@ def tier_by_generation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_mix_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converted premium per product within each RFM tier, with its share of the tier."""
-    fact = _fact(spark, source_dir)
+    fact = checkpointed_fact(spark, source_dir)
     tiers = scores_from_fact(fact).select("customer_id", "tier")
     per = (fact.join(tiers, "customer_id").groupBy("tier", "product_code")
            .agg(money_sum(premium_soles()).alias("premium")))

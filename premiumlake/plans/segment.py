@@ -9,8 +9,9 @@ from premiumlake.operators import profile as prof
 from premiumlake.operators import rfm
 from premiumlake.plans import common
 from premiumlake.plans.build import build_from_histories, warehouse_area
-from premiumlake.plans.load import publish_histories, published_history
-from premiumlake.sources.sinks import publish, read_published
+from premiumlake.plans.load import publish_histories
+from premiumlake.sources.sinks import publish
+from premiumlake.sources.tables import checkpoint_dir
 
 MART = "rfm_mart"
 
@@ -75,7 +76,7 @@ def profile_from_fact(fact: DataFrame, dims: common.Dimensions) -> DataFrame:
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest attributes, converted totals and preferred channel of each individual."""
     inputs = common.inputs_of(spark, source_dir)
-    return profile_from_fact(common.fact(inputs), common.dimensions(inputs))
+    return profile_from_fact(checkpointed_fact(spark, source_dir), common.dimensions(inputs))
 
 
 def mart_from_fact(fact: DataFrame, dims: common.Dimensions,
@@ -87,14 +88,19 @@ def mart_from_fact(fact: DataFrame, dims: common.Dimensions,
 def publish_mart(spark: SparkSession, source_dir: str, mart: DataFrame) -> DataFrame:
     """Replace the mart in full and return it as written."""
     area = warehouse_area(spark, source_dir)
-    publish(spark, area, {MART: mart}, partition_by={MART: None})
-    return read_published(spark, area, MART)
+    return publish(spark, area, {MART: mart}, partition_by={MART: None}).read(MART)
+
+
+def checkpointed_fact(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The fact written once as a reliable checkpoint, for jobs that read it more than once."""
+    checkpoint_dir(spark)
+    return fact_of(spark, source_dir, cutoff).checkpoint(eager=True)
 
 
 def mart_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer mart as a lazy plan over the inputs (nothing written)."""
+    """The customer mart over the checkpointed fact (the mart itself is not written)."""
     inputs = common.inputs_of(spark, source_dir)
-    return mart_from_fact(common.fact(inputs), common.dimensions(inputs))
+    return mart_from_fact(checkpointed_fact(spark, source_dir), common.dimensions(inputs))
 
 
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,9 +114,8 @@ def daily_refresh(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CU
     Each step reads what the previous one published and starts only after it
     succeeded; a failed check raises before the fact or the mart is replaced.
     """
-    publish_histories(spark, source_dir, cutoff)
-    h = {feed: published_history(spark, source_dir, feed)
-         for feed in ("customers", "policies", "holdings")}
+    run = publish_histories(spark, source_dir, cutoff)
+    h = {feed: run.read(feed) for feed in ("customers", "policies", "holdings")}
     fact = build_from_histories(spark, source_dir, h)
     dims = common.dimensions(common.inputs_of(spark, source_dir))
     return publish_mart(spark, source_dir, mart_from_fact(fact, dims))

@@ -40,43 +40,45 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def _first_failing(conditions: list[tuple[Column, str]]) -> Column | None:
+def _per_feed(feeds: tuple[FeedSpec, ...], value) -> Column:
+    """A per-feed constant chosen by the line's feed."""
     expr = None
-    for cond, name in conditions:
-        expr = (F.when(cond, F.lit(name)) if expr is None
-                else expr.when(cond, F.lit(name)))
+    for spec in feeds:
+        is_feed = F.col("feed") == spec.name
+        expr = F.when(is_feed, value(spec)) if expr is None else expr.when(is_feed, value(spec))
     return expr
 
 
-def _rules(spec: FeedSpec, cutoff: str) -> tuple[Column, Column]:
-    """Reason and column of the first broken rule for a line of ``spec``, NULL if none."""
-    n = F.size("fields")
+def _widths(spec: FeedSpec) -> Column:
     narrow = dict(spec.narrow_fields)
-    wide = []
-    for i, name in enumerate(spec.fields):
-        limit = min(FIELD_WIDTH, narrow.get(name, FIELD_WIDTH))
-        wide.append((F.length(_field(i)) > limit, name))
-    numeric = []
+    return F.array(*[F.lit(min(FIELD_WIDTH, narrow.get(n, FIELD_WIDTH))) for n in spec.fields])
+
+
+def _kinds(spec: FeedSpec) -> Column:
+    """Per field: 0 free text, 1 integer, 2 decimal number."""
+    return F.array(*[F.lit(1 if n in spec.integer_fields else 2 if n in spec.number_fields else 0)
+                     for n in spec.fields])
+
+
+def _wide_pattern(spec: FeedSpec) -> str:
+    """A regex that finds a field wider than the file allows anywhere in a line."""
+    parts = [f"(^|;)[^;]{{{FIELD_WIDTH + 1},}}"]
+    for name, width in spec.narrow_fields:
+        i = spec.fields.index(name)
+        parts.append(f"^([^;]*;){{{i}}}[^;]{{{width + 1},}}(;|$)")
+    return "|".join(parts)
+
+
+def _quick_numeric_fault(spec: FeedSpec) -> Column:
+    """True when a numeric field of a line of ``spec`` is not a number."""
+    fault = F.lit(False)
     for i, name in enumerate(spec.fields):
         pattern = (INTEGER_PATTERN if name in spec.integer_fields
                    else NUMBER_PATTERN if name in spec.number_fields else None)
         if pattern is not None:
             t = F.trim(_field(i))
-            numeric.append(((t != "") & ~t.rlike(pattern), name))
-    period = F.trim(_field(spec.fields.index(spec.period_field)))
-    wide_col = _first_failing(wide)
-    numeric_col = _first_failing(numeric) if numeric else F.lit(None).cast("string")
-    late = period < F.lit(cutoff)
-
-    reason = (F.when(n != spec.width, F.lit(FIELD_COUNT))
-              .when(wide_col.isNotNull(), F.lit(TOO_WIDE))
-              .when(numeric_col.isNotNull(), F.lit(NOT_A_NUMBER))
-              .when(late, F.lit(BEFORE_CUTOFF)))
-    column = (F.when(n != spec.width, F.lit(None).cast("string"))
-              .when(wide_col.isNotNull(), wide_col)
-              .when(numeric_col.isNotNull(), numeric_col)
-              .when(late, F.lit(spec.period_field)))
-    return reason, column
+            fault = fault | ((t != "") & ~t.rlike(pattern))
+    return fault
 
 
 def check_lines(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF,
@@ -85,15 +87,44 @@ def check_lines(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF,
 
     Rules in order: wrong field count; a field wider than the file allows;
     a non-numeric value in a numeric field; a period before the reload cutoff.
-    One narrow projection, evaluated row by row inside generated code.
+    A cheap generated-code test finds the lines that break any rule; only
+    those few then locate the first rule and column with array expressions
+    over the line's fields and the feed's widths, kinds and names.
     """
-    reason = column = None
-    for spec in feeds:
-        r, c = _rules(spec, cutoff)
-        is_feed = F.col("feed") == spec.name
-        reason = F.when(is_feed, r) if reason is None else reason.when(is_feed, r)
-        column = F.when(is_feed, c) if column is None else column.when(is_feed, c)
-    return lines.withColumn("reason", reason).withColumn("column_name", column)
+    names = _per_feed(feeds, lambda spec: F.array(*[F.lit(n) for n in spec.fields]))
+    width = _per_feed(feeds, lambda spec: F.lit(spec.width))
+    period = F.trim(F.element_at("fields", _per_feed(
+        feeds, lambda spec: F.lit(spec.fields.index(spec.period_field) + 1))))
+
+    bad_count = F.size("fields") != width
+    late = period < F.lit(cutoff)
+    quick = (bad_count
+             | _per_feed(feeds, lambda spec: F.col("raw_line").rlike(_wide_pattern(spec)))
+             | _per_feed(feeds, _quick_numeric_fault)
+             | late)
+
+    def too_wide(x, limit):
+        return F.length(x) > limit
+
+    def not_numeric(x, kind):
+        t = F.trim(x)
+        return ((kind == 1) & (t != "") & ~t.rlike(INTEGER_PATTERN)) | \
+               ((kind == 2) & (t != "") & ~t.rlike(NUMBER_PATTERN))
+
+    wide_at = F.array_position(F.zip_with("fields", _per_feed(feeds, _widths), too_wide), True)
+    nan_at = F.array_position(F.zip_with("fields", _per_feed(feeds, _kinds), not_numeric), True)
+    reason = (F.when(bad_count, F.lit(FIELD_COUNT))
+              .when(wide_at > 0, F.lit(TOO_WIDE))
+              .when(nan_at > 0, F.lit(NOT_A_NUMBER))
+              .when(late, F.lit(BEFORE_CUTOFF)))
+    column = (F.when(bad_count, F.lit(None).cast("string"))
+              .when(wide_at > 0, F.element_at(names, wide_at.cast("int")))
+              .when(nan_at > 0, F.element_at(names, nan_at.cast("int")))
+              .when(late, F.lit("period")))
+    return (lines.withColumn("_quick", quick)
+            .withColumn("reason", F.when(F.col("_quick"), reason))
+            .withColumn("column_name", F.when(F.col("_quick"), column))
+            .drop("_quick"))
 
 
 def split_feed_rejects(feed_lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

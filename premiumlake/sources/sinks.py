@@ -30,18 +30,20 @@ def new_run_id() -> str:
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: str | None = "period",
-                    cluster_by: tuple[str, ...] = ("customer_id",)) -> None:
-    """Write ``df`` partitioned by month and sorted by customer within each file.
-
-    Range partitioning on (month, customer) gives balanced tasks even when
-    one month or one customer holds much of the data, each task writes few
-    month folders, and Parquet min/max statistics then skip files on a
-    customer lookup.
+                    cluster_by: tuple[str, ...] = ("customer_id",), by_range: bool = False) -> None:
+    """Write ``df`` partitioned by month, each file sorted by month and customer.
+
+    Without ``by_range`` every task sorts its own rows and writes one file per
+    month it holds: no extra shuffle.  With ``by_range`` the rows are first
+    range-partitioned on (month, customer), which costs a sampling pass but
+    gives each file a disjoint customer range, so Parquet min/max statistics
+    skip files on a customer lookup; range partitioning also balances tasks
+    when one month or customer holds much of the data.
     """
     keys = ([partition_by] if partition_by else []) + [c for c in cluster_by if c in df.columns]
     out = df
     if keys:
-        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        out = (df.repartitionByRange(*keys) if by_range else df).sortWithinPartitions(*keys)
     writer = out.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -77,28 +79,35 @@ class Staged:
 
 def stage(spark: SparkSession, area: str, tables: dict[str, DataFrame],
           partition_by: dict[str, str | None] | None = None,
-          cluster_by: dict[str, tuple[str, ...]] | None = None) -> Staged:
-    """Write every table of ``tables`` to a fresh folder of a new run."""
+          cluster_by: dict[str, tuple[str, ...]] | None = None,
+          by_range: tuple[str, ...] = ()) -> Staged:
+    """Write every table of ``tables`` to a fresh folder of a new run.
+
+    Tables named in ``by_range`` are range-clustered (see :func:`write_clustered`).
+    """
     staged = Staged(spark, area, new_run_id())
     partition_by = partition_by or {}
     cluster_by = cluster_by or {}
     for name, df in tables.items():
         path = f"{area}/{name}/{staged.run_id}"
         write_clustered(df, path, partition_by.get(name, "period"),
-                        cluster_by.get(name, ("customer_id",)))
+                        cluster_by.get(name, ("customer_id",)), by_range=name in by_range)
         staged.records.append((staged.run_id, name, path, df.schema.json(), list(df.columns)))
     return staged
 
 
 def publish(spark: SparkSession, area: str, tables: dict[str, DataFrame],
             partition_by: dict[str, str | None] | None = None,
-            cluster_by: dict[str, tuple[str, ...]] | None = None) -> str:
-    """Write every table of ``tables``, then commit them together; returns the run id.
+            cluster_by: dict[str, tuple[str, ...]] | None = None) -> Staged:
+    """Write every table of ``tables``, then commit them together.
 
     Nothing is visible to readers until the commit record is written, and
-    that happens only after every table was written.
+    that happens only after every table was written.  Returns the committed
+    run, whose tables can be read back without consulting the commit log.
     """
-    return stage(spark, area, tables, partition_by, cluster_by).commit()
+    staged = stage(spark, area, tables, partition_by, cluster_by)
+    staged.commit()
+    return staged
 
 
 def _latest_commit(spark: SparkSession, area: str, name: str):
@@ -131,5 +140,4 @@ def seed_table(df: DataFrame, path: str) -> None:
 def replace_table(df: DataFrame, spark: SparkSession, area: str, name: str,
                   partition_by: str | None = None) -> DataFrame:
     """Replace one table in full and return it as read back."""
-    publish(spark, area, {name: df}, partition_by={name: partition_by})
-    return read_published(spark, area, name)
+    return publish(spark, area, {name: df}, partition_by={name: partition_by}).read(name)
