@@ -32,6 +32,7 @@ class Inputs:
 
     spark: SparkSession
     source_dir: str
+    lines_folder: str | None = None   # delivered files to read instead of the feed_lines table
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -41,6 +42,9 @@ class Inputs:
 
     @property
     def feed_lines(self) -> DataFrame:
+        if self.lines_folder:
+            from premiumlake.sources.delivered import read_feed_files
+            return read_feed_files(self.spark, self.lines_folder)
         return self.table("feed_lines")
 
     @property

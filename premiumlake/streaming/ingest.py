@@ -1,8 +1,8 @@
 """Continuous loading of delivered feed files with Structured Streaming.
 
-Delivered files land in a folder as Parquet drops of raw lines (file_name,
-line_no, arrived_at, line), one drop per delivered file.  A streaming query
-reads new drops, and each micro-batch validates, cleans and commits its rows.
+Delivered files (``;``-separated, code page 1252) land in a folder.  A
+streaming query reads each new file as raw lines (file name, line number,
+arrival, bytes), and each micro-batch validates, cleans and commits its rows.
 
 Exactly-once results rest on two pieces: the query's checkpoint records which
 drops were processed, and every micro-batch writes to a fresh folder and then
@@ -27,20 +27,17 @@ from premiumlake.functions.bands import to_base_or_zero
 from premiumlake.functions.cleansing import parse_number
 from premiumlake.operators import history as hist
 from premiumlake.plans import common
+from premiumlake.sources.delivered import stream_feed_files
 from premiumlake.sources.files import current_rows
 from premiumlake.sources.lines import REJECT_COLUMNS, check_lines, read_feed_lines
 
-LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line binary"
 BATCH_LOG = "_batches"
 BATCH_LOG_SCHEMA = "batch_id long, table string, path string"
 
 
 def read_drops(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of raw feed lines from the drops arriving in ``landing_dir``, oldest first."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+    """A stream of raw feed lines from the files arriving in ``landing_dir``, oldest first."""
+    return stream_feed_files(spark, landing_dir, "*.csv", files_per_batch)
 
 
 def commit_batch(spark: SparkSession, area: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
@@ -107,11 +104,11 @@ def _batch_histories(batch: DataFrame, cutoff: str, geo_mode: DataFrame) -> dict
 
 def ingest_new_files(spark: SparkSession, landing_dir: str, source_dir: str, target: StreamTarget,
                      cutoff: str = DEFAULT_CUTOFF, files_per_batch: int = 1) -> None:
-    """Process every drop that arrived since the last run, then stop.
+    """Process every file that arrived since the last run, then stop.
 
     Blank geo codes take the mode of the landed history before the cutoff,
     which newer files do not change.  Call again after more drops arrive; the
-    checkpoint makes each drop count once.
+    checkpoint makes each file count once.
     """
     inputs = common.inputs_of(spark, source_dir)
     landed = hist.as_text_rows(common.landed_customers(inputs, cutoff), CUSTOMERS)
@@ -162,7 +159,7 @@ def ingested_counts(spark: SparkSession, source_dir: str, target: StreamTarget,
 
 def quarantine_new_files(spark: SparkSession, landing_dir: str, target: StreamTarget,
                          cutoff: str = DEFAULT_CUTOFF, files_per_batch: int = 1) -> None:
-    """Append the rejected lines of every newly arrived drop to the quarantine, then stop."""
+    """Append the rejected lines of every newly arrived file to the quarantine, then stop."""
     def handler(batch: DataFrame, batch_id: int) -> None:
         rejects = check_lines(read_feed_lines(batch), cutoff).where(F.col("reason").isNotNull())
         commit_batch(spark, target.area, batch_id, {"quarantine": rejects.select(*REJECT_COLUMNS)})
