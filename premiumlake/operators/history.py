@@ -62,27 +62,19 @@ def geo_code_mode(df: DataFrame, geo_col: str = "geo_code", cleaned: bool = Fals
                        (-F.col("best.neg")).cast("bigint").alias("rows"))
 
 
-def fill_and_repair_geo(df: DataFrame, mode: DataFrame) -> DataFrame:
-    """Blank geo codes take the mode; other codes get their missing leading zero.
+def clean_customer_rows(rows: DataFrame, mode: DataFrame) -> DataFrame:
+    """Customer cleansing: agency padded to 4, geo filled and repaired, employment cut to one letter.
 
-    ``mode`` is the one-row result of :func:`geo_code_mode`, joined as a
-    one-row broadcast, so every row is cleaned in its own task.
+    ``mode`` is the one-row result of :func:`geo_code_mode`; it enters as a
+    scalar subquery, computed once, so every row is cleaned in its own task.
     """
-    filler = F.broadcast(mode.select(F.col("geo_code").alias("_geo_mode")))
-    cols = [F.when(is_blank("geo_code"), F.col("_geo_mode"))
-            .otherwise(repair_geo_code("geo_code")).alias("geo_code")
-            if c == "geo_code" else F.col(c) for c in df.columns]
-    return df.crossJoin(filler).select(*cols)
-
-
-def clean_customer_rows(rows: DataFrame, mode: DataFrame) -> DataFrame:
-    """Customer cleansing: agency padded to 4, geo filled and repaired, employment cut to one letter."""
-    text = as_text_rows(rows, CUSTOMERS)
-    text = text.withColumns({
-        "agency_code": pad_code("agency_code", 4),
-        "employment_code": first_char("employment_code"),
-    })
-    return fill_and_repair_geo(text, mode).select(*HISTORY_COLUMNS["customers"])
+    filler = mode.select("geo_code").scalar()
+    geo = empty_if_null("geo_code")
+    cols = {c: empty_if_null(c) for c in CUSTOMERS.fields}
+    cols["agency_code"] = pad_code(cols["agency_code"], 4)
+    cols["employment_code"] = first_char("employment_code")
+    cols["geo_code"] = F.when(is_blank(geo), filler).otherwise(repair_geo_code(geo))
+    return rows.select(*LINEAGE, *[cols[c].alias(c) for c in CUSTOMERS.fields])
 
 
 def clean_policy_rows(rows: DataFrame) -> DataFrame:
@@ -90,21 +82,20 @@ def clean_policy_rows(rows: DataFrame) -> DataFrame:
 
     Rows whose amounts are not numbers are left out.
     """
-    text = policies_with_numbers(as_text_rows(rows, POLICIES))
-    return text.withColumns({
-        "product_code": pad_code("product_code", 4),
-        "channel_code": pad_code("channel_code", 2),
-        "premium": parse_number("premium", MONEY),
-        "insured_capital": parse_number("insured_capital", MONEY),
-        "commission": parse_number("commission", MONEY),
-    }).select(*HISTORY_COLUMNS["policies"])
+    cols = {c: empty_if_null(c) for c in POLICIES.fields}
+    cols["product_code"] = pad_code(cols["product_code"], 4)
+    cols["channel_code"] = pad_code(cols["channel_code"], 2)
+    for c in POLICIES.number_fields:
+        cols[c] = parse_number(c, MONEY)
+    return policies_with_numbers(rows).select(
+        *LINEAGE, *[cols[c].alias(c) for c in POLICIES.fields])
 
 
 def clean_holding_rows(rows: DataFrame) -> DataFrame:
     """Holding cleansing: each of the six flags cut to its first character."""
-    text = as_text_rows(rows, HOLDINGS)
-    return text.withColumns({c: first_char(c) for c in HOLDINGS.fields[2:]}).select(
-        *HISTORY_COLUMNS["holdings"])
+    cols = [empty_if_null(c).alias(c) for c in HOLDINGS.fields[:2]]
+    cols += [first_char(c).alias(c) for c in HOLDINGS.fields[2:]]
+    return rows.select(*LINEAGE, *cols)
 
 
 def mode_with_fallback(primary: DataFrame, fallback: DataFrame,

@@ -31,26 +31,25 @@ POLICY_CODES = ("customer_id", "product_code", "channel_code", "currency")
 
 def prepare_customers(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the customer history: integer age and decimal income (empty is 0),
-    trimmed sign-up date, and the age and income band ids."""
-    return (history
-            .withColumn("age", parse_number("age", "int"))
-            .withColumn("income", parse_number("income", MONEY))
-            .withColumn("signup_date", F.trim("signup_date"))
-            .withColumn("age_band_id", age_band_id("age"))
-            .withColumn("income_band_id", income_band_id("income"))
-            .select("file_name", "line_no", "customer_id", "period", "age", "income",
-                    "signup_date", "age_band_id", "income_band_id", *keep))
+    trimmed sign-up date, and the age and income band ids.  One projection."""
+    age = parse_number("age", "int")
+    income = parse_number("income", MONEY)
+    return history.select(
+        "file_name", "line_no", "customer_id", "period", age.alias("age"), income.alias("income"),
+        F.trim("signup_date").alias("signup_date"), age_band_id(age).alias("age_band_id"),
+        income_band_id(income).alias("income_band_id"), *keep)
 
 
 def fact_customers(history: DataFrame) -> DataFrame:
-    """Customer side of the fact: codes normalized, typed and banded."""
-    typed = prepare_customers(history, keep=("agency_code", "segment_code", "sex", "geo_code",
-                                             "employment_code"))
-    return typed.select(
-        *[normalize_code(c).alias(c) if c in CUSTOMER_CODES else F.col(c)
-          for c in ("customer_id", "agency_code", "segment_code", "period", "sex", "age",
-                    "geo_code", "income", "employment_code", "signup_date", "age_band_id",
-                    "income_band_id")])
+    """Customer side of the fact: codes normalized, typed and banded, in one projection."""
+    age = parse_number("age", "int")
+    income = parse_number("income", MONEY)
+    code = {c: normalize_code(c).alias(c) for c in CUSTOMER_CODES}
+    return history.select(
+        code["customer_id"], code["agency_code"], code["segment_code"], "period", code["sex"],
+        age.alias("age"), code["geo_code"], income.alias("income"), code["employment_code"],
+        F.trim("signup_date").alias("signup_date"), age_band_id(age).alias("age_band_id"),
+        income_band_id(income).alias("income_band_id"))
 
 
 def rollup_policies(history: DataFrame) -> DataFrame:

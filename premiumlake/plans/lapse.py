@@ -45,7 +45,7 @@ def customer_month_panel(fact: DataFrame) -> DataFrame:
         F.avg((F.col("channel_code") == "03").cast("double")).alias("telemarketing_share"),
         F.max("age").cast("double").alias("age"),
         F.max("income").cast("double").alias("income"))
-    last_m = rows.agg(F.max("m").alias("_last"))
+    last_m = rows.agg(F.max("m")).scalar()
     w = Window.partitionBy("customer_id").orderBy("m")
     panel = (per
              .withColumn("tenure", F.row_number().over(w).cast("double"))
@@ -53,8 +53,7 @@ def customer_month_panel(fact: DataFrame) -> DataFrame:
              .withColumn("premium_change",
                          F.coalesce(F.col("premium") - F.lag("premium").over(w), F.lit(0.0)))
              .withColumn("_next", F.lead("m").over(w)))
-    panel = panel.crossJoin(F.broadcast(last_m))
-    lapsed = F.when(F.col("m") >= F.col("_last"), F.lit(None).cast("double")).otherwise(
+    lapsed = F.when(F.col("m") >= last_m, F.lit(None).cast("double")).otherwise(
         (F.col("_next").isNull() | (F.col("_next") != F.col("m") + 1)).cast("double"))
     return panel.withColumn("lapsed", lapsed).withColumn("period", period_from_index("m"))
 

@@ -64,16 +64,22 @@ def product_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_premium(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Converted premium per month (and group) over every month from the first to
-    the last fact period, months without rows at 0.  Columns: *by, period, t, premium."""
-    per = fact.groupBy(*by, "period").agg(money_sum(premium_soles()).alias("premium"))
-    bounds = fact.agg(F.min(month_index("period")).alias("_lo"), F.max(month_index("period")).alias("_hi"))
-    months = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("_m"), "_lo")
-    if by:
-        months = months.crossJoin(per.select(*by).distinct())
-    months = months.select(*by, period_from_index("_m").alias("period"),
-                           (F.col("_m") - F.col("_lo")).cast("int").alias("t"))
-    return (months.join(per, [*by, "period"], "left")
-            .select(*by, "period", "t", F.coalesce("premium", F.lit(0).cast(MONEY)).alias("premium")))
+    the last fact period, months without rows at 0.  Columns: *by, period, t, premium.
+
+    The month range comes from the aggregated rows (a few per month and group);
+    each group then expands over the whole range and meets its sums.
+    """
+    per = (fact.groupBy(*by, "period").agg(money_sum(premium_soles()).alias("premium"))
+           .withColumn("_m", month_index("period")))
+    everywhere = Window.partitionBy()
+    ranges = (per.select(*by, F.min("_m").over(everywhere).alias("_lo"),
+                         F.max("_m").over(everywhere).alias("_hi"))
+              .distinct())
+    months = ranges.select(*by, "_lo", F.explode(F.sequence("_lo", "_hi")).alias("_m"))
+    return (months.join(per.drop("period"), [*by, "_m"], "left")
+            .select(*by, period_from_index("_m").alias("period"),
+                    (F.col("_m") - F.col("_lo")).cast("int").alias("t"),
+                    F.coalesce("premium", F.lit(0).cast(MONEY)).alias("premium")))
 
 
 def monthly_premium_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,10 +192,11 @@ def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("period").cast("bigint").alias("months"))
     geo = inputs.geo_master.select(normalize_code("geo_code").alias("geo_code"), "department")
     reached = fact.select("geo_code").distinct().join(geo, "geo_code")
-    places = reached.agg(F.count_distinct("department").cast("bigint").alias("departments"),
-                         F.count_distinct("geo_code").cast("bigint").alias("districts"))
-    return counts.crossJoin(places).select("customers", "individuals", "months", "departments",
-                                           "districts")
+    departments = reached.agg(F.count_distinct("department")).scalar()
+    districts = reached.agg(F.count_distinct("geo_code")).scalar()
+    return counts.select("customers", "individuals", "months",
+                         departments.cast("bigint").alias("departments"),
+                         districts.cast("bigint").alias("districts"))
 
 
 def agency_monthly_top(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -244,8 +251,7 @@ def unknown_currency_premium(spark: SparkSession, source_dir: str) -> DataFrame:
 def policy_expiry_by_month(spark: SparkSession, source_dir: str, months_ahead: int = 12) -> DataFrame:
     """Policies of the last month that expire within the next months, per end month."""
     fact = _fact(spark, source_dir)
-    last = fact.agg(F.max("period").alias("_last"))
-    rows = fact.join(F.broadcast(last), F.col("period") == F.col("_last"))
+    rows = fact.where(F.col("period") == fact.agg(F.max("period")).scalar())
     end = parse_dmy("end_date", None)
     ahead = month_index(F.date_format(end, "yyyyMM")) - month_index("period")
     return (rows.where(ahead.between(1, months_ahead))

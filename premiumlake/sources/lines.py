@@ -28,16 +28,17 @@ def read_feed_lines(feed_lines: DataFrame) -> DataFrame:
     Columns: file_name, line_no, arrived_at, feed, raw_line, fields.  Lines of
     files with an unknown prefix belong to no feed and are left out.
     """
-    return (feed_lines.where(F.col("line_no") >= 2)
+    raw_line = decode_cp1252("line")
+    return (feed_lines.where((F.col("line_no") >= 2) & feed_of("file_name").isNotNull())
             .select("file_name", "line_no", "arrived_at",
                     feed_of("file_name").alias("feed"),
-                    decode_cp1252("line").alias("raw_line"))
-            .where(F.col("feed").isNotNull())
-            .withColumn("fields", split_fields("raw_line")))
+                    raw_line.alias("raw_line"),
+                    split_fields(raw_line).alias("fields")))
 
 
 def _field(i: int) -> Column:
-    return F.get(F.col("fields"), i)
+    """The line's field ``i`` (0-based), NULL when the line is shorter."""
+    return F.expr(f"try_element_at(fields, {i + 1})")
 
 
 def _per_feed(feeds: tuple[FeedSpec, ...], value) -> Column:
@@ -121,10 +122,8 @@ def check_lines(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF,
               .when(wide_at > 0, F.element_at(names, wide_at.cast("int")))
               .when(nan_at > 0, F.element_at(names, nan_at.cast("int")))
               .when(late, F.lit("period")))
-    return (lines.withColumn("_quick", quick)
-            .withColumn("reason", F.when(F.col("_quick"), reason))
-            .withColumn("column_name", F.when(F.col("_quick"), column))
-            .drop("_quick"))
+    return lines.select("*", F.when(quick, reason).alias("reason"),
+                        F.when(quick, column).alias("column_name"))
 
 
 def split_feed_rejects(feed_lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

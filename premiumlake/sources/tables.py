@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,14 +28,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy handles on every input table of one source folder."""
+    """Lazy handles on every input table of one source folder.
+
+    Each table is opened once per ``Inputs`` (listing its files and reading
+    its schema), however many plans of one job read it.
+    """
 
     spark: SparkSession
     source_dir: str
     lines_folder: str | None = None   # delivered files to read instead of the feed_lines table
+    _opened: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.source_dir, name)
+        return self._opened[name]
 
     def landed(self, feed: str) -> DataFrame:
         return self.table(LANDED_TABLES[feed])
@@ -43,8 +50,10 @@ class Inputs:
     @property
     def feed_lines(self) -> DataFrame:
         if self.lines_folder:
-            from premiumlake.sources.delivered import read_feed_files
-            return read_feed_files(self.spark, self.lines_folder)
+            if "feed_lines" not in self._opened:
+                from premiumlake.sources.delivered import read_feed_files
+                self._opened["feed_lines"] = read_feed_files(self.spark, self.lines_folder)
+            return self._opened["feed_lines"]
         return self.table("feed_lines")
 
     @property
