@@ -64,9 +64,10 @@ def month_of(period: Column | str) -> Column:
 
 
 def month_index(period: Column | str) -> Column:
-    """Months since year 0 of a ``yyyyMM`` text, so consecutive months differ by one."""
+    """Months since year 0 of a ``yyyyMM`` text, so consecutive months differ by one;
+    NULL for text that is not a month."""
     c = F.col(period) if isinstance(period, str) else period
-    return F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 5, 2).cast("int") - 1
+    return F.substring(c, 1, 4).try_cast("int") * 12 + F.substring(c, 5, 2).try_cast("int") - 1
 
 
 def period_from_index(idx: Column | str) -> Column:

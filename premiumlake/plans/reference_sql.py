@@ -3,7 +3,7 @@
 Each statement runs over the input tables registered as views under their
 own names.  They share the common table expressions of
 ``sql/warehouse_base.sql``; the constants below are the final SELECT of each
-job.  Money is cast to DOUBLE only where the job itself returns a double.
+job, some starting with a comma to add common table expressions of their own.  Money is cast to DOUBLE only where the job itself returns a double.
 """
 
 from __future__ import annotations
@@ -190,6 +190,292 @@ SELECT generation, tier, count(DISTINCT customer_id)::BIGINT AS customers FROM r
 GROUP BY generation, tier
 """
 
+CLEAN_CUSTOMERS_SQL = """
+, current_customers AS (
+  SELECT file_name, line_no,
+         coalesce(customer_id, '') AS customer_id, coalesce(agency_code, '') AS agency_code,
+         coalesce(segment_code, '') AS segment_code, coalesce(period, '') AS period,
+         coalesce(sex, '') AS sex, coalesce(age, '') AS age, coalesce(geo_code, '') AS geo_code,
+         coalesce(income, '') AS income, coalesce(employment_code, '') AS employment_code,
+         coalesce(signup_date, '') AS signup_date
+  FROM current_customer_feed
+),
+current_mode AS (
+  SELECT code FROM (
+    SELECT rtrim(CASE WHEN length(rtrim(geo_code)) < 7 THEN '0' || geo_code ELSE geo_code END) AS code,
+           count(*) AS n
+    FROM current_customers WHERE rtrim(geo_code) <> '' GROUP BY 1)
+  ORDER BY n DESC, code LIMIT 1
+)
+SELECT file_name, line_no, customer_id, right('0000' || ltrim(agency_code), 4) AS agency_code,
+       segment_code, period, sex, age,
+       CASE WHEN rtrim(geo_code) = '' THEN (SELECT code FROM current_mode)
+            WHEN length(rtrim(geo_code)) < 7 THEN '0' || geo_code ELSE geo_code END AS geo_code,
+       income, rpad(left(employment_code, 1), 1, ' ') AS employment_code, signup_date
+FROM current_customers
+"""
+
+CLEAN_POLICIES_SQL = """
+SELECT file_name, line_no, coalesce(customer_id, '') AS customer_id, coalesce(period, '') AS period,
+       right('0000' || ltrim(coalesce(product_code, '')), 4) AS product_code,
+       right('00' || ltrim(coalesce(channel_code, '')), 2) AS channel_code,
+       coalesce(currency, '') AS currency, coalesce(start_date, '') AS start_date,
+       coalesce(end_date, '') AS end_date,
+       CASE WHEN trim(coalesce(premium, '')) = '' THEN '0' ELSE trim(premium) END::DECIMAL(18,2) AS premium,
+       CASE WHEN trim(coalesce(insured_capital, '')) = '' THEN '0' ELSE trim(insured_capital) END::DECIMAL(18,2) AS insured_capital,
+       CASE WHEN trim(coalesce(commission, '')) = '' THEN '0' ELSE trim(commission) END::DECIMAL(18,2) AS commission
+FROM current_policy_feed
+WHERE (trim(coalesce(premium, '')) = '' OR regexp_matches(trim(premium), '^-?[0-9]+(\\.[0-9]+)?$'))
+  AND (trim(coalesce(insured_capital, '')) = '' OR regexp_matches(trim(insured_capital), '^-?[0-9]+(\\.[0-9]+)?$'))
+  AND (trim(coalesce(commission, '')) = '' OR regexp_matches(trim(commission), '^-?[0-9]+(\\.[0-9]+)?$'))
+"""
+
+CLEAN_HOLDINGS_SQL = """
+SELECT file_name, line_no, coalesce(customer_id, '') AS customer_id, coalesce(period, '') AS period,
+       rpad(left(coalesce(flag_vip, ''), 1), 1, ' ') AS flag_vip,
+       rpad(left(coalesce(flag_vph, ''), 1), 1, ' ') AS flag_vph,
+       rpad(left(coalesce(flag_tc, ''), 1), 1, ' ') AS flag_tc,
+       rpad(left(coalesce(flag_aho, ''), 1), 1, ' ') AS flag_aho,
+       rpad(left(coalesce(flag_seg, ''), 1), 1, ' ') AS flag_seg,
+       rpad(left(coalesce(flag_sbs, ''), 1), 1, ' ') AS flag_sbs
+FROM current_holding_feed
+"""
+
+GEO_CODE_MODE_SQL = """
+SELECT code AS geo_code, n::BIGINT AS rows FROM (
+  SELECT rtrim(CASE WHEN length(rtrim(geo_code)) < 7 THEN '0' || geo_code ELSE geo_code END) AS code,
+         count(*) AS n
+  FROM current_customer_feed
+  WHERE period < '201011' AND coalesce(rtrim(geo_code), '') <> '' GROUP BY 1)
+ORDER BY n DESC, code LIMIT 1
+"""
+
+READ_FEED_LINES_SQL = "SELECT file_name, line_no, feed, f AS fields FROM split_lines"
+
+FILE_INVENTORY_SQL = """
+, file_parts AS (
+  SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS n FROM customer_feed GROUP BY 1
+  UNION ALL SELECT file_name, max(arrived_at), count(*) FROM policy_feed GROUP BY 1
+  UNION ALL SELECT file_name, max(arrived_at), count(*) FROM holding_feed GROUP BY 1
+  UNION ALL SELECT file_name, max(arrived_at), count(*) FILTER (WHERE line_no >= 2) FROM feed_lines GROUP BY 1
+),
+inventory AS (
+  SELECT file_name,
+         CASE WHEN starts_with(file_name, 'clientes_') THEN 'customers'
+              WHEN starts_with(file_name, 'seguros_') THEN 'policies'
+              WHEN starts_with(file_name, 'productos_') THEN 'holdings' END AS feed,
+         regexp_extract(file_name, '_([0-9]{6})_', 1) AS month,
+         regexp_extract(file_name, '_r([0-9]{3})(_v2)?\\.csv$', 1) AS office,
+         (CASE WHEN regexp_matches(file_name, '_v2\\.csv$') THEN 2 ELSE 1 END)::INTEGER AS version,
+         max(arrived_at) AS arrived_at, sum(n)::BIGINT AS data_lines
+  FROM file_parts GROUP BY file_name
+)
+"""
+
+LIST_FEED_FILES_SQL = FILE_INVENTORY_SQL + "SELECT * FROM inventory"
+
+LATEST_FILE_PER_MONTH_SQL = FILE_INVENTORY_SQL + """
+SELECT feed, month, office,
+       arg_max(file_name, struct_pack(a := arrived_at, v := version)) AS file_name,
+       max(arrived_at) AS arrived_at, count(DISTINCT file_name)::INTEGER AS versions
+FROM inventory GROUP BY feed, month, office
+"""
+
+LATE_ROWS_REPORT_SQL = """
+, delivered_rows AS (
+  SELECT file_name, 'customers' AS feed, period FROM current_customer_feed
+  UNION ALL SELECT file_name, 'policies', period FROM current_policy_feed
+  UNION ALL SELECT file_name, 'holdings', period FROM current_holding_feed
+  UNION ALL SELECT file_name, feed, trim(f[CASE WHEN feed = 'customers' THEN 4 ELSE 2 END])
+  FROM split_lines WHERE file_name NOT IN (SELECT file_name FROM replaced_lines)
+)
+SELECT file_name, feed, regexp_extract(file_name, '_([0-9]{6})_', 1) AS file_month,
+       count(*)::BIGINT AS late_rows
+FROM delivered_rows WHERE period < regexp_extract(file_name, '_([0-9]{6})_', 1)
+GROUP BY file_name, feed
+"""
+
+DUPLICATE_CUSTOMER_MONTHS_SQL = """
+SELECT upper(rtrim(customer_id)) AS customer_id, period, count(*)::BIGINT AS rows
+FROM customer_history GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+FACT_JOIN_LOSSES_SQL = """
+, keyed AS (
+  SELECT 'customers' AS feed, upper(rtrim(customer_id)) AS customer_id, period FROM customer_history
+  UNION ALL SELECT 'policies', upper(rtrim(customer_id)), period FROM policy_history
+  UNION ALL SELECT 'holdings', upper(rtrim(customer_id)), period FROM holding_history
+),
+feeds_per_key AS (
+  SELECT customer_id, period, count(DISTINCT feed) AS feeds FROM keyed GROUP BY 1, 2
+)
+SELECT k.feed, k.period, count(*)::BIGINT AS lost_rows
+FROM keyed k JOIN feeds_per_key p ON p.customer_id = k.customer_id AND p.period = k.period
+WHERE p.feeds < 3 GROUP BY k.feed, k.period
+"""
+
+DIMENSION_KEYS_SQL = """
+, dimension_keys AS (
+  SELECT 'agency_code' AS relation, upper(rtrim(agency_code)) AS k FROM agency_master
+  UNION ALL SELECT 'segment_code', upper(rtrim(segment_code)) FROM segment_master
+  UNION ALL SELECT 'segment_code', '999999'
+  UNION ALL SELECT 'geo_code', upper(rtrim(geo_code)) FROM geo_members
+  UNION ALL SELECT 'product_code', upper(rtrim(product_code)) FROM product_master
+  UNION ALL SELECT 'sex', s FROM (VALUES ('M'), ('F'), ('X')) t(s)
+  UNION ALL SELECT 'employment_code', s FROM (VALUES ('A'), ('C'), ('P')) t(s)
+  UNION ALL SELECT 'channel_code', s FROM (VALUES ('01'), ('02'), ('03')) t(s)
+  UNION ALL SELECT 'age_band_id', range::VARCHAR FROM range(1, 12)
+  UNION ALL SELECT 'income_band_id', range::VARCHAR FROM range(1, 8)
+  UNION ALL SELECT 'period', strftime(d, '%Y%m')
+  FROM (SELECT unnest(range(DATE '2010-01-01', DATE '2012-01-01', INTERVAL 1 MONTH)) AS d)
+)
+"""
+
+CHECK_FACT_FOREIGN_KEYS_SQL = DIMENSION_KEYS_SQL + """,
+fact_keys AS (
+  UNPIVOT (SELECT agency_code, segment_code, geo_code, product_code, sex, employment_code,
+                  channel_code, age_band_id::VARCHAR AS age_band_id,
+                  income_band_id::VARCHAR AS income_band_id, period FROM fact)
+  ON COLUMNS(*) INTO NAME relation VALUE code
+)
+SELECT relation, code, count(*)::BIGINT AS rows FROM fact_keys f
+WHERE NOT EXISTS (SELECT 1 FROM dimension_keys d WHERE d.relation = f.relation AND d.k = upper(rtrim(f.code)))
+GROUP BY relation, code
+"""
+
+MASTER_DIMENSIONS_SQL = """
+SELECT 'geo' AS dimension, geo_code AS code, district AS name FROM geo_members
+UNION ALL SELECT 'agency', agency_code, agency_name FROM agency_master
+UNION ALL SELECT 'segment', segment_code, segment_name FROM segment_master
+UNION ALL SELECT 'segment', '999999', 'SEGMENTO FALTANTE EN EMPRESAS'
+  WHERE '999999' NOT IN (SELECT segment_code FROM segment_master)
+UNION ALL SELECT 'product', product_code, product_name FROM product_master
+"""
+
+CUSTOMER_MONTHS_SQL = """
+, customer_months AS (
+  SELECT DISTINCT customer_id, left(period, 4)::INTEGER * 12 + substr(period, 5, 2)::INTEGER - 1 AS m
+  FROM fact
+)
+"""
+
+CUSTOMER_MONTH_PERSISTENCE_SQL = CUSTOMER_MONTHS_SQL + """,
+islands AS (
+  SELECT customer_id, m - row_number() OVER (PARTITION BY customer_id ORDER BY m) AS g FROM customer_months
+),
+runs AS (SELECT customer_id, g, count(*) AS len FROM islands GROUP BY 1, 2)
+SELECT c.customer_id, c.months, c.first_period, c.last_period, r.longest_run
+FROM (SELECT customer_id, count(DISTINCT period)::INTEGER AS months, min(period) AS first_period,
+             max(period) AS last_period FROM fact GROUP BY 1) c
+JOIN (SELECT customer_id, max(len)::INTEGER AS longest_run FROM runs GROUP BY 1) r USING (customer_id)
+"""
+
+MONTHLY_CUSTOMER_FLOWS_SQL = CUSTOMER_MONTHS_SQL + """,
+month_range AS (
+  SELECT unnest(range((SELECT min(m) FROM customer_months), (SELECT max(m) FROM customer_months) + 1)) AS m
+),
+firsts AS (SELECT customer_id, min(m) AS first_m FROM customer_months GROUP BY 1)
+SELECT printf('%04d%02d', r.m // 12, r.m % 12 + 1) AS period,
+       (SELECT count(*) FROM customer_months c WHERE c.m = r.m)::BIGINT AS active,
+       (SELECT count(*) FROM firsts f WHERE f.first_m = r.m)::BIGINT AS new,
+       (SELECT count(*) FROM customer_months a JOIN firsts f USING (customer_id)
+         WHERE a.m = r.m AND f.first_m < r.m
+           AND NOT EXISTS (SELECT 1 FROM customer_months b
+                           WHERE b.customer_id = a.customer_id AND b.m = r.m - 1))::BIGINT AS returning,
+       (SELECT count(*) FROM customer_months a
+         WHERE a.m = r.m - 1
+           AND NOT EXISTS (SELECT 1 FROM customer_months b
+                           WHERE b.customer_id = a.customer_id AND b.m = r.m))::BIGINT AS lost
+FROM month_range r
+"""
+
+MONTHLY_PREMIUM_TREND_SQL = """
+, monthly AS (
+  SELECT left(period, 4)::INTEGER * 12 + substr(period, 5, 2)::INTEGER - 1 AS m,
+         sum(premium_soles)::DECIMAL(18,2) AS premium
+  FROM converted_fact GROUP BY 1
+),
+filled AS (
+  SELECT r.m, coalesce(monthly.premium, 0)::DECIMAL(18,2) AS premium
+  FROM (SELECT unnest(range((SELECT min(m) FROM monthly), (SELECT max(m) FROM monthly) + 1)) AS m) r
+  LEFT JOIN monthly USING (m)
+),
+changes AS (
+  SELECT m, premium, (premium - lag(premium) OVER (ORDER BY m))::DECIMAL(18,2) AS change FROM filled
+)
+SELECT printf('%04d%02d', m // 12, m % 12 + 1) AS period, premium, change,
+       avg(change::DOUBLE) OVER () AS mean_change
+FROM changes
+"""
+
+GEO_PREMIUM_SQL = """
+, placed AS (
+  SELECT f.customer_id, f.premium_soles, g.department, g.province, g.district
+  FROM converted_fact f JOIN geo_members g ON upper(rtrim(g.geo_code)) = f.geo_code
+)
+SELECT department, province, district,
+       (grouping(department) + grouping(province) + grouping(district))::INTEGER AS level,
+       sum(premium_soles)::DECIMAL(18,2) AS premium, count(DISTINCT customer_id)::BIGINT AS customers
+FROM placed GROUP BY ROLLUP (department, province, district)
+"""
+
+CHANNEL_AGENCY_PREMIUM_SQL = """
+, cube_rows AS (
+  SELECT channel_code, agency_code, grouping_id(channel_code, agency_code) AS g,
+         sum(premium_soles)::DECIMAL(18,2) AS premium
+  FROM converted_fact GROUP BY CUBE (channel_code, agency_code)
+)
+SELECT channel_code, agency_code, premium,
+       (rank() OVER (PARTITION BY g, CASE WHEN g = 0 THEN channel_code END ORDER BY premium DESC))::INTEGER AS rank
+FROM cube_rows
+"""
+
+VIP_EMPLOYMENT_PROFILE_SQL = """
+, mart_customers AS (
+  SELECT DISTINCT flag_vip, employment, customer_id, recency, frequency, monetary FROM rfm_mart
+)
+SELECT flag_vip, employment, count(*)::BIGINT AS customers, avg(recency::DOUBLE) AS mean_recency,
+       avg(frequency::DOUBLE) AS mean_frequency, avg(monetary::DOUBLE) AS mean_monetary
+FROM mart_customers GROUP BY flag_vip, employment
+"""
+
+CROSS_SELL_CANDIDATES_SQL = """
+, top_customers AS (SELECT * FROM rfm_mart WHERE tier = '3. Alto'),
+top_flags AS (
+  SELECT customer_id, 'flag_vip' AS flag, flag_vip AS v FROM top_customers
+  UNION ALL SELECT customer_id, 'flag_vph', flag_vph FROM top_customers
+  UNION ALL SELECT customer_id, 'flag_tc', flag_tc FROM top_customers
+  UNION ALL SELECT customer_id, 'flag_aho', flag_aho FROM top_customers
+  UNION ALL SELECT customer_id, 'flag_seg', flag_seg FROM top_customers
+  UNION ALL SELECT customer_id, 'flag_sbs', flag_sbs FROM top_customers
+)
+SELECT DISTINCT customer_id, flag FROM top_flags WHERE v IS DISTINCT FROM '1'
+"""
+
+PRODUCT_MIX_BY_TIER_SQL = """
+, tier_products AS (
+  SELECT s.tier, f.product_code, sum(f.premium_soles)::DECIMAL(18,2) AS premium
+  FROM converted_fact f JOIN rfm_scores s USING (customer_id) GROUP BY 1, 2
+)
+SELECT tier, product_code, premium,
+       CASE WHEN sum(premium) OVER (PARTITION BY tier) = 0 THEN NULL
+            ELSE premium::DOUBLE / (sum(premium) OVER (PARTITION BY tier))::DOUBLE END AS share
+FROM tier_products
+"""
+
+POLICY_EXPIRY_BY_MONTH_SQL = """
+, last_rows AS (
+  SELECT *, try_strptime(trim(end_date), '%d/%m/%Y') AS ends
+  FROM converted_fact WHERE period = (SELECT max(period) FROM fact)
+)
+SELECT strftime(ends, '%Y%m') AS end_month, count(*)::BIGINT AS policies,
+       sum(premium_soles)::DECIMAL(18,2) AS premium
+FROM last_rows
+WHERE (year(ends) * 12 + month(ends) - 1) - (left(period, 4)::INTEGER * 12 + substr(period, 5, 2)::INTEGER - 1)
+      BETWEEN 1 AND 12
+GROUP BY 1
+"""
+
 FINAL_SELECTS = {
     "split_feed_rejects": SPLIT_FEED_REJECTS_SQL,
     "validate_feed_files": VALIDATE_FEED_FILES_SQL,
@@ -222,6 +508,27 @@ FINAL_SELECTS = {
     "retention_candidates": RETENTION_CANDIDATES_SQL,
     "tier_by_department": TIER_BY_DEPARTMENT_SQL,
     "tier_by_generation": TIER_BY_GENERATION_SQL,
+    "clean_customers": CLEAN_CUSTOMERS_SQL,
+    "clean_policies": CLEAN_POLICIES_SQL,
+    "clean_holdings": CLEAN_HOLDINGS_SQL,
+    "geo_code_mode": GEO_CODE_MODE_SQL,
+    "read_feed_lines": READ_FEED_LINES_SQL,
+    "list_feed_files": LIST_FEED_FILES_SQL,
+    "latest_file_per_month": LATEST_FILE_PER_MONTH_SQL,
+    "late_rows_report": LATE_ROWS_REPORT_SQL,
+    "duplicate_customer_months": DUPLICATE_CUSTOMER_MONTHS_SQL,
+    "fact_join_losses": FACT_JOIN_LOSSES_SQL,
+    "check_fact_foreign_keys": CHECK_FACT_FOREIGN_KEYS_SQL,
+    "master_dimensions": MASTER_DIMENSIONS_SQL,
+    "customer_month_persistence": CUSTOMER_MONTH_PERSISTENCE_SQL,
+    "monthly_customer_flows": MONTHLY_CUSTOMER_FLOWS_SQL,
+    "monthly_premium_trend": MONTHLY_PREMIUM_TREND_SQL,
+    "geo_premium": GEO_PREMIUM_SQL,
+    "channel_agency_premium": CHANNEL_AGENCY_PREMIUM_SQL,
+    "vip_employment_profile": VIP_EMPLOYMENT_PROFILE_SQL,
+    "cross_sell_candidates": CROSS_SELL_CANDIDATES_SQL,
+    "product_mix_by_tier": PRODUCT_MIX_BY_TIER_SQL,
+    "policy_expiry_by_month": POLICY_EXPIRY_BY_MONTH_SQL,
 }
 
 
