@@ -106,3 +106,13 @@ def test_mart_is_replaced_in_full(spark, small):
     assert first == second
     published = read_published(spark, build.warehouse_area(spark, small), segment.MART)
     assert rows(published) == second
+
+
+def test_spreading_hot_customer_months_keeps_the_fact_exact(spark, data_dir):
+    from premiumlake.operators.warehouse import assemble_fact
+    from premiumlake.plans import common
+    h = common.histories(common.inputs_of(spark, str(data_dir / "sf0.01")))
+    plain = assemble_fact(h["customers"], h["policies"], h["holdings"])
+    # A bound of 3 rows makes many customer months hot, the large company's among them.
+    spread = assemble_fact(h["customers"], h["policies"], h["holdings"], hot_rows=3, buckets=4)
+    assert rows(spread) == rows(plain)
