@@ -476,6 +476,40 @@ WHERE (year(ends) * 12 + month(ends) - 1) - (left(period, 4)::INTEGER * 12 + sub
 GROUP BY 1
 """
 
+RFM_TIER_MIGRATION_SQL = """
+, mid_sums AS (
+  SELECT customer_id,
+         max(CASE WHEN signup_date = '' THEN DATE '1900-01-01'
+                  ELSE try_strptime(signup_date, '%d/%m/%Y')::DATE END) AS last_signup,
+         count(*) AS frequency, sum(premium_rated) AS s, count(premium_rated) AS n
+  FROM converted_fact WHERE sex IN ('M', 'F') AND period <= '201006'
+  GROUP BY customer_id
+),
+mid_metrics AS (
+  SELECT customer_id, date_diff('day', last_signup, DATE '2010-07-01')::INTEGER AS recency,
+         frequency,
+         CASE WHEN n = 0 THEN NULL
+              ELSE (sign(s) * ((2 * abs((s * 10000)::HUGEINT) + 100 * n) // (200 * n)))::DECIMAL(38,0) / 100
+         END::DECIMAL(18,2) AS monetary
+  FROM mid_sums
+),
+mid_tiles AS (
+  SELECT customer_id,
+         ntile(5) OVER (ORDER BY recency DESC NULLS LAST, customer_id)
+         + 2 * ntile(5) OVER (ORDER BY frequency, customer_id)
+         + 3 * ntile(5) OVER (ORDER BY monetary NULLS FIRST, customer_id) AS score
+  FROM mid_metrics
+),
+mid_tiers AS (
+  SELECT customer_id, CASE WHEN score < 20 THEN '1. Bajo' WHEN score < 27 THEN '2. Medio'
+                           ELSE '3. Alto' END AS tier_before
+  FROM mid_tiles
+)
+SELECT m.tier_before, s.tier AS tier_after, count(*)::BIGINT AS customers
+FROM mid_tiers m FULL OUTER JOIN rfm_scores s ON s.customer_id = m.customer_id
+GROUP BY 1, 2
+"""
+
 FINAL_SELECTS = {
     "split_feed_rejects": SPLIT_FEED_REJECTS_SQL,
     "validate_feed_files": VALIDATE_FEED_FILES_SQL,
@@ -529,6 +563,7 @@ FINAL_SELECTS = {
     "cross_sell_candidates": CROSS_SELL_CANDIDATES_SQL,
     "product_mix_by_tier": PRODUCT_MIX_BY_TIER_SQL,
     "policy_expiry_by_month": POLICY_EXPIRY_BY_MONTH_SQL,
+    "rfm_tier_migration": RFM_TIER_MIGRATION_SQL,
 }
 
 

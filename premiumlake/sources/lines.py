@@ -133,6 +133,23 @@ def split_feed_rejects(feed_lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> D
     return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+class ContractError(ValueError):
+    """Delivered lines break the file contract."""
+
+
+def enforce_contract(feed_lines: DataFrame, cutoff: str = DEFAULT_CUTOFF, sample: int = 10) -> None:
+    """Fail when any data line breaks the file contract, naming the first few.
+
+    For loads that must be all or nothing; the default loads quarantine
+    rejected lines instead.  Every column of every line is checked, so
+    column pruning cannot hide a malformed line.
+    """
+    found = split_feed_rejects(feed_lines, cutoff).limit(sample).collect()
+    if found:
+        raise ContractError("; ".join(
+            f"{r.file_name}:{r.line_no} {r.reason} {r.column_name or ''}".rstrip() for r in found))
+
+
 def accepted_rows(feed_lines: DataFrame, spec: FeedSpec,
                   cutoff: str = DEFAULT_CUTOFF, current_only: bool = True) -> DataFrame:
     """Accepted lines of one feed as text rows with the feed's columns, in header order.

@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from premiumlake.sources.files import current_rows, latest_file_per_month, list_feed_files
-from premiumlake.sources.lines import accepted_rows, split_feed_rejects
+import pytest
+
+from premiumlake.sources.lines import ContractError, accepted_rows, enforce_contract, split_feed_rejects
 from premiumlake.config import POLICIES
 
 T = datetime(2011, 1, 3)
@@ -79,3 +81,10 @@ def test_current_rows_and_file_inventory(spark):
     latest = {(r.feed, r.month, r.office): (r.file_name, r.versions)
               for r in latest_file_per_month(files).collect()}
     assert latest[("policies", "201011", "001")] == ("seguros_201011_r001_v2.csv", 2)
+
+
+def test_enforce_contract_fails_on_any_bad_line(spark):
+    with pytest.raises(ContractError, match="field_count"):
+        enforce_contract(feed_lines(spark))
+    good = feed_lines(spark).where(F.col("line_no") == 1)
+    enforce_contract(good)
