@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over delivered files as they arrive."""
