@@ -17,14 +17,11 @@ FILE_NAME_PATTERN = r"^([a-z]+_)([0-9]{6})_r([0-9]{3})(_v2)?\.csv$"
 V2_SUFFIX = r"_v2\.csv$"
 
 
-def feed_of(file_name: Column | str) -> Column:
+def feed_of(file_name: str = "file_name") -> Column:
     """Feed name (customers, policies, holdings) from the file name prefix, NULL if unknown."""
-    c = F.col(file_name) if isinstance(file_name, str) else file_name
-    expr = None
-    for spec in FEEDS:
-        cond = c.startswith(spec.prefix)
-        expr = F.when(cond, F.lit(spec.name)) if expr is None else expr.when(cond, F.lit(spec.name))
-    return expr
+    branches = " ".join(f"WHEN startswith({file_name}, '{spec.prefix}') THEN '{spec.name}'"
+                        for spec in FEEDS)
+    return F.expr(f"CASE {branches} END")
 
 
 def file_month(file_name: Column | str) -> Column:

@@ -41,24 +41,34 @@ def _field(i: int) -> Column:
     return F.expr(f"try_element_at(fields, {i + 1})")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _per_feed(feeds: tuple[FeedSpec, ...], value) -> Column:
-    """A per-feed constant chosen by the line's feed."""
-    expr = None
-    for spec in feeds:
-        is_feed = F.col("feed") == spec.name
-        expr = F.when(is_feed, value(spec)) if expr is None else expr.when(is_feed, value(spec))
-    return expr
+    """A per-feed constant chosen by the line's feed, as one SQL expression.
+
+    ``value(spec)`` gives the SQL text of the feed's constant.
+    """
+    branches = " ".join(f"WHEN feed = {_sql_text(spec.name)} THEN {value(spec)}" for spec in feeds)
+    return F.expr(f"CASE {branches} END")
+
+
+def _names(spec: FeedSpec) -> str:
+    return "array(" + ", ".join(_sql_text(n) for n in spec.fields) + ")"
 
 
-def _widths(spec: FeedSpec) -> Column:
+def _widths(spec: FeedSpec) -> str:
     narrow = dict(spec.narrow_fields)
-    return F.array(*[F.lit(min(FIELD_WIDTH, narrow.get(n, FIELD_WIDTH))) for n in spec.fields])
+    return "array(" + ", ".join(str(min(FIELD_WIDTH, narrow.get(n, FIELD_WIDTH)))
+                                for n in spec.fields) + ")"
 
 
-def _kinds(spec: FeedSpec) -> Column:
+def _kinds(spec: FeedSpec) -> str:
     """Per field: 0 free text, 1 integer, 2 decimal number."""
-    return F.array(*[F.lit(1 if n in spec.integer_fields else 2 if n in spec.number_fields else 0)
-                     for n in spec.fields])
+    return "array(" + ", ".join(
+        "1" if n in spec.integer_fields else "2" if n in spec.number_fields else "0"
+        for n in spec.fields) + ")"
 
 
 def _wide_pattern(spec: FeedSpec) -> str:
@@ -70,16 +80,16 @@ def _wide_pattern(spec: FeedSpec) -> str:
     return "|".join(parts)
 
 
-def _quick_numeric_fault(spec: FeedSpec) -> Column:
-    """True when a numeric field of a line of ``spec`` is not a number."""
-    fault = F.lit(False)
+def _quick_numeric_fault(spec: FeedSpec) -> str:
+    """SQL that is true when a numeric field of a line of ``spec`` is not a number."""
+    faults = ["false"]
     for i, name in enumerate(spec.fields):
         pattern = (INTEGER_PATTERN if name in spec.integer_fields
                    else NUMBER_PATTERN if name in spec.number_fields else None)
         if pattern is not None:
-            t = F.trim(_field(i))
-            fault = fault | ((t != "") & ~t.rlike(pattern))
-    return fault
+            t = f"trim(try_element_at(fields, {i + 1}))"
+            faults.append(f"({t} != '' AND NOT {t} RLIKE {_sql_text(pattern)})")
+    return "(" + " OR ".join(faults) + ")"
 
 
 def check_lines(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF,
@@ -92,15 +102,15 @@ def check_lines(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF,
     those few then locate the first rule and column with array expressions
     over the line's fields and the feed's widths, kinds and names.
     """
-    names = _per_feed(feeds, lambda spec: F.array(*[F.lit(n) for n in spec.fields]))
-    width = _per_feed(feeds, lambda spec: F.lit(spec.width))
+    names = _per_feed(feeds, _names)
+    width = _per_feed(feeds, lambda spec: str(spec.width))
     period = F.trim(F.element_at("fields", _per_feed(
-        feeds, lambda spec: F.lit(spec.fields.index(spec.period_field) + 1))))
+        feeds, lambda spec: str(spec.fields.index(spec.period_field) + 1))))
 
     bad_count = F.size("fields") != width
     late = period < F.lit(cutoff)
     quick = (bad_count
-             | _per_feed(feeds, lambda spec: F.col("raw_line").rlike(_wide_pattern(spec)))
+             | _per_feed(feeds, lambda spec: f"raw_line RLIKE {_sql_text(_wide_pattern(spec))}")
              | _per_feed(feeds, _quick_numeric_fault)
              | late)
 
