@@ -43,3 +43,19 @@ def test_code_page_and_line_ends(spark):
     rejects = {r.line_no: (r.reason, r.raw_line) for r in
                split_feed_rejects(read_feed_files(spark, folder)).collect()}
     assert rejects == {3: ("field_count", "0000000002;201011;1")}
+
+
+def test_histories_from_delivered_files_equal_the_table_load(spark, data_dir):
+    from premiumlake.plans import common
+    from premiumlake.sources.tables import Inputs
+    source = data_dir / "sf0.001"
+    lines = pd.read_parquet(source / "feed_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, part in lines.groupby("file_name"):
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(b"".join(bytes(b) + b"\r\n" for b in part.sort_values("line_no")["line"]))
+    from_table = common.histories(Inputs(spark, str(source)))
+    from_files = common.histories(Inputs(spark, str(source), lines_folder=folder))
+    for feed in ("customers", "policies", "holdings"):
+        assert Counter(tuple(r) for r in from_files[feed].collect()) == Counter(
+            tuple(r) for r in from_table[feed].collect()), feed
