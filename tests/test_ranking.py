@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,15 @@ def test_several_metrics_in_one_pass(spark):
     assert {r.k: r.tb for r in rows} == exp_b
     assert {r.k: r.a for r in rows} == {k: a for k, a, _ in [(r[0], r[1], r[2]) for r in
                                                             df.collect()]}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(0, 4)), max_size=60),
+       tiles=st.integers(1, 7))
+def test_matches_builtin_ntile_on_random_inputs(spark, values, tiles):
+    rows = [(f"k{i:03d}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    got = ntile_scores(df, "k", [("t", "v", False, True)], tiles, carry=[])
+    expected = {r.k: r.t for r in df.select("k", F.ntile(tiles).over(
+        Window.orderBy(F.col("v").asc_nulls_first(), "k")).alias("t")).collect()}
+    assert {r.k: r.t for r in got.collect()} == expected
