@@ -25,8 +25,6 @@ from premiumlake.llm.words import text_slices
 from premiumlake.sources.tables import checkpoint_dir
 
 END_ID = 2
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
 PARQUET = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
@@ -63,36 +61,53 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes texts by looking up their pieces; each new piece is encoded by the tokenizer."""
+    """Encodes texts by their distinct pieces, with a byte-level tokenizer.
+
+    Distinct pieces are encoded as one text.  As each id stands for a fixed
+    number of bytes, the ids of a piece are those that cover its bytes.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, np.ndarray] = {}
+        self.width = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.width[i] = len(token)  # one character for each byte
+
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces one after another, and where each piece's ids start."""
+        _, offsets, data = pieces.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[:len(pieces) + 1].astype(np.int64)
+        data = np.frombuffer(data, np.uint8)
+        last, before = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, 0)]
+        joins = (data[offsets[:-1]] == 32) & (((last > 32) & (last < 127)) | (before == 0xC3))
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        texts = [b"".join(pieces.filter(pa.array(joins)).cast(pa.binary()).to_pylist()).decode(),
+                 *pieces.filter(pa.array(~joins)).to_pylist()]
+        found = [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        reach = np.concatenate([[0], np.cumsum(np.diff(offsets)[order])])
+        start = np.searchsorted(np.cumsum(self.width[ids]), reach, side="right")
+        begin, end = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        begin[order], end[order] = start[:-1], start[1:]
+        return ids, np.stack([begin, end])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, each closed with END_ID, and where each text's ids start."""
         pieces, first = split_pieces(texts)
+        if not len(pieces):
+            return np.full(len(texts), END_ID, np.int32), np.arange(len(texts) + 1)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in distinct if x not in self.known]
-        for x, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[x] = np.array(encoded.ids, np.uint16 if len(encoded.ids) == 0 else np.int32)
-        ids = [self.known[x] for x in distinct]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)
-        start = np.cumsum(size) - size
+        ids, (begin, end) = self.encode_pieces(coded.dictionary)
         index = coded.indices.to_numpy()
-        length = size[index]
+        length = (end - begin)[index]
         reach = np.concatenate([[0], np.cumsum(length)])
         text_start = reach[first] + np.arange(len(first))  # each text before adds an end id
         found = np.full(text_start[-1], END_ID, np.int32)
         inside = np.ones(len(found), bool)
         inside[text_start[1:] - 1] = False
-        found[inside] = flat[np.repeat(start[index] - reach[:-1], length) + np.arange(reach[-1])]
+        found[inside] = ids[np.repeat(begin[index] - reach[:-1], length) + np.arange(reach[-1])]
         return found, text_start
 
 
@@ -126,7 +141,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return (rows.join(parts.select("part", before.alias("before")), "part")
+    # One row for each task that wrote, so it can be sent to all readers.
+    return (rows.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
             .select("doc_id", "tokens", "n_tokens", (F.col("before") + F.col("first")).alias("start")))
 
 
