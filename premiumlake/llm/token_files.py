@@ -12,6 +12,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +26,12 @@ from premiumlake.llm.words import text_slices
 from premiumlake.sources.tables import checkpoint_dir
 
 END_ID = 2
+#: Pieces of text whose ids a worker remembers; beyond that it starts anew.
+REMEMBERED = 400_000
+#: Pieces given to the tokenizer at once.
+ENCODED = 20_000
+#: Bytes of text whose ids are put together at once.
+SLICE_BYTES = 4 << 20
 PARQUET = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
@@ -74,11 +81,17 @@ class PieceEncoder:
         self.width = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.width[i] = len(token)  # one character for each byte
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.range = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros((2, 0), np.int64)
 
     def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces one after another, and where each piece's ids start."""
+        """Ids of all pieces one after another, and where each piece's ids begin and end."""
+        if not len(pieces):
+            return np.zeros(0, np.int32), np.zeros((2, 0), np.int64)
         _, offsets, data = pieces.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[:len(pieces) + 1].astype(np.int64)
+        offsets = np.frombuffer(offsets, np.int32)[pieces.offset:pieces.offset + len(pieces) + 1].astype(np.int64)
         data = np.frombuffer(data, np.uint8)
         last, before = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, 0)]
         joins = (data[offsets[:-1]] == 32) & (((last > 32) & (last < 127)) | (before == 0xC3))
@@ -99,8 +112,16 @@ class PieceEncoder:
         if not len(pieces):
             return np.full(len(texts), END_ID, np.int32), np.arange(len(texts) + 1)
         coded = pieces.dictionary_encode()
-        ids, (begin, end) = self.encode_pieces(coded.dictionary)
-        index = coded.indices.to_numpy()
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        new = coded.dictionary.filter(pc.is_null(pc.index_in(coded.dictionary, self.known)))
+        for i in range(0, len(new), ENCODED):
+            ids, range_ = self.encode_pieces(new.slice(i, ENCODED))
+            self.range = np.concatenate([self.range, range_ + len(self.ids)], axis=1)
+            self.ids = np.concatenate([self.ids, ids])
+        self.known = pa.concat_arrays([self.known, new])
+        ids, (begin, end) = self.ids, self.range
+        index = pc.index_in(coded.dictionary, self.known).to_numpy()[coded.indices.to_numpy()]
         length = (end - begin)[index]
         reach = np.concatenate([[0], np.cumsum(length)])
         text_start = reach[first] + np.arange(len(first))  # each text before adds an end id
@@ -111,6 +132,12 @@ class PieceEncoder:
         return found, text_start
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker."""
+    return PieceEncoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """Write ``doc_id``, ``tokens``, ``n_tokens``, ``part`` and ``first`` of every row in order of id.
 
@@ -121,8 +148,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, done = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches):
+        encoder, part, done = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, start = encoder.encode(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(ids)),

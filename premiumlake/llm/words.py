@@ -78,13 +78,13 @@ def split_words(texts: pa.Array, fold: np.ndarray) -> Words:
     return Words(kept, np.flatnonzero(kept == 32), first)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has about ``SLICE_BYTES`` of text, or one longer text."""
+def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has at most ``max_bytes`` of text, or one longer text."""
     for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             done = size[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(size, done + SLICE_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(size, done + max_bytes, side="right")))
             yield batch.slice(at, to - at)
             at = to
