@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from premiumlake.config import DEFAULT_RFM, INDIVIDUAL_SEXES, MONEY, RfmConfig
@@ -58,6 +58,11 @@ def rfm_scores(metrics: DataFrame, config: RfmConfig = DEFAULT_RFM) -> DataFrame
             .select(*SCORE_COLUMNS))
 
 
+def _mean(amount: str) -> Column:
+    """Mean from the exact sum; ``avg`` would round to 6 decimals before the result is rounded to cents."""
+    return F.sum(amount).cast("decimal(24,2)") / F.count(amount).cast("decimal(12,0)")
+
+
 def tier_summary(scores: DataFrame) -> DataFrame:
     """Per tier: customers, percent of all customers, truncated mean recency and
     frequency, and mean monetary value rounded half up."""
@@ -65,7 +70,7 @@ def tier_summary(scores: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.sum("recency").alias("_r"),
         F.sum("frequency").alias("_f"),
-        F.avg("monetary").alias("_m"))
+        _mean("monetary").alias("_m"))
     # The total comes from the few aggregated rows, one per tier.
     total = F.sum("customers").over(Window.partitionBy())
     return (per_tier.select(
@@ -81,7 +86,7 @@ def tier_summary(scores: DataFrame) -> DataFrame:
 def overall_summary(scores: DataFrame) -> DataFrame:
     """The same means over all scored customers, one row."""
     sums = scores.agg(F.sum("recency").alias("_r"), F.sum("frequency").alias("_f"),
-                      F.count(F.lit(1)).alias("_n"), F.avg("monetary").alias("_m"))
+                      F.count(F.lit(1)).alias("_n"), _mean("monetary").alias("_m"))
     return sums.select(
         F.expr("_r div _n").cast("int").alias("recency"),
         F.expr("_f div _n").cast("bigint").alias("frequency"),

@@ -23,7 +23,9 @@ def warehouse_area(spark: SparkSession, source_dir: str) -> str:
 def master_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four master dimensions as (dimension, code, name), seeding each one that does not exist."""
     inputs = common.inputs_of(spark, source_dir)
-    seed_dimensions(spark, source_dir, common.dimensions(inputs))
+    dims = common.dimensions(inputs)
+    quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
+    seed_dimensions(spark, source_dir, dims)
     return dims_ops.master_members(spark, inputs.geo_master, inputs.agency_master,
                                    inputs.segment_master, inputs.product_master)
 
@@ -57,7 +59,7 @@ def check_fact_foreign_keys(spark: SparkSession, source_dir: str,
 
 def validate_and_publish_fact(spark: SparkSession, source_dir: str, fact: DataFrame,
                               dims: common.Dimensions) -> DataFrame:
-    """Check dimensions and fact, and publish the fact only when every check passes.
+    """Check dimensions and fact, and store dimensions and fact only when every check passes.
 
     The fact is written once to its run folder; the checks then read that
     written copy, and the commit that makes it visible comes last.  A failed
@@ -71,16 +73,16 @@ def validate_and_publish_fact(spark: SparkSession, source_dir: str, fact: DataFr
                                quality.check_not_null(written, REQUIRED_FACT_COLUMNS), "null_rows")
     quality.fail_on_violations("fact foreign keys",
                                quality.check_foreign_keys(written, dims.tables, dims_ops.FACT_RELATIONS))
+    seed_dimensions(spark, source_dir, dims)
     staged.commit()
     return written
 
 
 def build_from_histories(spark: SparkSession, source_dir: str,
                          histories: dict[str, DataFrame]) -> DataFrame:
-    """Seed the dimensions, assemble the fact from ``histories``, validate and publish it."""
+    """Assemble the fact from ``histories``, validate it with the dimensions and store both."""
     inputs = common.inputs_of(spark, source_dir)
     dims = common.dimensions(inputs)
-    seed_dimensions(spark, source_dir, dims)
     fact = common.fact_from_histories(histories)
     return validate_and_publish_fact(spark, source_dir, fact, dims)
 
