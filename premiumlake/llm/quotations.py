@@ -63,15 +63,16 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     """
     checkpoint_dir(messages.sparkSession)
     links = reply_links(messages).checkpoint()
-    # Each step doubles the distance that a pointer reaches towards the first message.
-    reach = links.select("conv_id", "turn", F.col("reply_to").alias("first_turn"), F.lit(1).alias("depth"))
+    # Each step doubles the distance that a pointer reaches towards the first message; those there stay as they are.
+    reach = links.select("conv_id", "turn", F.col("reply_to").alias("first_turn"), F.lit(1).alias("depth"),
+                         F.lit(True).alias("moved"))
     while True:
         further = reach.select("conv_id", F.col("turn").alias("first_turn"), F.col("first_turn").alias("next"),
                                F.col("depth").alias("more"))
-        reach = (reach.join(further, ["conv_id", "first_turn"], "left").select(
+        stepped = reach.where("moved").join(further, ["conv_id", "first_turn"], "left").select(
             "conv_id", "turn", F.coalesce("next", "first_turn").alias("first_turn"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"))
-            .checkpoint())
+        reach = reach.where("not moved").union(stepped).checkpoint()
         if reach.where("moved").isEmpty():
             break
     placed = links.join(reach.drop("moved"), ["conv_id", "turn"])
