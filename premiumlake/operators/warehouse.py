@@ -80,48 +80,21 @@ def fact_holdings(history: DataFrame) -> DataFrame:
                           *FLAG_COLUMNS)
 
 
-# A customer month with more summed policy rows than this is spread over SALT_BUCKETS tasks.
-HOT_KEY_ROWS = 200_000
-SALT_BUCKETS = 32
-
-
-def _hot_customer_months(policies: DataFrame, hot_rows: int) -> DataFrame:
-    """Customer months with more than ``hot_rows`` summed policy rows.
-
-    At most (policy rows / hot_rows) keys qualify, so the list has a proven
-    size bound and is broadcast.
-    """
-    counts = policies.groupBy("customer_id", "period").agg(F.count(F.lit(1)).alias("_rows"))
-    return F.broadcast(counts.where(F.col("_rows") > hot_rows)
-                       .select("customer_id", "period", F.lit(True).alias("_hot")))
-
-
-def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame,
-                  hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS) -> DataFrame:
+def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame) -> DataFrame:
     """Inner join of the three histories on customer and month, in fact column order.
 
     ``customers`` is the customer history, ``policies`` the policy history and
     ``holdings`` the holding history.  A month missing from any side is
     dropped and repeated snapshots multiply, as the business defines the fact.
 
-    Policies are summed to the fact grain first.  A customer month holding
-    more than ``hot_rows`` summed policy rows would land in one task, so its
-    policy rows are spread over ``buckets`` salt values and its (few)
-    customer-and-holding rows are copied to every bucket; other months join
-    on salt 0.  Each policy row still meets each customer-and-holding row of
-    its month exactly once.
+    Policies are summed to the fact grain once, before the join.  The policy
+    join also compares a hash of customer and month.  The rows of both sides
+    lie by other keys than these three, so both are shuffled for this join
+    alone, and adaptive execution can split a customer month with very many
+    rows over several tasks.
     """
     keys = ["customer_id", "period"]
-    c = fact_customers(customers)
-    p = rollup_policies(policies)
-    h = fact_holdings(holdings)
-    hot = _hot_customer_months(p, hot_rows)
-    spread = F.pmod(F.xxhash64(*POLICY_GRAIN[2:]), F.lit(buckets)).cast("int")
-    p = (p.join(hot, keys, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
-         .drop("_hot"))
-    ch = (c.join(h, keys).join(hot, keys, "left")
-          .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                         .otherwise(F.array(F.lit(0)))))
-          .drop("_hot"))
-    return ch.join(p, [*keys, "_salt"]).select(*FACT_COLUMNS)
+    month_hash = F.xxhash64(*keys)
+    snapshots = fact_customers(customers).join(fact_holdings(holdings), keys).withColumn("_month", month_hash)
+    sums = rollup_policies(policies).withColumn("_month", month_hash)
+    return snapshots.join(sums, ["_month", *keys]).select(*FACT_COLUMNS)

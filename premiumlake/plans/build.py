@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from premiumlake.config import DEFAULT_CUTOFF
 from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import quality
-from premiumlake.operators.warehouse import REQUIRED_FACT_COLUMNS
+from premiumlake.operators.warehouse import POLICY_GRAIN, REQUIRED_FACT_COLUMNS
 from premiumlake.plans import common
 from premiumlake.plans.load import publish_histories
 from premiumlake.sources.sinks import read_published, seed_table, stage
 from premiumlake.sources.tables import warehouse_root
 
 FACT = "fact"
+# Files are ordered by customer first; the other columns let a customer's month span several files.
+FACT_ORDER = tuple(c for c in POLICY_GRAIN if c != "period")
 
 
 def warehouse_area(spark: SparkSession, source_dir: str) -> str:
@@ -67,7 +69,7 @@ def validate_and_publish_fact(spark: SparkSession, source_dir: str, fact: DataFr
     """
     area = warehouse_area(spark, source_dir)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
-    staged = stage(spark, area, {FACT: fact}, by_range=(FACT,))
+    staged = stage(spark, area, {FACT: fact}, cluster_by={FACT: FACT_ORDER}, by_range=(FACT,))
     written = staged.read(FACT)
     quality.fail_on_violations("fact not null",
                                quality.check_not_null(written, REQUIRED_FACT_COLUMNS), "null_rows")

@@ -35,10 +35,10 @@ def write_clustered(df: DataFrame, path: str, partition_by: str | None = "period
 
     Without ``by_range`` every task sorts its own rows and writes one file per
     month it holds: no extra shuffle.  With ``by_range`` the rows are first
-    range-partitioned on (month, customer), which costs a sampling pass but
-    gives each file a disjoint customer range, so Parquet min/max statistics
-    skip files on a customer lookup; range partitioning also balances tasks
-    when one month or customer holds much of the data.
+    range-partitioned on (month, *cluster_by), which costs a sampling pass but
+    gives each file a disjoint range, so Parquet min/max statistics skip files
+    on a customer lookup.  Rows that agree in all these columns stay in one
+    task; a customer with very many rows is split only by columns named after it.
     """
     keys = ([partition_by] if partition_by else []) + [c for c in cluster_by if c in df.columns]
     out = df

@@ -9,10 +9,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from premiumlake.config import FLAG_COLUMNS
 from premiumlake.operators import quality
 from premiumlake.operators.history import reload_periods
+from premiumlake.operators.warehouse import assemble_fact
 from premiumlake.plans import build, load, segment
-from premiumlake.sources.sinks import read_published
+from premiumlake.sources.sinks import read_published, write_clustered
 
 
 def rows(df):
@@ -108,11 +110,44 @@ def test_mart_is_replaced_in_full(spark, small):
     assert rows(published) == second
 
 
-def test_spreading_hot_customer_months_keeps_the_fact_exact(spark, data_dir):
-    from premiumlake.operators.warehouse import assemble_fact
-    from premiumlake.plans import common
-    h = common.histories(common.inputs_of(spark, str(data_dir / "sf0.01")))
-    plain = assemble_fact(h["customers"], h["policies"], h["holdings"])
-    # A bound of 3 rows makes many customer months hot, the large company's among them.
-    spread = assemble_fact(h["customers"], h["policies"], h["holdings"], hot_rows=3, buckets=4)
-    assert rows(spread) == rows(plain)
+@pytest.fixture
+def small_partitions(spark):
+    """Settings under which a few thousand rows count as a large partition."""
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_customer_month_with_most_rows_is_split(spark, small_partitions, tmp_path):
+    lines = spark.range(0, 40_000, 1, 8).select(
+        F.when(F.col("id") % 4 > 0, "BIG").otherwise(F.concat(F.lit("C"), F.col("id") % 50)).alias("customer_id"),
+        F.lit("201011").alias("period"), F.format_string("%04d", F.col("id") % 45).alias("product_code"),
+        F.lit("01").alias("channel_code"), F.lit("PEN").alias("currency"),
+        F.concat(F.lit("S"), "id").alias("start_date"), F.lit("").alias("end_date"),
+        *(F.lit("1.50").cast("decimal(18,2)").alias(c) for c in ("premium", "insured_capital", "commission")))
+    people = lines.select("customer_id", "period").distinct()
+    customers = people.select("*", *(F.lit(v).alias(c) for c, v in {
+        "agency_code": "0001", "segment_code": "1", "sex": "M", "age": "30", "geo_code": "0010101",
+        "income": "10", "employment_code": "A", "signup_date": "01/01/2009"}.items()))
+    fact = assemble_fact(customers, lines, people.select("*", *(F.lit("1").alias(c) for c in FLAG_COLUMNS)))
+    counts = {r["customer_id"]: r["count"] for r in fact.groupBy("customer_id").count().collect()}
+    assert counts == {r["customer_id"]: r["count"] for r in lines.groupBy("customer_id").count().collect()}
+
+    fact.collect()
+    assert "skew=true" in fact._jdf.queryExecution().executedPlan().toString()
+
+    write_clustered(fact, str(tmp_path / "fact"), cluster_by=build.FACT_ORDER, by_range=True)
+    written = spark.read.parquet(str(tmp_path / "fact"))
+    assert written.count() == 40_000
+    assert written.where("customer_id = 'BIG'").select(F.input_file_name()).distinct().count() > 2
