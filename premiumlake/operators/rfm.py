@@ -36,7 +36,7 @@ def rfm_metrics(fact: DataFrame, config: RfmConfig = DEFAULT_RFM) -> DataFrame:
         F.datediff(F.lit(config.as_of.isoformat()).cast("date"), F.max(signed_up))
          .cast("int").alias("recency"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
-        round_half_up(F.avg(value), 2, MONEY).alias("monetary"))
+        round_half_up(_mean(value, "decimal(25,6)"), 2, MONEY).alias("monetary"))
 
 
 def rfm_scores(metrics: DataFrame, config: RfmConfig = DEFAULT_RFM) -> DataFrame:
@@ -58,9 +58,14 @@ def rfm_scores(metrics: DataFrame, config: RfmConfig = DEFAULT_RFM) -> DataFrame
             .select(*SCORE_COLUMNS))
 
 
-def _mean(amount: str) -> Column:
-    """Mean from the exact sum; ``avg`` would round to 6 decimals before the result is rounded to cents."""
-    return F.sum(amount).cast("decimal(24,2)") / F.count(amount).cast("decimal(12,0)")
+def _mean(amount: Column | str, sum_type: str = "decimal(24,2)") -> Column:
+    """Mean from the exact sum; ``avg`` would round to a few decimals before the result is rounded to cents."""
+    return F.sum(amount).cast(sum_type) / F.count(amount).cast("decimal(12,0)")
+
+
+def percent_of(part: str, whole: str) -> Column:
+    """Share of a count in percent, rounded half up to 2 decimals once, in whole numbers."""
+    return F.expr(f"({part} * 20000 + {whole}) div (2 * {whole})") / 100
 
 
 def tier_summary(scores: DataFrame) -> DataFrame:
@@ -73,10 +78,9 @@ def tier_summary(scores: DataFrame) -> DataFrame:
         _mean("monetary").alias("_m"))
     # The total comes from the few aggregated rows, one per tier.
     total = F.sum("customers").over(Window.partitionBy())
-    return (per_tier.select(
+    return (per_tier.withColumn("_all", total).select(
         "tier", "customers",
-        F.round(F.col("customers").cast("decimal(38,6)") * 100 / total, 2).cast("double")
-         .alias("percent"),
+        percent_of("customers", "_all").alias("percent"),
         F.expr("_r div customers").cast("int").alias("recency"),
         F.expr("_f div customers").cast("bigint").alias("frequency"),
         round_half_up("_m", 2, MONEY).alias("monetary"))

@@ -95,15 +95,18 @@ ATTRIBUTES_TRACKED = ("agency_code", "segment_code", "geo_code", "income_band_id
 
 def customer_attribute_changes(spark: SparkSession, source_dir: str,
                                cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Month-over-month changes of a customer's agency, segment, district, income band
-    or employment status in the customer history.
+    """Month-over-month changes of customers' attributes in the customer history."""
+    return attribute_changes(common.customer_history(common.inputs_of(spark, source_dir), cutoff))
+
+
+def attribute_changes(history: DataFrame) -> DataFrame:
+    """Changes of a customer's agency, segment, district, income band or employment status.
 
     One row per customer, month and changed attribute, with the previous month
     the customer appeared in and both values.  A month with several snapshot
     rows is represented by its row of the newest file and line, so a resent
     correction wins over the first delivery.
     """
-    history = common.customer_history(common.inputs_of(spark, source_dir), cutoff)
     typed = history.select(
         normalize_code("customer_id").alias("customer_id"), "period", "file_name", "line_no",
         normalize_code("agency_code").alias("agency_code"),

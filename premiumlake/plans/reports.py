@@ -129,10 +129,13 @@ def _with_geo(inputs, fact: DataFrame) -> DataFrame:
 def geo_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converted premium and distinct customers by district, province, department and in total."""
     inputs = common.inputs_of(spark, source_dir)
-    rows = _with_geo(inputs, common.fact(inputs))
+    # One row per district and customer is left before each is counted at four levels.
+    sums = (common.fact(inputs).groupBy("geo_code", "customer_id")
+            .agg(F.sum(premium_soles()).alias("premium")))
+    rows = _with_geo(inputs, sums)
     level = (F.grouping("department") + F.grouping("province") + F.grouping("district")).cast("int")
     return (rows.rollup("department", "province", "district")
-            .agg(money_sum(premium_soles()).alias("premium"),
+            .agg(money_sum(F.col("premium")).alias("premium"),
                  F.count_distinct("customer_id").cast("bigint").alias("customers"),
                  level.alias("level"))
             .select("department", "province", "district", "level", "premium", "customers"))
@@ -140,10 +143,11 @@ def geo_premium(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def channel_agency_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converted premium by channel and agency, by channel, by agency and in total, with ranks."""
-    fact = _fact(spark, source_dir)
+    pairs = (_fact(spark, source_dir).groupBy("channel_code", "agency_code")
+             .agg(F.sum(premium_soles()).alias("premium")))
     gid = F.grouping_id("channel_code", "agency_code")
-    cube = (fact.cube("channel_code", "agency_code")
-            .agg(money_sum(premium_soles()).alias("premium"), gid.alias("_g")))
+    cube = (pairs.cube("channel_code", "agency_code")
+            .agg(money_sum(F.col("premium")).alias("premium"), gid.alias("_g")))
     # Pairs rank within their channel; channels, agencies and the total within their grouping.
     part = F.when(F.col("_g") == 0, F.col("channel_code"))
     w = Window.partitionBy("_g", part).orderBy(F.col("premium").desc())
@@ -276,8 +280,9 @@ def product_mix_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converted premium per product within each RFM tier, with its share of the tier."""
     fact = checkpointed_fact(spark, source_dir)
     tiers = scores_from_fact(fact).select("customer_id", "tier")
-    per = (fact.join(tiers, "customer_id").groupBy("tier", "product_code")
-           .agg(money_sum(premium_soles()).alias("premium")))
+    sums = fact.groupBy("customer_id", "product_code").agg(F.sum(premium_soles()).alias("premium"))
+    per = (sums.join(tiers, "customer_id").groupBy("tier", "product_code")
+           .agg(money_sum(F.col("premium")).alias("premium")))
     tier_total = F.sum("premium").over(Window.partitionBy("tier"))
     return per.withColumn("share", _share(F.col("premium"), tier_total))
 

@@ -223,6 +223,26 @@ def test_attribute_changes(spark, source):
     assert set(got.customer_id) <= set(history.customer_id.str.rstrip().str.upper())
 
 
+def test_attribute_changes_of_a_small_history(spark):
+    columns = ("customer_id", "period", "file_name", "line_no", "agency_code", "segment_code", "geo_code",
+               "income", "employment_code")
+    history = spark.createDataFrame([
+        # The later line counts in a month with two snapshots; a month may be missing in between.
+        ("k1", "201009", "a.csv", 2, "0001", "10", "0010101", "100", "A"),
+        ("K1 ", "201010", "b.csv", 2, "0009", "10", "0010101", "100", "A"),
+        ("K1", "201010", "b.csv", 3, "0002", "10", "0010101", "100", "a"),
+        ("K1", "201012", "c.csv", 2, "0002", "20", "0010101", "100", "P"),
+        ("K2", "201009", "a.csv", 3, "0001", "10", "0010101", "100", "A"),
+        ("K2", "201010", "b.csv", 4, "0001", "10", "0010101", "100", "A"),
+        ("K3", "201012", "c.csv", 3, "0001", "10", "0010101", "100", "A"),
+    ], columns)
+    assert sorted(map(tuple, analytics.attribute_changes(history).collect())) == [
+        ("K1", "201010", "201009", "agency_code", "0001", "0002"),
+        ("K1", "201012", "201010", "employment_code", "A", "P"),
+        ("K1", "201012", "201010", "segment_code", "10", "20"),
+    ]
+
+
 def test_lapse_model_beats_chance(spark, source):
     fact = common.fact(common.inputs_of(spark, source))
     model = lapse.fit_lapse_model(fact)

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from premiumlake.config import DEFAULT_RFM
 from premiumlake.operators import profile, rfm
@@ -82,3 +83,21 @@ def test_as_of_and_period_limit(fact):
     cfg = replace(DEFAULT_RFM, as_of=date(2010, 11, 1), max_period="201010")
     got = {r.customer_id: r.recency for r in rfm.rfm_metrics(fact, cfg).collect()}
     assert got == {"K1": 639, "K4": 304}
+
+
+def test_means_and_percentages_are_rounded_once(spark):
+    # The mean is 12.34499975, just below the middle between two cents.
+    premiums = spark.range(40_000).select(
+        F.lit("K1").alias("customer_id"), F.lit("M").alias("sex"), F.lit("201011").alias("period"),
+        F.lit("01/01/2010").alias("signup_date"), F.lit("PEN").alias("currency"),
+        F.when(F.col("id") == 0, "12.33").when(F.col("id") % 2 == 0, "12.34").otherwise("12.35")
+         .cast("decimal(18,2)").alias("total_premium"))
+    assert rfm.rfm_metrics(premiums).first().monetary == Decimal("12.34")
+    scores = premiums.select(F.col("total_premium").alias("monetary"), F.lit(1).alias("recency"),
+                             F.lit(1).alias("frequency"), F.lit("t").alias("tier"))
+    assert rfm.overall_summary(scores).first().monetary == Decimal("12.34")
+    assert rfm.tier_summary(scores).first().monetary == Decimal("12.34")
+
+    # 3,999,999 of 80,000,000,000 is 0.00499999875 percent.
+    shares = spark.createDataFrame([(3_999_999, 80_000_000_000), (1, 20_000), (2, 3)], "part long, whole long")
+    assert [r[0] for r in shares.select(rfm.percent_of("part", "whole")).collect()] == [0.0, 0.01, 66.67]
