@@ -49,14 +49,16 @@ def superseded_files(df: DataFrame) -> DataFrame:
             .select(F.regexp_replace("file_name", V2_SUFFIX, ".csv").alias("file_name")))
 
 
-def current_rows(df: DataFrame) -> DataFrame:
+def current_rows(df: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Rows of the newest version of each file.
 
+    ``delivered`` names all files that arrived (``file_name``), for a ``df`` that
+    lacks files without accepted rows; these replace earlier versions too.
     An anti join against the small list of replaced files; adaptive execution
     broadcasts that list when its measured size allows and falls back to a
     shuffle join otherwise.
     """
-    return df.join(superseded_files(df), "file_name", "left_anti")
+    return df.join(superseded_files(df if delivered is None else delivered), "file_name", "left_anti")
 
 
 def _file_stats(df: DataFrame, data_rows: Column) -> DataFrame:

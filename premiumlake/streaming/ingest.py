@@ -1,15 +1,16 @@
 """Continuous loading of delivered feed files with Structured Streaming.
 
-Delivered files (``;``-separated, code page 1252) land in a folder.  A
-streaming query reads each new file as raw lines (file name, line number,
-arrival, bytes), and each micro-batch validates, cleans and commits its rows.
+The jobs take a stream of raw lines (file name, line number, arrival, bytes),
+such as :func:`read_drops` makes of the files that arrive in a folder, and each
+micro-batch validates, cleans and commits its rows.
 
 Exactly-once results rest on two pieces: the query's checkpoint records which
-drops were processed, and every micro-batch writes to a fresh folder and then
+lines were processed, and every micro-batch writes to fresh folders and then
 appends one commit record keyed by its batch id.  A batch replayed after a
-crash writes again under the same id; readers keep one commit per id.  A
-``_v2`` file replaces its earlier version when the committed rows are read,
-exactly as in the batch load.
+crash writes again under the same id; readers keep one commit per id.  The
+names of all processed files are committed too, so a ``_v2`` file replaces its
+earlier version when the committed rows are read, even if none of its own rows
+was accepted, exactly as in the batch load.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from premiumlake.config import CUSTOMERS, DEFAULT_CUTOFF, DEFAULT_RATES, HOLDINGS, MONEY, POLICIES
@@ -30,9 +32,11 @@ from premiumlake.plans import common
 from premiumlake.sources.delivered import stream_feed_files
 from premiumlake.sources.files import current_rows
 from premiumlake.sources.lines import REJECT_COLUMNS, check_lines, read_feed_lines
+from premiumlake.sources.tables import checkpoint_dir
 
 BATCH_LOG = "_batches"
-BATCH_LOG_SCHEMA = "batch_id long, table string, path string"
+BATCH_LOG_SCHEMA = "batch long, attempt string"
+FILES = "files"
 
 
 def read_drops(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,27 +45,29 @@ def read_drops(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 
 
 def commit_batch(spark: SparkSession, area: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
-    """Write a micro-batch's tables to fresh folders, then append their commit records."""
-    records = []
+    """Write a micro-batch's tables to fresh folders, then append one commit record for all."""
+    attempt = f"run-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        path = f"{area}/{name}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("error").parquet(path)
-        records.append((batch_id, name, path))
-    spark.createDataFrame(records, BATCH_LOG_SCHEMA).coalesce(1).write.mode("append") \
+        df.write.mode("error").parquet(f"{area}/{name}/batch={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt)], BATCH_LOG_SCHEMA).coalesce(1).write.mode("append") \
         .json(f"{area}/{BATCH_LOG}")
 
 
 def read_committed(spark: SparkSession, area: str, name: str, schema) -> DataFrame:
     """Rows of table ``name`` over all committed micro-batches, one commit per batch id."""
+    empty = spark.createDataFrame([], schema)
     try:
         log = spark.read.schema(BATCH_LOG_SCHEMA).json(f"{area}/{BATCH_LOG}")
-        paths = [r["path"] for r in log.where(F.col("table") == name)
-                 .groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
+        rows = spark.read.schema(StructType(empty.schema.fields + log.schema.fields)).parquet(f"{area}/{name}")
     except AnalysisException:
-        paths = []
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return empty
+    committed = log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(committed, ["batch", "attempt"], "left_semi").select(*empty.columns)
+
+
+def processed_files(spark: SparkSession, area: str) -> DataFrame:
+    """Names of the files of all committed micro-batches."""
+    return read_committed(spark, area, FILES, "file_name string")
 
 
 @dataclass(frozen=True)
@@ -72,8 +78,17 @@ class StreamTarget:
     checkpoint: str
 
 
-def _run(query_builder, target: StreamTarget, handler) -> None:
-    query = (query_builder.writeStream
+def _run(lines: DataFrame, target: StreamTarget, tables_of) -> None:
+    """Commit ``tables_of(batch)`` and the file names of every new micro-batch of ``lines``, then stop."""
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            files = batch.select("file_name").distinct()
+            commit_batch(batch.sparkSession, target.area, batch_id, {FILES: files, **tables_of(batch)})
+        finally:
+            batch.unpersist()
+
+    query = (lines.writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", target.checkpoint)
              .trigger(availableNow=True)
@@ -92,7 +107,7 @@ def _batch_histories(batch: DataFrame, cutoff: str, geo_mode: DataFrame) -> dict
             "file_name", "line_no", *[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(spec.fields)])
         if spec is CUSTOMERS:
             text = hist.as_text_rows(rows, CUSTOMERS)
-            mode = hist.mode_with_fallback(geo_mode, text)
+            mode = hist.mode_with_fallback(geo_mode, text, primary_cleaned=True)
             out[spec.name] = hist.clean_customer_rows(text, mode)
         elif spec is POLICIES:
             out[spec.name] = hist.clean_policy_rows(rows)
@@ -102,26 +117,19 @@ def _batch_histories(batch: DataFrame, cutoff: str, geo_mode: DataFrame) -> dict
     return out
 
 
-def ingest_new_files(spark: SparkSession, landing_dir: str, source_dir: str, target: StreamTarget,
-                     cutoff: str = DEFAULT_CUTOFF, files_per_batch: int = 1) -> None:
-    """Process every file that arrived since the last run, then stop.
+def ingest_new_files(spark: SparkSession, lines: DataFrame, source_dir: str, target: StreamTarget,
+                     cutoff: str = DEFAULT_CUTOFF) -> None:
+    """Process all of the stream ``lines`` that arrived since the last run, then stop.
 
     Blank geo codes take the mode of the landed history before the cutoff,
-    which newer files do not change.  Call again after more drops arrive; the
-    checkpoint makes each file count once.
+    which newer files do not change, so it is worked out once.  Call again
+    after more lines arrive; the checkpoint makes each count once.
     """
     inputs = common.inputs_of(spark, source_dir)
     landed = hist.as_text_rows(common.landed_customers(inputs, cutoff), CUSTOMERS)
-    geo_mode_rows = landed.select("geo_code")
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            commit_batch(spark, target.area, batch_id, _batch_histories(batch, cutoff, geo_mode_rows))
-        finally:
-            batch.unpersist()
-
-    _run(read_drops(spark, landing_dir, files_per_batch), target, handler)
+    checkpoint_dir(spark)
+    geo_mode = hist.geo_code_mode(landed).checkpoint()
+    _run(lines, target, lambda batch: _batch_histories(batch, cutoff, geo_mode))
 
 
 def ingested_histories(spark: SparkSession, source_dir: str, target: StreamTarget,
@@ -142,7 +150,7 @@ def ingested_histories(spark: SparkSession, source_dir: str, target: StreamTarge
     out = {}
     for feed, df in base.items():
         streamed = read_committed(spark, target.area, feed, df.schema)
-        out[feed] = df.unionByName(current_rows(streamed))
+        out[feed] = df.unionByName(current_rows(streamed, processed_files(spark, target.area)))
     return out
 
 
@@ -157,14 +165,13 @@ def ingested_counts(spark: SparkSession, source_dir: str, target: StreamTarget,
 
 # Quarantine of rejected lines.
 
-def quarantine_new_files(spark: SparkSession, landing_dir: str, target: StreamTarget,
-                         cutoff: str = DEFAULT_CUTOFF, files_per_batch: int = 1) -> None:
-    """Append the rejected lines of every newly arrived file to the quarantine, then stop."""
-    def handler(batch: DataFrame, batch_id: int) -> None:
+def quarantine_new_files(lines: DataFrame, target: StreamTarget, cutoff: str = DEFAULT_CUTOFF) -> None:
+    """Append the rejected ones of all newly arrived lines to the quarantine, then stop."""
+    def rejected(batch: DataFrame) -> dict[str, DataFrame]:
         rejects = check_lines(read_feed_lines(batch), cutoff).where(F.col("reason").isNotNull())
-        commit_batch(spark, target.area, batch_id, {"quarantine": rejects.select(*REJECT_COLUMNS)})
+        return {"quarantine": rejects.select(*REJECT_COLUMNS)}
 
-    _run(read_drops(spark, landing_dir, files_per_batch), target, handler)
+    _run(lines, target, rejected)
 
 
 def quarantined(spark: SparkSession, target: StreamTarget) -> DataFrame:
@@ -177,14 +184,13 @@ def quarantined(spark: SparkSession, target: StreamTarget) -> DataFrame:
 CONTRIBUTION_SCHEMA = "file_name string, period string, premium decimal(38,4)"
 
 
-def premium_from_new_files(spark: SparkSession, landing_dir: str, target: StreamTarget,
-                           cutoff: str = DEFAULT_CUTOFF, files_per_batch: int = 1) -> None:
+def premium_from_new_files(lines: DataFrame, target: StreamTarget, cutoff: str = DEFAULT_CUTOFF) -> None:
     """Add each new policy file's converted premium per month, then stop.
 
     A micro-batch commits one row per file and month; the monthly totals are
     summed from the contributions of the newest version of each file.
     """
-    def handler(batch: DataFrame, batch_id: int) -> None:
+    def contributions(batch: DataFrame) -> dict[str, DataFrame]:
         policies = batch.where(F.col("file_name").startswith(POLICIES.prefix))
         good = check_lines(read_feed_lines(policies), cutoff, feeds=(POLICIES,)) \
             .where(F.col("reason").isNull())
@@ -193,12 +199,12 @@ def premium_from_new_files(spark: SparkSession, landing_dir: str, target: Stream
                                 F.upper(F.trim(fields["currency"])), DEFAULT_RATES)
         contrib = good.groupBy("file_name", fields["period"].alias("period")).agg(
             F.sum(value).cast("decimal(38,4)").alias("premium"))
-        commit_batch(spark, target.area, batch_id, {"premium": contrib})
+        return {"premium": contrib}
 
-    _run(read_drops(spark, landing_dir, files_per_batch), target, handler)
+    _run(lines, target, contributions)
 
 
 def monthly_premium_totals(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    contrib = current_rows(read_committed(spark, target.area, "premium", CONTRIBUTION_SCHEMA))
+    contrib = current_rows(read_committed(spark, target.area, "premium", CONTRIBUTION_SCHEMA),
+                           processed_files(spark, target.area))
     return contrib.groupBy("period").agg(F.sum("premium").cast(MONEY).alias("premium"))
-
