@@ -19,24 +19,58 @@ def individual_rows(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("sex").isin(*INDIVIDUAL_SEXES))
 
 
-def rfm_metrics(fact: DataFrame, config: RfmConfig = DEFAULT_RFM) -> DataFrame:
+def rfm_metrics(fact: DataFrame, config: RfmConfig = DEFAULT_RFM, *more: Column) -> DataFrame:
     """Per individual: recency (days from the latest sign-up date to the as-of
     date), frequency (fact rows) and monetary value (mean converted premium,
     rows in currencies without a rate skipped, rounded half up to cents).
 
     Dates are parsed before taking the latest, an empty date counting as
-    1900-01-01.  One aggregation by customer, combined map-side first.
+    1900-01-01.  One aggregation by customer, combined map-side first; ``more``
+    aggregates join it.
     """
     rows = individual_rows(fact)
     if config.max_period:
         rows = rows.where(F.col("period") <= F.lit(config.max_period))
-    signed_up = parse_dmy(config.date_column, config.empty_date.isoformat())
     value = to_base_currency("total_premium", "currency", config.rates)
     return rows.groupBy("customer_id").agg(
-        F.datediff(F.lit(config.as_of.isoformat()).cast("date"), F.max(signed_up))
-         .cast("int").alias("recency"),
+        _days_since(F.max(_date(config.date_column, config)), config).alias("recency"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
-        round_half_up(_mean(value, "decimal(25,6)"), 2, MONEY).alias("monetary"))
+        round_half_up(_mean(value, "decimal(25,6)"), 2, MONEY).alias("monetary"),
+        *more)
+
+
+def _date(col: Column | str, config: RfmConfig) -> Column:
+    return parse_dmy(col, config.empty_date.isoformat())
+
+
+def _days_since(day: Column, config: RfmConfig) -> Column:
+    return F.datediff(F.lit(config.as_of.isoformat()).cast("date"), day).cast("int")
+
+
+def tiers_by_definition(fact: DataFrame, config: RfmConfig = DEFAULT_RFM) -> DataFrame:
+    """Each individual's tier and the tiers under three other definitions of a metric.
+
+    ``months`` counts months instead of fact rows as frequency.  ``purchase``
+    takes recency from the latest policy start.  ``text_date`` takes it from the
+    sign-up date that is largest as text.  One aggregation and one ranking serve
+    all four.  Columns: customer_id, tier and one per definition.
+    """
+    metrics = rfm_metrics(
+        fact, config,
+        F.count_distinct("period").alias("active_months"),
+        _days_since(F.max(_date("start_date", config)), config).alias("since_purchase"),
+        _days_since(_date(F.max(config.date_column), config), config).alias("since_text_date"))
+    scores = ntile_scores(
+        metrics, "customer_id",
+        [("r", "recency", True, False), ("f", "frequency", False, True), ("m", "monetary", False, True),
+         ("f_months", "active_months", False, True), ("r_purchase", "since_purchase", True, False),
+         ("r_text", "since_text_date", True, False)], config.tiles, carry=[])
+
+    def tier(r: str, f: str) -> Column:
+        return assign_tier(weighted_score(r, f, "m", config.weights), config)
+
+    return scores.select("customer_id", tier("r", "f").alias("tier"), tier("r", "f_months").alias("months"),
+                         tier("r_purchase", "f").alias("purchase"), tier("r_text", "f").alias("text_date"))
 
 
 def rfm_scores(metrics: DataFrame, config: RfmConfig = DEFAULT_RFM) -> DataFrame:

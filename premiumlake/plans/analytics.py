@@ -90,6 +90,13 @@ def rfm_tier_migration(spark: SparkSession, source_dir: str, mid_period: str = "
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
 
 
+def rfm_definition_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Individuals per tier and the tier they would have under another definition of recency or frequency."""
+    tiers = rfm.tiers_by_definition(fact_of(spark, source_dir))
+    return (tiers.unpivot(["customer_id", "tier"], ["months", "purchase", "text_date"], "definition", "new_tier")
+            .groupBy("definition", "tier", "new_tier").agg(F.count(F.lit(1)).alias("customers")))
+
+
 ATTRIBUTES_TRACKED = ("agency_code", "segment_code", "geo_code", "income_band_id", "employment_code")
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from premiumlake.config import DEFAULT_CUTOFF
 from premiumlake.operators import dimensions as dims_ops
@@ -10,10 +13,11 @@ from premiumlake.operators import quality
 from premiumlake.operators.warehouse import POLICY_GRAIN, REQUIRED_FACT_COLUMNS
 from premiumlake.plans import common
 from premiumlake.plans.load import publish_histories
-from premiumlake.sources.sinks import read_published, seed_table, stage
-from premiumlake.sources.tables import warehouse_root
+from premiumlake.sources.sinks import publish, published_tables, read_published, stage
+from premiumlake.sources.tables import checkpoint_dir, warehouse_root
 
 FACT = "fact"
+DIMENSION = "dim_"   # a stored dimension is named dim_<name>
 # Files are ordered by customer first; the other columns let a customer's month span several files.
 FACT_ORDER = tuple(c for c in POLICY_GRAIN if c != "period")
 
@@ -23,20 +27,52 @@ def warehouse_area(spark: SparkSession, source_dir: str) -> str:
 
 
 def master_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four master dimensions as (dimension, code, name), seeding each one that does not exist."""
+    """The four master dimensions as (dimension, code, name), storing each one that is not stored yet."""
     inputs = common.inputs_of(spark, source_dir)
     dims = common.dimensions(inputs)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
-    seed_dimensions(spark, source_dir, dims)
+    area = warehouse_area(spark, source_dir)
+    _, missing = dimensions_to_store(spark, area, dims)
+    if missing:
+        publish(spark, area, missing, partition_by=dict.fromkeys(missing))
     return dims_ops.master_members(spark, inputs.geo_master, inputs.agency_master,
                                    inputs.segment_master, inputs.product_master)
 
 
-def seed_dimensions(spark: SparkSession, source_dir: str, dims: common.Dimensions) -> None:
-    """Write each dimension only if it does not exist yet, so reruns keep them as they are."""
-    area = warehouse_area(spark, source_dir)
-    for name, (df, _) in dims.tables.items():
-        seed_table(df, f"{area}/dims/{name}")
+def dimensions_to_store(spark: SparkSession, area: str,
+                        dims: common.Dimensions) -> tuple[common.Dimensions, dict[str, DataFrame]]:
+    """The dimensions as they will be stored, and those of them that are not stored yet.
+
+    Stored ones stay as they are; :func:`refresh_dimensions` brings them up to date.
+    """
+    stored = published_tables(spark, area)
+    tables = {name: (stored.get(DIMENSION + name, df), key) for name, (df, key) in dims.tables.items()}
+    missing = {DIMENSION + name: df for name, (df, _) in dims.tables.items() if DIMENSION + name not in stored}
+    return common.Dimensions(tables), missing
+
+
+def refresh_dimensions(spark: SparkSession, source_dir: str, area: str | None = None) -> DataFrame:
+    """Bring the stored master dimensions up to date and list their members with what changed.
+
+    New members are added, changed ones take their current attributes, and
+    members that left the masters stay for the facts that refer to them.  The
+    four dimensions are checked first and stored together.
+    """
+    area = area or warehouse_area(spark, source_dir)
+    stored = published_tables(spark, area)
+    current = common.dimensions(common.inputs_of(spark, source_dir)).tables
+    checkpoint_dir(spark)
+    refreshed = {}
+    for name in dims_ops.MASTER_NAMES:
+        df, key = current[name]
+        refreshed[name] = (dims_ops.refresh_members(
+            stored.get(DIMENSION + name, df.limit(0)), df, key).checkpoint(), key)
+    quality.fail_on_violations("dimension keys", quality.check_dimension_keys(refreshed))
+    tables = {DIMENSION + name: df.drop("change") for name, (df, _) in refreshed.items()}
+    publish(spark, area, tables, partition_by=dict.fromkeys(tables))
+    return reduce(DataFrame.unionByName, [df.select(
+        F.lit(name).alias("dimension"), F.col(key).alias("code"), F.col(dims_ops.MASTER_NAMES[name]).alias("name"),
+        "change") for name, (df, key) in refreshed.items()])
 
 
 def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,21 +97,23 @@ def check_fact_foreign_keys(spark: SparkSession, source_dir: str,
 
 def validate_and_publish_fact(spark: SparkSession, source_dir: str, fact: DataFrame,
                               dims: common.Dimensions) -> DataFrame:
-    """Check dimensions and fact, and store dimensions and fact only when every check passes.
+    """Check dimensions and fact, and store them together only when every check passes.
 
     The fact is written once to its run folder; the checks then read that
-    written copy, and the commit that makes it visible comes last.  A failed
-    check raises before the commit, leaving the published fact as it was.
+    written copy and the dimensions that will be stored beside it.  The commit
+    that makes all visible comes last, so a failed check leaves the published
+    warehouse as it was.
     """
     area = warehouse_area(spark, source_dir)
+    dims, missing = dimensions_to_store(spark, area, dims)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
-    staged = stage(spark, area, {FACT: fact}, cluster_by={FACT: FACT_ORDER}, by_range=(FACT,))
+    staged = stage(spark, area, {FACT: fact, **missing}, partition_by=dict.fromkeys(missing),
+                   cluster_by={FACT: FACT_ORDER}, by_range=(FACT,))
     written = staged.read(FACT)
     quality.fail_on_violations("fact not null",
                                quality.check_not_null(written, REQUIRED_FACT_COLUMNS), "null_rows")
     quality.fail_on_violations("fact foreign keys",
                                quality.check_foreign_keys(written, dims.tables, dims_ops.FACT_RELATIONS))
-    seed_dimensions(spark, source_dir, dims)
     staged.commit()
     return written
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premiumlake.config import CUSTOMERS, DEFAULT_CUTOFF, HOLDINGS, POLICIES
+from premiumlake.config import CUSTOMERS, DEFAULT_CUTOFF, HOLDINGS, POLICIES, FeedSpec
 from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import history as hist
 from premiumlake.operators.warehouse import assemble_fact
@@ -26,6 +26,13 @@ def landed_customers(inputs: Inputs, cutoff: str) -> DataFrame:
     return hist.customers_with_numbers(rows)
 
 
+def new_rows(inputs: Inputs, spec: FeedSpec, cutoff: str) -> DataFrame:
+    """Accepted lines of the newer files of one feed: as staged, or checked now."""
+    if inputs.staged is not None:
+        return inputs.staged[spec.name]
+    return accepted_rows(inputs.feed_lines, spec, cutoff)
+
+
 def customer_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Landed snapshots before the cutoff plus accepted rows of the newer files, cleaned.
 
@@ -33,7 +40,7 @@ def customer_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     batch's own mode if that history is empty).
     """
     landed = hist.as_text_rows(landed_customers(inputs, cutoff), CUSTOMERS)
-    batch = hist.as_text_rows(accepted_rows(inputs.feed_lines, CUSTOMERS, cutoff), CUSTOMERS)
+    batch = hist.as_text_rows(new_rows(inputs, CUSTOMERS, cutoff), CUSTOMERS)
     mode = hist.mode_with_fallback(landed, batch)
     return hist.clean_customer_rows(hist.reload_periods(landed, batch, cutoff), mode)
 
@@ -41,7 +48,7 @@ def customer_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
 def policy_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Landed policy lines before the cutoff plus accepted lines of the newer files, cleaned and typed."""
     landed = current_rows(inputs.landed("policies")).where(F.col("period") < F.lit(cutoff))
-    batch = accepted_rows(inputs.feed_lines, POLICIES, cutoff)
+    batch = new_rows(inputs, POLICIES, cutoff)
     cols = ["file_name", "line_no", *POLICIES.fields]
     return hist.clean_policy_rows(hist.reload_periods(landed.select(*cols), batch.select(*cols), cutoff))
 
@@ -49,7 +56,7 @@ def policy_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
 def holding_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Landed holding rows before the cutoff plus accepted rows of the newer files, cleaned."""
     landed = current_rows(inputs.landed("holdings")).where(F.col("period") < F.lit(cutoff))
-    batch = accepted_rows(inputs.feed_lines, HOLDINGS, cutoff)
+    batch = new_rows(inputs, HOLDINGS, cutoff)
     cols = ["file_name", "line_no", *HOLDINGS.fields]
     return hist.clean_holding_rows(hist.reload_periods(landed.select(*cols), batch.select(*cols), cutoff))
 

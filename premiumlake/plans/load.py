@@ -19,8 +19,8 @@ from premiumlake.operators import warehouse as wh
 from premiumlake.plans import common
 from premiumlake.sources import files as feed_files
 from premiumlake.sources import lines as feed_lines
-from premiumlake.sources.sinks import Staged, publish, read_published
-from premiumlake.sources.tables import LANDED_TABLES, warehouse_root
+from premiumlake.sources.sinks import Staged, publish, read_published, replace_table
+from premiumlake.sources.tables import LANDED_TABLES, Inputs, checkpoint_dir, warehouse_root
 
 QUARANTINE = "quarantine"
 
@@ -29,6 +29,10 @@ def history_area(spark: SparkSession, source_dir: str) -> str:
     return warehouse_root(spark, source_dir) + "/history"
 
 
+def staging_area(spark: SparkSession, source_dir: str) -> str:
+    return warehouse_root(spark, source_dir) + "/staging"
+
+
 # Inventory and contract checks of delivered files.
 
 def list_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,8 +55,35 @@ def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_feed_rejects(spark: SparkSession, source_dir: str,
                        cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Raw lines that break the file contract or fall before the reload window."""
-    return feed_lines.split_feed_rejects(common.inputs_of(spark, source_dir).feed_lines, cutoff)
+    """Store raw lines that break the file contract or fall before the reload window in the quarantine."""
+    rejects = feed_lines.split_feed_rejects(common.inputs_of(spark, source_dir).feed_lines, cutoff)
+    return replace_table(rejects, spark, staging_area(spark, source_dir), QUARANTINE)
+
+
+def stage_lines(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Staged:
+    """Check all raw lines once; publish accepted ones as a text table per feed, and the quarantine.
+
+    Only the newest version of a file is staged, also when all its lines are
+    rejected.  The quarantine holds the rejected lines of every version.
+    """
+    raw = common.inputs_of(spark, source_dir).feed_lines
+    checkpoint_dir(spark)
+    checked = feed_lines.check_lines(feed_lines.read_feed_lines(raw), cutoff).checkpoint()
+    accepted = feed_files.current_rows(checked.where("reason IS NULL"), delivered=raw)
+    tables = {spec.name: accepted.where(F.col("feed") == spec.name).select(
+        "file_name", "line_no", *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(spec.fields)])
+        for spec in FEEDS}
+    tables[QUARANTINE] = checked.where("reason IS NOT NULL").select(*feed_lines.REJECT_COLUMNS)
+    return publish(spark, staging_area(spark, source_dir), tables, partition_by=dict.fromkeys(tables),
+                   cluster_by=dict.fromkeys(tables, ("file_name", "line_no")))
+
+
+def stage_feeds(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Stage the accepted lines of all feeds and return them with their fields in file order."""
+    run = stage_lines(spark, source_dir, cutoff)
+    return reduce(DataFrame.unionByName, [run.read(spec.name).select(
+        "file_name", "line_no", F.lit(spec.name).alias("feed"), F.array(*spec.fields).alias("fields"))
+        for spec in FEEDS])
 
 
 def validate_feed_files(spark: SparkSession, source_dir: str,
@@ -118,20 +149,18 @@ def geo_code_mode(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CU
 
 def publish_histories(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
                       feeds: tuple[str, ...] = ("customers", "policies", "holdings")) -> Staged:
-    """Write the reloaded histories and the quarantine of rejected lines, then commit them together.
+    """Stage the raw lines, write the reloaded histories from them, then commit these together.
 
     Each history is partitioned by month; the months from the cutoff on are
     exactly the accepted rows of the newer files, so a rerun over the same
     input publishes the same tables.  Returns the committed run.
     """
-    inputs = common.inputs_of(spark, source_dir)
+    staged = stage_lines(spark, source_dir, cutoff)
+    inputs = Inputs(spark, source_dir, staged={spec.name: staged.read(spec.name) for spec in FEEDS})
     builders = {"customers": common.customer_history, "policies": common.policy_history,
                 "holdings": common.holding_history}
     tables = {feed: builders[feed](inputs, cutoff) for feed in feeds}
-    tables[QUARANTINE] = feed_lines.split_feed_rejects(inputs.feed_lines, cutoff)
-    return publish(spark, history_area(spark, source_dir), tables,
-                   partition_by={QUARANTINE: None},
-                   cluster_by={QUARANTINE: ("file_name", "line_no")})
+    return publish(spark, history_area(spark, source_dir), tables)
 
 
 def published_history(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:

@@ -510,6 +510,116 @@ FROM mid_tiers m FULL OUTER JOIN rfm_scores s ON s.customer_id = m.customer_id
 GROUP BY 1, 2
 """
 
+PREMIUM_BRIDGE_SQL = """
+, monthly AS (
+  SELECT customer_id, left(period, 4)::INTEGER * 12 + right(period, 2)::INTEGER - 1 AS m, sum(premium_soles) AS v
+  FROM converted_fact WHERE rtrim(period) <> '' GROUP BY ALL
+),
+everyone AS (
+  SELECT c.customer_id, t.m, p.v AS before, n.v AS now,
+         EXISTS (SELECT 1 FROM monthly e WHERE e.customer_id = c.customer_id AND e.m < t.m) AS known
+  FROM (SELECT DISTINCT customer_id FROM monthly) c
+  CROSS JOIN (SELECT unnest(range(min(m) + 1, max(m) + 1)) AS m FROM monthly) t
+  LEFT JOIN monthly p ON p.customer_id = c.customer_id AND p.m = t.m - 1
+  LEFT JOIN monthly n ON n.customer_id = c.customer_id AND n.m = t.m
+)
+SELECT (m // 12)::VARCHAR || lpad((m % 12 + 1)::VARCHAR, 2, '0') AS period,
+       coalesce(sum(before), 0)::DECIMAL(28,4) AS opening,
+       coalesce(sum(now) FILTER (WHERE NOT known), 0)::DECIMAL(28,4) AS gained,
+       coalesce(sum(now) FILTER (WHERE known AND before IS NULL), 0)::DECIMAL(28,4) AS returned,
+       coalesce(-sum(before) FILTER (WHERE now IS NULL), 0)::DECIMAL(28,4) AS lost,
+       coalesce(sum(now - before) FILTER (WHERE now > before), 0)::DECIMAL(28,4) AS grown,
+       coalesce(sum(now - before) FILTER (WHERE now < before), 0)::DECIMAL(28,4) AS shrunk,
+       coalesce(sum(now), 0)::DECIMAL(28,4) AS closing
+FROM everyone GROUP BY m
+"""
+
+RECONCILE_PREMIUM_SQL = """
+, history_lines AS (
+  SELECT period, premium * CASE upper(rtrim(currency)) WHEN 'USD' THEN 3.79 WHEN 'PEN' THEN 1 ELSE 0 END AS v,
+         coalesce(c.n, 0) * coalesce(h.n, 0) AS copies
+  FROM (SELECT *, upper(rtrim(customer_id)) AS k FROM policy_history) p
+  LEFT JOIN (SELECT upper(rtrim(customer_id)) AS k, period, count(*) AS n FROM customer_history GROUP BY ALL) c
+    USING (k, period)
+  LEFT JOIN (SELECT upper(rtrim(customer_id)) AS k, period, count(*) AS n FROM holding_history GROUP BY ALL) h
+    USING (k, period)
+)
+SELECT period, sum(v)::DECIMAL(28,4) AS history_premium,
+       coalesce(sum(v) FILTER (WHERE copies = 0), 0)::DECIMAL(28,4) AS lost_premium,
+       coalesce(sum(v * (copies - 1)) FILTER (WHERE copies > 0), 0)::DECIMAL(28,4) AS repeated_premium,
+       coalesce((SELECT sum(premium_soles) FROM converted_fact f WHERE f.period = l.period), 0)::DECIMAL(28,4)
+         AS fact_premium
+FROM history_lines l GROUP BY period
+"""
+
+PRODUCT_AFFINITY_SQL = """
+, held AS (
+  SELECT DISTINCT customer_id, product_code FROM fact
+  WHERE sex IN ('M', 'F') AND period = (SELECT max(period) FROM fact WHERE sex IN ('M', 'F'))
+),
+holders AS (SELECT product_code, count(*) AS n FROM held GROUP BY 1)
+SELECT a.product_code, b.product_code AS other_code, count(*)::BIGINT AS customers,
+       count(*) / any_value(ha.n) AS confidence,
+       count(*) * (SELECT count(DISTINCT customer_id) FROM held) / (any_value(ha.n) * any_value(hb.n)) AS lift
+FROM held a JOIN held b ON a.customer_id = b.customer_id AND a.product_code <> b.product_code
+JOIN holders ha ON ha.product_code = a.product_code JOIN holders hb ON hb.product_code = b.product_code
+GROUP BY 1, 2
+"""
+
+RFM_DEFINITION_SENSITIVITY_SQL = """
+, other_metrics AS (
+  SELECT customer_id, count(DISTINCT period) AS active_months,
+         max(CASE WHEN start_date = '' THEN DATE '1900-01-01'
+                  ELSE try_strptime(start_date, '%d/%m/%Y')::DATE END) AS last_start,
+         max(signup_date) AS text_date
+  FROM fact WHERE sex IN ('M', 'F') GROUP BY customer_id
+),
+tiles AS (
+  SELECT tier, r_score AS r, f_score AS f, m_score AS m,
+         ntile(5) OVER (ORDER BY active_months, customer_id) AS f_months,
+         ntile(5) OVER (ORDER BY last_start NULLS LAST, customer_id) AS r_purchase,
+         ntile(5) OVER (ORDER BY CASE WHEN text_date = '' THEN DATE '1900-01-01'
+                                      ELSE try_strptime(text_date, '%d/%m/%Y')::DATE END NULLS LAST,
+                        customer_id) AS r_text
+  FROM rfm_scores JOIN other_metrics USING (customer_id)
+),
+rescored AS (
+  SELECT 'months' AS definition, tier, r + 2 * f_months + 3 * m AS score FROM tiles
+  UNION ALL SELECT 'purchase', tier, r_purchase + 2 * f + 3 * m FROM tiles
+  UNION ALL SELECT 'text_date', tier, r_text + 2 * f + 3 * m FROM tiles
+)
+SELECT definition, tier, CASE WHEN score < 20 THEN '1. Bajo' WHEN score < 27 THEN '2. Medio' ELSE '3. Alto' END
+       AS new_tier, count(*)::BIGINT AS customers
+FROM rescored GROUP BY ALL
+"""
+
+FILE_CORRECTIONS_SQL = """
+, contents AS (
+  SELECT file_name, raw_line AS content FROM decoded_lines
+  UNION ALL
+  SELECT file_name, array_to_string(list_transform([customer_id, agency_code, segment_code, period, sex, age, geo_code,
+         income, employment_code, signup_date], lambda x: coalesce(x, '')), ';') FROM customer_feed
+  UNION ALL
+  SELECT file_name, array_to_string(list_transform([customer_id, period, product_code, channel_code, currency,
+         start_date, end_date, premium, insured_capital, commission], lambda x: coalesce(x, '')), ';') FROM policy_feed
+  UNION ALL
+  SELECT file_name, array_to_string(list_transform([customer_id, period, flag_vip, flag_vph, flag_tc, flag_aho,
+         flag_seg, flag_sbs], lambda x: coalesce(x, '')), ';') FROM holding_feed
+),
+delivered AS (SELECT file_name FROM feed_lines UNION SELECT file_name FROM contents),
+corrected AS (
+  SELECT file_name, replace(file_name, '_v2.csv', '.csv') AS earlier FROM delivered
+  WHERE file_name LIKE '%\\_v2.csv' ESCAPE '\\'
+    AND replace(file_name, '_v2.csv', '.csv') IN (SELECT file_name FROM delivered)
+)
+SELECT c.file_name, t.content, count(*) FILTER (WHERE t.file_name = c.earlier)::BIGINT AS copies_before,
+       count(*) FILTER (WHERE t.file_name = c.file_name)::BIGINT AS copies_after
+FROM corrected c JOIN contents t ON t.file_name IN (c.file_name, c.earlier)
+GROUP BY 1, 2 HAVING copies_before <> copies_after
+"""
+
+STAGE_FEEDS_SQL = "SELECT file_name, line_no, feed, f AS fields FROM accepted_lines"
+
 FINAL_SELECTS = {
     "split_feed_rejects": SPLIT_FEED_REJECTS_SQL,
     "validate_feed_files": VALIDATE_FEED_FILES_SQL,
@@ -564,6 +674,12 @@ FINAL_SELECTS = {
     "product_mix_by_tier": PRODUCT_MIX_BY_TIER_SQL,
     "policy_expiry_by_month": POLICY_EXPIRY_BY_MONTH_SQL,
     "rfm_tier_migration": RFM_TIER_MIGRATION_SQL,
+    "premium_bridge": PREMIUM_BRIDGE_SQL,
+    "reconcile_premium": RECONCILE_PREMIUM_SQL,
+    "product_affinity": PRODUCT_AFFINITY_SQL,
+    "rfm_definition_sensitivity": RFM_DEFINITION_SENSITIVITY_SQL,
+    "file_corrections": FILE_CORRECTIONS_SQL,
+    "stage_feeds": STAGE_FEEDS_SQL,
 }
 
 

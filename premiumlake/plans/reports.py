@@ -3,6 +3,9 @@
 Amounts are converted to soles: USD at 3.79, PEN at 1, and other currencies
 add nothing.  Every report aggregates first (map-side combine) and only then
 ranks or windows over the small aggregated rows.
+
+A dashboard report is a function of the fact, the mart or the scores, stored
+or not; the function of (spark, source_dir) below it builds these first.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from premiumlake.config import DEFAULT_RATES, FLAG_COLUMNS, INDIVIDUAL_SEXES, MO
 from premiumlake.functions.bands import channel_label, to_base_or_zero
 from premiumlake.functions.cleansing import normalize_code
 from premiumlake.functions.text import month_index, parse_dmy, period_from_index
+from premiumlake.operators.profile import geo_lookup
 from premiumlake.plans import common
 from premiumlake.plans.segment import checkpointed_fact, mart_of, rfm_scores, scores_from_fact
 
@@ -42,19 +46,23 @@ def _share(part: Column, whole: Column) -> Column:
         part.cast("double") / whole.cast("double"))
 
 
-def channel_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def share_by_channel(fact: DataFrame) -> DataFrame:
     """Share of fact rows (transactions) written through each sales channel."""
-    per = _fact(spark, source_dir).groupBy("channel_code").agg(
+    per = fact.groupBy("channel_code").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
     return per.select("channel_code", channel_label("channel_code").alias("channel"), "rows",
                       (F.col("rows") / _total_over_groups("rows")).cast("double").alias("share"))
 
 
-def product_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def channel_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of transactions by sales channel."""
+    return share_by_channel(_fact(spark, source_dir))
+
+
+def rank_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Products ranked by converted premium with their share of the total."""
-    inputs = common.inputs_of(spark, source_dir)
-    per = common.fact(inputs).groupBy("product_code").agg(money_sum(premium_soles()).alias("premium"))
-    names = (inputs.product_master.select(
+    per = fact.groupBy("product_code").agg(money_sum(premium_soles()).alias("premium"))
+    names = (products.select(
         normalize_code("product_code").alias("_code"), "product_name"))
     ranked = per.withColumn("share", _share(F.col("premium"), _total_over_groups("premium"))) \
         .withColumn("rank", F.rank().over(Window.orderBy(F.col("premium").desc())).cast("int"))
@@ -62,6 +70,12 @@ def product_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
         "product_code", "product_name", "premium", "share", "rank")
 
 
+def product_premium_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products by premium."""
+    inputs = common.inputs_of(spark, source_dir)
+    return rank_products(common.fact(inputs), inputs.product_master)
+
+
 def monthly_premium(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Converted premium per month (and group) over every month from the first to
     the last fact period, months without rows at 0.  Columns: *by, period, t, premium.
@@ -82,15 +96,20 @@ def monthly_premium(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                     F.coalesce("premium", F.lit(0).cast(MONEY)).alias("premium")))
 
 
-def monthly_premium_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def premium_trend(fact: DataFrame) -> DataFrame:
     """Converted premium per month, change from the previous month and the mean change."""
-    per = monthly_premium(_fact(spark, source_dir))
+    per = monthly_premium(fact)
     change = (F.col("premium") - F.lag("premium").over(Window.orderBy("t"))).cast(MONEY)
     out = per.withColumn("change", change)
     return out.select("period", "premium", "change",
                       F.avg(F.col("change").cast("double")).over(Window.partitionBy()).alias("mean_change"))
 
 
+def monthly_premium_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium month by month."""
+    return premium_trend(_fact(spark, source_dir))
+
+
 def _forecast(per: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Least-squares line premium = a + b t per group, projected over the next months."""
     fit = per.groupBy(*by).agg(
@@ -109,30 +128,29 @@ def _forecast(per: DataFrame, by: tuple[str, ...]) -> DataFrame:
                         (F.col("a") + F.col("b") * (F.col("_last_t") + F.col("_k"))).alias("forecast"))
 
 
+def project_premium(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Converted premium projected six months past the data, one straight-line trend per group."""
+    return _forecast(monthly_premium(fact, by), by)
+
+
 def forecast_premium(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total converted premium projected six months past the data by a straight-line trend."""
-    return _forecast(monthly_premium(_fact(spark, source_dir)), ())
+    """Total premium of the coming months."""
+    return project_premium(_fact(spark, source_dir))
 
 
 def forecast_premium_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Converted premium per sales channel projected six months ahead, one trend per channel."""
-    return _forecast(monthly_premium(_fact(spark, source_dir), ("channel_code",)), ("channel_code",))
-
+    """Premium of the coming months per sales channel."""
+    return project_premium(_fact(spark, source_dir), ("channel_code",))
 
-def _with_geo(inputs, fact: DataFrame) -> DataFrame:
-    """Fact rows with department, province and district; rows without a member are left out."""
-    geo = common.dimensions(inputs).df("geo").select(
-        normalize_code("geo_code").alias("_geo"), "department", "province", "district")
-    return fact.join(geo, F.col("geo_code") == F.col("_geo"))
 
+def premium_by_district(fact: DataFrame, geo: DataFrame) -> DataFrame:
+    """Converted premium and distinct customers by district, province, department and in total.
 
-def geo_premium(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Converted premium and distinct customers by district, province, department and in total."""
-    inputs = common.inputs_of(spark, source_dir)
+    Rows whose district ``geo`` lacks are left out.
+    """
     # One row per district and customer is left before each is counted at four levels.
-    sums = (common.fact(inputs).groupBy("geo_code", "customer_id")
-            .agg(F.sum(premium_soles()).alias("premium")))
-    rows = _with_geo(inputs, sums)
+    sums = fact.groupBy("geo_code", "customer_id").agg(F.sum(premium_soles()).alias("premium"))
+    rows = sums.join(geo_lookup(geo), F.col("geo_code") == F.col("_geo"))
     level = (F.grouping("department") + F.grouping("province") + F.grouping("district")).cast("int")
     return (rows.rollup("department", "province", "district")
             .agg(money_sum(F.col("premium")).alias("premium"),
@@ -141,9 +159,15 @@ def geo_premium(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("department", "province", "district", "level", "premium", "customers"))
 
 
-def channel_agency_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+def geo_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium on the map."""
+    inputs = common.inputs_of(spark, source_dir)
+    return premium_by_district(common.fact(inputs), common.dimensions(inputs).df("geo"))
+
+
+def premium_by_channel_and_agency(fact: DataFrame) -> DataFrame:
     """Converted premium by channel and agency, by channel, by agency and in total, with ranks."""
-    pairs = (_fact(spark, source_dir).groupBy("channel_code", "agency_code")
+    pairs = (fact.groupBy("channel_code", "agency_code")
              .agg(F.sum(premium_soles()).alias("premium")))
     gid = F.grouping_id("channel_code", "agency_code")
     cube = (pairs.cube("channel_code", "agency_code")
@@ -155,13 +179,18 @@ def channel_agency_premium(spark: SparkSession, source_dir: str) -> DataFrame:
                        F.rank().over(w).cast("int").alias("rank"))
 
 
+def channel_agency_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium by channel and agency."""
+    return premium_by_channel_and_agency(_fact(spark, source_dir))
+
+
 def _distinct_customers_metrics(mart: DataFrame, by: list[str]) -> DataFrame:
     return mart.select(*by, "customer_id", "recency", "frequency", "monetary").distinct()
 
 
-def vip_employment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers and mean RFM metrics by VIP flag and employment status, from the mart."""
-    rows = _distinct_customers_metrics(mart_of(spark, source_dir), ["flag_vip", "employment"])
+def profile_vips(mart: DataFrame) -> DataFrame:
+    """Customers and mean RFM metrics by VIP flag and employment status."""
+    rows = _distinct_customers_metrics(mart, ["flag_vip", "employment"])
     return rows.groupBy("flag_vip", "employment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.avg(F.col("recency").cast("double")).alias("mean_recency"),
@@ -169,38 +198,56 @@ def vip_employment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg(F.col("monetary").cast("double")).alias("mean_monetary"))
 
 
-def cross_sell_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+def vip_employment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """VIP customers by employment status."""
+    return profile_vips(mart_of(spark, source_dir))
+
+
+def missing_products(mart: DataFrame) -> DataFrame:
     """Top-tier customers and each bank product flag they do not hold."""
-    mart = mart_of(spark, source_dir).where(F.col("tier") == TIER_HIGH)
-    flags = mart.select("customer_id", F.explode(F.array(*[
+    flags = mart.where(F.col("tier") == TIER_HIGH).select("customer_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("flag"), F.col(c).alias("value")) for c in FLAG_COLUMNS])).alias("f"))
     return (flags.where(~(F.col("f.value") == "1") | F.col("f.value").isNull())
             .select("customer_id", F.col("f.flag").alias("flag")).distinct())
 
 
-def retention_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+def cross_sell_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whom to offer which bank product."""
+    return missing_products(mart_of(spark, source_dir))
+
+
+def valuable_at_risk(scores: DataFrame) -> DataFrame:
     """High-value individuals at risk: monetary score at least 4 and recency score at most 2."""
-    return (rfm_scores(spark, source_dir)
-            .where((F.col("m_score") >= 4) & (F.col("r_score") <= 2))
+    return (scores.where((F.col("m_score") >= 4) & (F.col("r_score") <= 2))
             .select("customer_id", "recency", "monetary", "r_score", "m_score", "tier"))
 
 
-def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct customers, individuals, months, and master districts and departments reached."""
-    inputs = common.inputs_of(spark, source_dir)
-    fact = common.fact(inputs)
-    counts = fact.agg(
+def retention_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whom to keep from leaving."""
+    return valuable_at_risk(rfm_scores(spark, source_dir))
+
+
+def coverage(fact: DataFrame, geo_master: DataFrame) -> DataFrame:
+    """Distinct customers, individuals, months, and master districts and departments reached.
+
+    The fact is read once and shrinks to its different combinations before they
+    are counted.
+    """
+    geo = geo_master.select(normalize_code("geo_code").alias("_geo"), "department")
+    rows = fact.select("customer_id", "sex", "period", "geo_code").distinct()
+    return rows.join(geo, F.col("geo_code") == F.col("_geo"), "left").agg(
         F.count_distinct("customer_id").cast("bigint").alias("customers"),
         F.count_distinct(F.when(F.col("sex").isin(*INDIVIDUAL_SEXES), F.col("customer_id")))
          .cast("bigint").alias("individuals"),
-        F.count_distinct("period").cast("bigint").alias("months"))
-    geo = inputs.geo_master.select(normalize_code("geo_code").alias("geo_code"), "department")
-    reached = fact.select("geo_code").distinct().join(geo, "geo_code")
-    departments = reached.agg(F.count_distinct("department")).scalar()
-    districts = reached.agg(F.count_distinct("geo_code")).scalar()
-    return counts.select("customers", "individuals", "months",
-                         departments.cast("bigint").alias("departments"),
-                         districts.cast("bigint").alias("districts"))
+        F.count_distinct("period").cast("bigint").alias("months"),
+        F.count_distinct("department").cast("bigint").alias("departments"),
+        F.count_distinct("_geo").cast("bigint").alias("districts"))
+
+
+def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the warehouse reaches."""
+    inputs = common.inputs_of(spark, source_dir)
+    return coverage(common.fact(inputs), inputs.geo_master)
 
 
 def agency_monthly_top(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

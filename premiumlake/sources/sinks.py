@@ -50,7 +50,22 @@ def write_clustered(df: DataFrame, path: str, partition_by: str | None = "period
     writer.parquet(path)
 
 
-COMMIT_SCHEMA = "run_id string, table string, path string, schema string, columns array<string>"
+COMMIT_SCHEMA = ("run_id string, table string, path string, schema string, columns array<string>, "
+                 "partition_by string")
+
+
+def _read_written(spark: SparkSession, path: str, schema: str, columns: list[str],
+                  partition_by: str | None) -> DataFrame:
+    """A written table with its schema and column order.
+
+    Folders name an empty partition value like a NULL one; published tables
+    have no NULL there, so it is read as empty text.  Month filters still
+    select folders.
+    """
+    df = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+    if partition_by:
+        df = df.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
+    return df.select(*columns)
 
 
 @dataclass
@@ -64,10 +79,9 @@ class Staged:
 
     def read(self, name: str) -> DataFrame:
         """A staged table as written, for checks before the commit."""
-        for _, table, path, schema, columns in self.records:
+        for _, table, *written in self.records:
             if table == name:
-                return self.spark.read.schema(StructType.fromJson(json.loads(schema))) \
-                    .parquet(path).select(*columns)
+                return _read_written(self.spark, *written)
         raise KeyError(name)
 
     def commit(self) -> str:
@@ -90,9 +104,10 @@ def stage(spark: SparkSession, area: str, tables: dict[str, DataFrame],
     cluster_by = cluster_by or {}
     for name, df in tables.items():
         path = f"{area}/{name}/{staged.run_id}"
-        write_clustered(df, path, partition_by.get(name, "period"),
+        partition = partition_by.get(name, "period")
+        write_clustered(df, path, partition,
                         cluster_by.get(name, ("customer_id",)), by_range=name in by_range)
-        staged.records.append((staged.run_id, name, path, df.schema.json(), list(df.columns)))
+        staged.records.append((staged.run_id, name, path, df.schema.json(), list(df.columns), partition))
     return staged
 
 
@@ -128,13 +143,17 @@ def read_published(spark: SparkSession, area: str, name: str) -> DataFrame:
     rec = _latest_commit(spark, area, name)
     if rec is None:
         raise FileNotFoundError(f"table {name} has not been published in {area}")
-    schema = StructType.fromJson(json.loads(rec["schema"]))
-    return spark.read.schema(schema).parquet(rec["path"]).select(*rec["columns"])
+    return _read_written(spark, rec["path"], rec["schema"], rec["columns"], rec["partition_by"])
 
 
-def seed_table(df: DataFrame, path: str) -> None:
-    """Write a table only if it does not exist yet, so reruns keep it as it is."""
-    df.coalesce(1).write.mode("ignore").parquet(path)
+def published_tables(spark: SparkSession, area: str) -> dict[str, DataFrame]:
+    """The latest committed version of every table in ``area``, by name."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).json(f"{area}/{COMMITS}")
+    except AnalysisException:
+        return {}
+    latest = log.groupBy("table").agg(F.max_by(F.struct("path", "schema", "columns", "partition_by"), "run_id").alias("w"))
+    return {r["table"]: _read_written(spark, *r["w"]) for r in latest.collect()}
 
 
 def replace_table(df: DataFrame, spark: SparkSession, area: str, name: str,

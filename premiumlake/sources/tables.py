@@ -37,6 +37,7 @@ class Inputs:
     spark: SparkSession
     source_dir: str
     lines_folder: str | None = None   # delivered files to read instead of the feed_lines table
+    staged: dict[str, DataFrame] | None = None   # accepted lines per feed, if they were checked before
     _opened: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from premiumlake.plans import analytics, build, load, reports, segment
+from premiumlake.plans import analytics, build, load, movements, reports, segment
 from premiumlake.plans.reference_sql import reference_queries
 
 JOBS = {
@@ -66,6 +66,12 @@ JOBS = {
     "product_mix_by_tier": reports.product_mix_by_tier,
     "policy_expiry_by_month": reports.policy_expiry_by_month,
     "rfm_tier_migration": analytics.rfm_tier_migration,
+    "premium_bridge": movements.premium_bridge,
+    "reconcile_premium": movements.reconcile_premium,
+    "product_affinity": movements.product_affinity,
+    "rfm_definition_sensitivity": analytics.rfm_definition_sensitivity,
+    "file_corrections": movements.file_corrections,
+    "stage_feeds": load.stage_feeds,
 }
 # On the tables with nulls the build refuses to publish, as it must.
 FAILS_ON_ODD = {"build_warehouse", "daily_refresh"}
