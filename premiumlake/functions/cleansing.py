@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus sign and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-# An optional minus sign, digits and optionally a point and digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# An optional minus sign and digits, no more than an integer column holds.
+INTEGER_PATTERN = r"^-?0*[0-9]{1,9}$"
+# An optional minus sign, digits and optionally a point and digits, no more than a money column holds.
+NUMBER_PATTERN = r"^-?0*[0-9]{1,15}(\.[0-9]+)?$"
 
 
 def _c(col: Column | str) -> Column:

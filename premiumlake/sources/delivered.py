@@ -6,16 +6,17 @@ name, line number, arrival, bytes) gives exactly the rows the file contract
 checks and the loads work on, so files from a folder and lines kept in a
 table go through the same jobs.
 
-Each file is read whole by one task (the binary file source), which keeps
-line numbers exact; a delivered file is one month of one office, so a task
-holds one file, never a whole feed.
+A batch reads files of any size in splits, many tasks to a file.  A stream
+takes each arriving file whole, which Spark allows up to 2 GB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from premiumlake.sources.tables import checkpoint_dir
+
 LINE_COLUMNS = ("file_name", "line_no", "arrived_at", "line")
 # Columns of Spark's binary file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -44,13 +45,22 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 def read_feed_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Raw lines of every file in ``folder`` whose name matches ``pattern`` (no recursion).
 
-    Each matching file is read once; the feed follows later from the name prefix.
+    A line's number is its place in its split plus the lines of the file's
+    earlier splits.  The lines are checkpointed first, so that both come from the
+    same splits.
     """
-    files = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "false")
-             .load(folder))
-    return lines_of_files(files)
+    checkpoint_dir(spark)
+    lines = (spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+             .select("_metadata.file_name", F.col("_metadata.file_modification_time").alias("arrived_at"),
+                     F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("at"), F.col("value").cast("binary").alias("line"))
+             .checkpoint())
+    splits = lines.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
+    numbered = lines.join(splits.select("file_name", "split", "first", earlier.alias("earlier")), ["file_name", "split"])
+    return numbered.select(
+        "file_name", (F.col("earlier") + F.col("at") - F.col("first") + 1).alias("line_no"), "arrived_at",
+        F.expr("if(endswith(line, X'0D'), substring(line, 1, length(line) - 1), line)").alias("line"))
 
 
 def stream_feed_files(spark: SparkSession, folder: str, pattern: str = "*.csv",

@@ -31,6 +31,22 @@ def test_files_round_trip_to_lines(spark, data_dir):
         tuple(r) for r in split_feed_rejects(table).collect())
 
 
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
+    # Made-up lines of uneven length, some empty, with bytes that are not UTF-8.
+    want = [b"\xd1\x80" * (n % 37) for n in range(5_000)]
+    (tmp_path / "clientes_201011_r001.csv").write_bytes(b"\r\n".join(want))
+    sizes = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.files.openCostInBytes": "1"}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        got = {r.line_no: bytes(r.line) for r in read_feed_files(spark, str(tmp_path)).collect()}
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert got == dict(enumerate(want, 1))
+
+
 def test_code_page_and_line_ends(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up holding file: a header, a line with code page 1252 bytes, a short line.

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from premiumlake.config import FLAG_COLUMNS
 from premiumlake.operators import quality
+from premiumlake.operators.dimensions import refresh_members
 from premiumlake.operators.history import reload_periods
 from premiumlake.operators.warehouse import assemble_fact
-from premiumlake.plans import build, load, segment
-from premiumlake.sources.sinks import read_published, write_clustered
+from premiumlake.plans import build, common, load, segment
+from premiumlake.sources.files import current_rows
+from premiumlake.sources.sinks import publish, read_published, write_clustered
 
 
 def rows(df):
@@ -88,14 +90,53 @@ def test_checks_find_injected_faults(spark):
     assert orphans == Counter([("employment_code", "c", 1), ("employment_code", "Q", 1)])
 
 
-def test_dimensions_are_seeded_once(spark, small):
-    members = rows(build.master_dimensions(spark, small))
+def test_dimensions_stay_as_stored_until_refreshed(spark, small, tmp_path):
+    source = str(tmp_path)
+    _copy_inputs(spark, small, source)
+    members = rows(build.master_dimensions(spark, source))
     assert ("segment", "999999", "SEGMENTO FALTANTE EN EMPRESAS") in members
     assert ("geo", "0810003", "") in members
-    area = build.warehouse_area(spark, small)
-    before = rows(spark.read.parquet(f"{area}/dims/sex"))
-    build.master_dimensions(spark, small)
-    assert rows(spark.read.parquet(f"{area}/dims/sex")) == before
+
+    def stored():
+        return rows(read_published(spark, build.warehouse_area(spark, source), "dim_agency"))
+
+    before = stored()
+    # Made-up agency that opens after the first run.
+    new = spark.createDataFrame([("9999", "AGENCIA NUEVA")], "agency_code string, agency_name string")
+    new.write.mode("append").parquet(f"{source}/agency_master.parquet")
+    build.master_dimensions(spark, source)
+    assert stored() == before
+    changes = build.refresh_dimensions(spark, source).where("change <> 'kept'")
+    assert rows(changes) == Counter([("agency", "9999", "AGENCIA NUEVA", "added")])
+    assert stored() == before + Counter([("9999", "AGENCIA NUEVA")])
+    assert build.refresh_dimensions(spark, source).where("change <> 'kept'").count() == 0
+
+    new.write.mode("append").parquet(f"{source}/agency_master.parquet")
+    with pytest.raises(quality.ValidationError, match="dimension keys"):
+        build.refresh_dimensions(spark, source)
+    assert stored() == before + Counter([("9999", "AGENCIA NUEVA")])
+
+
+def test_members_gone_from_the_master_stay(spark):
+    stored = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", None)], "code string, name string")
+    current = spark.createDataFrame([("2", "B"), ("3", None), ("4", "d")], "code string, name string")
+    assert rows(refresh_members(stored, current, "code")) == Counter(
+        [("1", "a", "retired"), ("2", "B", "renamed"), ("3", None, "kept"), ("4", "d", "added")])
+
+
+def test_an_empty_month_is_read_back_as_empty_text(spark, tmp_path):
+    df = spark.createDataFrame([("", 1), ("201001", 2)], "period string, n int")
+    run = publish(spark, str(tmp_path), {"t": df})
+    assert rows(run.read("t")) == rows(read_published(spark, str(tmp_path), "t")) == rows(df)
+
+
+def test_staged_and_rejected_lines_add_up(spark, small):
+    staged = load.stage_feeds(spark, small)
+    lines = current_rows(common.inputs_of(spark, small).feed_lines).where("line_no > 1")
+    rejected = read_published(spark, load.staging_area(spark, small), load.QUARANTINE).join(
+        lines.select("file_name").distinct(), "file_name")
+    assert rejected.count() > 0
+    assert staged.count() + rejected.count() == lines.count()
 
 
 def test_dimension_keys_are_unique(spark, small):
