@@ -1,8 +1,9 @@
 """Allow and block pages by URL rules that also reach a page's other addresses.
 
-Redirects and canonical links say that two URLs are one page.  Their connected
-components carry a block decision from one address to the others, unless one
-of them is allowed explicitly.
+Redirects and canonical links say that two URLs are one page, and so do URLs
+that differ only in what does not change the page.  Their connected components
+carry a block decision from one address to the others, unless one of them is
+allowed explicitly.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 _UPPER = "".join(chr(c) for c in range(ord("A"), ord("Z") + 1))
 _CANONICAL = r"""(?i)<link\s[^>]*rel=["']?canonical["']?[^>]*href=["']([^"'>\s]+)"""
 _REFRESH = r"""(?i)<meta\s[^>]*http-equiv=["']?refresh["']?[^>]*url=([^"'>\s]+)"""
+#: Query parameters that only tell where a visitor came from.
+_TRACKING = r"(?i)^(?:utm_[^=]*|gclid|gbraid|wbraid|dclid|fbclid|msclkid|yclid|igshid|mc_[ce]id)(?:=|$)"
 
 
 def url_part(url: Column, part: int) -> Column:
@@ -27,6 +30,19 @@ def url_part(url: Column, part: int) -> Column:
     return F.translate(found, _UPPER, _UPPER.lower()) if part == 1 else found
 
 
+def page_address(url: Column) -> Column:
+    """The address that a web page's URLs share.
+
+    They may differ in scheme, case of the host, ``www.`` or ``m.`` before it,
+    fragment and tracking parameters.  Other URLs are returned as they are.
+    """
+    host = F.regexp_replace(url_part(url, 1), r"^(?:www\.)?(?:m\.)?(?=[^.]+\.)", "")
+    path = F.when(url_part(url, 2) == "", "/").otherwise(url_part(url, 2))
+    asked = F.filter(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"), lambda x: (x != "") & ~x.rlike(_TRACKING))
+    query = F.when(F.size(asked) > 0, F.concat(F.lit("?"), F.array_join(asked, "&"))).otherwise("")
+    return F.when(url.rlike("(?i)^https?://"), F.concat(F.lit("http://"), host, path, query)).otherwise(url)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``a`` and ``b``: each page's url and the address its canonical link or refresh names."""
     targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
@@ -57,15 +73,18 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: DataFrame) -> DataFra
     """``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages``.
 
     The longest rule that fits a page's url decides.  Without one, the page is
-    blocked if any address linked to it (``links``: ``a``, ``b``, directly or
-    through others) is blocked and none is allowed by a rule; else it is
-    allowed.  A null url fits no rule and is allowed; repeated rows stay.
+    blocked if any address linked to it (``links``: ``a``, ``b``, or URLs with
+    the same ``page_address``, directly or through others) is blocked and none
+    is allowed by a rule; else it is allowed.  A null url fits no rule and is
+    allowed; repeated rows stay.
     """
     checkpoint_dir(pages.sparkSession)
+    links = links.checkpoint()
     ends = links.select(F.explode(F.array("a", "b")).alias("url"))
-    urls = pages.select("url").union(ends).where("url is not null").distinct()
+    urls = pages.select("url").union(ends).where("url is not null").distinct().checkpoint()
     direct = matching_rules(urls, rules).checkpoint()
-    groups = connected_components(links)
+    variants = urls.select(F.col("url").alias("a"), page_address(F.col("url")).alias("b")).where("a <> b")
+    groups = connected_components(links.union(variants))
     shared = (groups.join(direct, groups["node"] == direct["url"]).groupBy("component")
               .agg(F.min("verdict").alias("shared")))  # "allow" comes before "block"
     alias = groups.join(shared, "component").select(F.col("node").alias("url"), "shared")
@@ -73,3 +92,9 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: DataFrame) -> DataFra
     return pages.join(known, "url", "left").select(
         "page_id", "url", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"), "rule",
         F.coalesce("verdict", "shared", F.lit("allow")).alias("verdict"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge all pages by RULES, their declared links and the variants of their URLs."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet")
+    return judge_pages(pages, page_links(pages), rule_table(spark)).select("page_id", "host", "path", "rule", "verdict")

@@ -76,6 +76,16 @@ def test_links_declared_in_pages(spark):
     assert {tuple(r) for r in url_filter.page_links(pages).collect()} == {("u", "http://b.io/1"), ("u", "http://c.io/")}
 
 
+def test_variants_of_a_url_share_a_block_decision(spark):
+    urls = ["https://www.a.io/x?id=1&utm_source=feed#top", "http://M.a.io/x?id=1", "http://a.io/x?id=2", "http://b.io", "https://b.io/?gclid=5", "ftp://a.io/x?id=1"]
+    title = "<title>Home</title>"
+    pages = spark.createDataFrame([(i, u, title) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = url_filter.rule_table(spark, [("block", "m.a.io", "/"), ("block", "www.c.io", "/")])
+    links = spark.createDataFrame([(urls[3], "http://c.io/1"), ("http://www.c.io/1#a", "http://d.io/")], "a string, b string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(pages, links, rules).collect()}
+    assert found == {0: "block", 1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_conversations_from_quotes(spark):
     # Messages made up for this test.
     rows = [(1, 0, "user", "Where is the cup?\nThe blue one."), (1, 1, "assistant", "> Where is the cup?\n> The  BLUE one.\nOn the shelf."),
