@@ -18,8 +18,11 @@ from premiumlake.sources.tables import checkpoint_dir
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 _UPPER = "".join(chr(c) for c in range(ord("A"), ord("Z") + 1))
-_CANONICAL = r"""(?i)<link\s[^>]*rel=["']?canonical["']?[^>]*href=["']([^"'>\s]+)"""
-_REFRESH = r"""(?i)<meta\s[^>]*http-equiv=["']?refresh["']?[^>]*url=([^"'>\s]+)"""
+#: A whole tag; a quoted value may hold ``>``.
+_TAG = r"""(?i)<(?:link|meta|base)(?=[\s/])(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+>"""
+_ATTRIBUTE = r"""[^\s=>"'/]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)"""
+#: The address in a refresh, after the seconds to wait.
+_REFRESH = r"""(?i)^\s*+[\d.]++\s*+[;,]?\s*+(?:url\s*=\s*)?["']?([^"'\s]+)"""
 #: Query parameters that only tell where a visitor came from.
 _TRACKING = r"(?i)^(?:utm_[^=]*|gclid|gbraid|wbraid|dclid|fbclid|msclkid|yclid|igshid|mc_[ce]id)(?:=|$)"
 
@@ -43,10 +46,52 @@ def page_address(url: Column) -> Column:
     return F.when(url.rlike("(?i)^https?://"), F.concat(F.lit("http://"), host, path, query)).otherwise(url)
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's attribute; null if it has none of this name."""
+    named = F.filter(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(0)), lambda x: x.rlike(rf"(?i)^{name}\s*="))
+    value = F.regexp_replace(F.get(named, 0), r"""^[^=]*=\s*["']?\s*|\s*["']?$""", "")
+    return F.regexp_replace(value, "&(?:amp|#38|#x26);", "&")
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    def take(done: Column, step: Column) -> Column:
+        return (F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                .when(step == ".", done).otherwise(F.array_append(done, step)))
+
+    steps = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    return F.when(path.contains("/."), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), take), "/")).otherwise(path)
+
+
+def full_address(address: Column, base: Column) -> Column:
+    """``address`` as a whole URL; what it leaves out is taken from the URL ``base``."""
+    def start(pattern: str) -> Column:
+        return F.regexp_extract(base, pattern, 0)
+
+    site = r"^[^:/?#]+://[^/?#]*"
+    folder = F.when(start(site + "/") == "", F.concat(start(site), F.lit("/"))).otherwise(start(site + "[^?#]*/"))
+    whole = (F.when(address.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), address)
+             .when(address.startswith("//"), F.concat(start("^[^:/?#]+:"), address))
+             .when(address.startswith("/"), F.concat(start(site), address))
+             .when(address.startswith("?"), F.concat(start("^[^?#]*"), address))
+             .when(address.startswith("#"), F.concat(start("^[^#]*"), address))
+             .otherwise(F.concat(folder, address)))
+    return F.concat(F.regexp_extract(whole, site, 0), _without_dots(F.regexp_extract(whole, site + "([^?#]*)", 1)),
+                    F.regexp_extract(whole, r"(?s)^[^?#]*(.*)", 1))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``a`` and ``b``: each page's url and the address its canonical link or refresh names."""
-    targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
-    return pages.select(F.col("url").alias("a"), F.explode(targets).alias("b")).where("b like '%://%'")
+    """``a`` and ``b``: each page's url and the whole address that a canonical link or refresh names."""
+    tag = F.col("tag")
+    canonical = tag.rlike("(?i)^<link") & F.array_contains(F.split(F.lower(_attribute(tag, "rel")), r"\s+"), "canonical")
+    refresh = tag.rlike("(?i)^<meta") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
+    named = F.when(canonical, _attribute(tag, "href")).when(refresh, F.regexp_extract(_attribute(tag, "content"), _REFRESH, 1))
+    base = _attribute(F.get(F.filter("tags", lambda x: x.rlike("(?i)^<base")), 0), "href")
+    return (pages.select("url", F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)).alias("tags"))
+            .select("url", base.alias("base"), F.explode("tags").alias("tag"))
+            .select("url", "base", named.alias("named")).where("named <> ''")
+            .withColumn("base", F.coalesce(full_address(F.col("base"), F.col("url")), "url"))
+            .select(F.col("url").alias("a"), full_address(F.col("named"), F.col("base")).alias("b")).where("b like '%://%'"))
 
 
 def rule_table(spark: SparkSession, rules=RULES) -> DataFrame:

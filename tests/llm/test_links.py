@@ -76,6 +76,17 @@ def test_links_declared_in_pages(spark):
     assert {tuple(r) for r in url_filter.page_links(pages).collect()} == {("u", "http://b.io/1"), ("u", "http://c.io/")}
 
 
+def test_link_attributes_in_any_order_and_relative_addresses(spark):
+    at = "https://a.io/x/y?q#f"
+    tags = {'<link href="/page" rel="canonical">': "https://a.io/page", "<LINK HREF=../z?a=1&amp;b=2 data-rel=x REL='nofollow Canonical'/>": "https://a.io/z?a=1&b=2",
+            '<link title="a > b" href="//b.io/1" rel=canonical>': "https://b.io/1", "<link rel=canonical href='?p=2'>": "https://a.io/x/y?p=2",
+            '<link rel=canonical href=z>': "https://a.io/x/z", '<base href="/en/"><link rel=canonical href=z>': "https://a.io/en/z",
+            """<meta content="5; URL='/new'" http-equiv=Refresh>""": "https://a.io/new", '<meta http-equiv="refresh" content="30">': None,
+            '<link rel="icon" href="/i"><link href="/c" title="rel=canonical">': None, '<link rel=canonical href="mailto:x">': None}
+    pages = spark.createDataFrame([(at, html) for html in tags], "url string, html string")
+    assert sorted(r.b for r in url_filter.page_links(pages).collect()) == sorted(b for b in tags.values() if b)
+
+
 def test_variants_of_a_url_share_a_block_decision(spark):
     urls = ["https://www.a.io/x?id=1&utm_source=feed#top", "http://M.a.io/x?id=1", "http://a.io/x?id=2", "http://b.io", "https://b.io/?gclid=5", "ftp://a.io/x?id=1"]
     title = "<title>Home</title>"
