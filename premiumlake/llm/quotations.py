@@ -1,13 +1,13 @@
 """Conversations from messages that quote each other.
 
 Replies repeat earlier messages in lines that start with ``>``, once for each
-level.  The quoted lines are matched with the messages that wrote them first,
-which tells what each message answers; the quotes themselves are dropped.
+level.  The quoted lines are matched with the messages that last wrote them
+before, which tells what each message answers; the quotes themselves are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from premiumlake.sources.tables import checkpoint_dir
@@ -23,7 +23,7 @@ def _lines(text: Column) -> Column:
 
 
 def _passage(line: Column) -> Column:
-    """Hash of a line in lower case without regard to white space; null if nothing is left."""
+    """Hash of a text in lower case without regard to white space; null if nothing is left."""
     plain = F.lower(F.regexp_replace(line, r"\s+", ""))
     return F.when(plain != "", F.xxhash64(plain))
 
@@ -34,21 +34,40 @@ def unquote(text: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """Each line's ``level`` and ``passage``, and for each level all its lines as one (``whole``)."""
+    def at_level(level: Column) -> Column:
+        return F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["line"]), " ")
+
+    levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
+    lines = F.transform("lines", lambda x: F.struct(x["level"].alias("level"), F.lit(False).alias("whole"), x["line"].alias("line")))
+    wholes = F.transform(levels, lambda x: F.struct(x.alias("level"), F.lit(True).alias("whole"), at_level(x).alias("line")))
+    return (messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", _lines(F.col("text")).alias("lines"))
+            .select("conv_id", "turn", F.inline(F.concat(lines, wholes)))
+            .select("conv_id", "turn", "level", "whole", _passage(F.col("line")).alias("passage")).where("passage is not null"))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``reply_to``, the turn of the message that each message answers.
 
-    That is the earlier message which first wrote the lines quoted at the lowest
-    level that can be found; of several, the one with most lines, then the latest.
+    That is the latest message before it which wrote the lines quoted at the
+    lowest level that can be found; if they lead to several, the one that is
+    quoted whole, then the one with most lines, then the latest.
     """
-    lines = (messages.where("conv_id is not null and turn is not null")
-             .select("conv_id", "turn", F.inline(_lines(F.col("text"))))
-             .select("conv_id", "turn", "level", _passage(F.col("line")).alias("passage")).where("passage is not null"))
-    # One writer for each passage, so a line that very many messages share adds one match to each.
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("writer"))
-    quoted = lines.where("level > 0").join(written, ["conv_id", "passage"]).where("writer < turn")
-    answers = quoted.groupBy("conv_id", "turn", "level", "writer").agg(F.count("*").alias("lines"))
+    checkpoint_dir(messages.sparkSession)
+    # Dealt in order of turn, a passage that very many messages share lies in several blocks.
+    dealt = (_passages(messages).repartitionByRange("conv_id", "whole", "passage", "turn")
+             .withColumn("block", F.spark_partition_id()).checkpoint())
+    same, wrote = ["conv_id", "whole", "passage"], F.when(F.col("level") == 0, F.col("turn"))
+    blocks = Window.partitionBy(*same).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (dealt.groupBy(*same, "block").agg(F.max(wrote).alias("last"))
+               .select(*same, "block", F.max("last").over(blocks).alias("earlier")).where("earlier is not null"))
+    turns = Window.partitionBy(*same, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    quoted = (dealt.withColumn("near", F.max(wrote).over(turns)).where("level > 0").join(earlier, [*same, "block"], "left")
+              .withColumn("writer", F.coalesce("near", "earlier")).where("writer is not null"))
+    answers = quoted.groupBy("conv_id", "turn", "level", "writer").agg(F.max("whole").alias("whole"), F.count("*").alias("lines"))
     return answers.groupBy("conv_id", "turn").agg(
-        F.max_by("writer", F.struct(-F.col("level"), "lines", "writer")).alias("reply_to"))
+        F.max_by("writer", F.struct(-F.col("level"), "whole", "lines", "writer")).alias("reply_to"))
 
 
 def link_conversations(messages: DataFrame) -> DataFrame:

@@ -108,3 +108,12 @@ def test_conversations_from_quotes(spark):
     assert found == {(1, 0): (0, 0, None, "Where is the cup?\nThe blue one."), (1, 1): (0, 1, 0, "On the shelf."),
                      (1, 2): (0, 2, 1, "Thanks."), (1, 3): (3, 0, None, "Something else"), (1, 4): (0, 2, 1, "Noted."),
                      (1, 5): (5, 0, None, ""), (None, 6): (6, 0, None, "hi"), (2, 1): (1, 0, None, "other thread")}
+
+
+def test_quotes_of_repeated_lines_answer_the_latest_writer(spark):
+    # Messages made up for this test.
+    texts = ["Hello", "Thanks!", "> Thanks!\nSure", "Fine\nMore", "Thanks!", "> Thanks!\nAny time", "Fine", "> Fine\n> More\nWhat else?", "Thanks!"]
+    rows = [(1, i, text) for i, text in enumerate(texts)] + [(2, i, "> ok\nok") for i in range(300)]
+    found = {(r.conv_id, r.turn): r.reply_to for r in quotations.reply_links(
+        spark.createDataFrame(rows, "conv_id long, turn int, text string").repartition(7)).collect()}
+    assert found == {(1, 2): 1, (1, 5): 4, (1, 7): 3} | {(2, i): i - 1 for i in range(1, 300)}
