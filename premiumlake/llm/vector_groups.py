@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors are put into coarse lists by their nearest centroid, and what is left
-of them is coded in small parts.  Each vector is compared with the members of
+of them is coded in small parts, for each length of vectors on its own.  Each vector is compared with the members of
 the lists near it: first by adding up distances looked up for their codes,
 which with the known coding error rules out most, then by the exact cosine.
 """
@@ -61,7 +61,7 @@ class Quantiser:
     def encode(self, vectors: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the parts of each vector of list ``home``, and the length of the coding error."""
         left, codes = vectors - self.centroids[home], []
-        parts = np.array_split(left, PARTS, axis=1)
+        parts = np.array_split(left, len(self.books), axis=1)
         for part, book in zip(parts, self.books):
             codes.append(nearest(part, book))
             part -= book[codes[-1]]
@@ -70,7 +70,7 @@ class Quantiser:
     def products(self, seekers: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
         """Dot products of whole vectors with coded ones, added up from tables."""
         total = np.repeat((seekers @ self.centroids[home])[:, None], codes.shape[1], axis=1)
-        for part, book, code in zip(np.array_split(seekers, PARTS, axis=1), self.books, codes):
+        for part, book, code in zip(np.array_split(seekers, len(self.books), axis=1), self.books, codes):
             total += (part @ book.T)[:, code]
         return total
 
@@ -90,7 +90,7 @@ def fit_quantiser(sample: np.ndarray, total: int) -> Quantiser:
     """Fit lists for ``total`` unit vectors on a sample of them."""
     centroids = _kmeans(sample, int(min(max(total // LIST_SIZE, 1), MAX_LISTS)))
     left = sample - centroids[nearest(sample, centroids)]
-    return Quantiser(centroids, [_kmeans(part, CODES) for part in np.array_split(left, PARTS, axis=1)])
+    return Quantiser(centroids, [_kmeans(part, CODES) for part in np.array_split(left, min(PARTS, left.shape[1]), axis=1)])
 
 
 def unit_vectors(lists: pa.Array) -> np.ndarray:
@@ -148,10 +148,10 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable) and ``kept`` (whether that is its own).  A
-    vector that is null, empty or zero, has null, infinite or NaN components,
-    or has another length than the longest, is linked with nothing, and so are
-    rows without an id.  Equal vectors are searched for once and count as
-    links of each other.
+    vector that is null, empty or zero, or has null, infinite or NaN components,
+    is linked with nothing, and so are rows without an id.  Only vectors of
+    equal length are compared.  Equal vectors are searched for once and count
+    as links of each other.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -159,14 +159,14 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     rows = vectors.select("vec_id", F.col("embedding").cast(f"array<{number}>").alias("embedding"))
     sound = rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0))
-    width = sound.agg(F.max(F.size("embedding"))).first()[0]
-    distinct = (sound.where(F.size("embedding") == F.lit(width)).groupBy("embedding")
-                .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint())
-    total = distinct.count()
-    if total:
-        sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()
-        index = fit_quantiser(unit_vectors(sample["embedding"].combine_chunks()).astype(np.float32), total)
-        found = _search(distinct, index).checkpoint()
+    distinct = (sound.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+                .withColumn("width", F.size("embedding")).checkpoint())
+    indexes = {}
+    for width, total in distinct.groupBy("width").count().where("count > 1").collect():  # a single vector has no neighbour
+        sample = distinct.where(F.col("width") == width).orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()
+        indexes[width] = fit_quantiser(unit_vectors(sample["embedding"].combine_chunks()).astype(np.float32), total)
+    if indexes:
+        found = _search(distinct, indexes).checkpoint()
     else:
         found = distinct.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b"), F.lit(0).alias("n"))
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("links"))
@@ -182,36 +182,42 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _search(distinct: DataFrame, index: Quantiser) -> DataFrame:
-    """Send each vector to its own list as a member and to all near lists as a seeker, and search these."""
+def _search(distinct: DataFrame, indexes: dict[int, Quantiser]) -> DataFrame:
+    """Send each vector to its own list as a member and to all near lists as a seeker, and search these.
+
+    ``indexes`` has the lists of each length of vectors; those of other lengths are not searched.
+    """
     id_type, vector_type = (distinct.schema[c].dataType.simpleString() for c in ("vec_id", "embedding"))
-    sent = distinct.sparkSession.sparkContext.broadcast(index)
+    sent = distinct.sparkSession.sparkContext.broadcast(indexes)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2048):
-                some = batch.slice(at, 2048)
-                home, near = sent.value.lists(unit_vectors(some["embedding"]).astype(np.float32))
+            widths = batch["width"].to_numpy()
+            for width, at in ((w, i) for w in np.unique(widths).tolist() if w in sent.value
+                              for i in range(0, np.count_nonzero(widths == w), 2048)):
+                some = batch.take(pa.array(np.flatnonzero(widths == width)[at:at + 2048]))
+                home, near = sent.value[width].lists(unit_vectors(some["embedding"]).astype(np.float32))
                 row, to = np.nonzero(near)
                 row, to = np.append(np.arange(len(home)), row), np.append(home, to)
                 seeks = np.arange(len(row)) >= len(home)
-                moved = some.select(["vec_id", "copies", "embedding"]).take(pa.array(row))
+                moved = some.select(["width", "vec_id", "copies", "embedding"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(to.astype(np.int32)), pa.array(seeks), *moved.columns],
-                                                 ["list", "seeks", "vec_id", "copies", "embedding"])
+                                                 ["list", "seeks", "width", "vec_id", "copies", "embedding"])
 
-    placed = distinct.mapInArrow(place, f"list int, seeks boolean, vec_id {id_type}, copies long, embedding {vector_type}")
-    size = (placed.groupBy("list").agg(F.ceil(F.count_if(~F.col("seeks")) / MEMBERS).cast("int").alias("members"),
-                                       F.ceil(F.count_if("seeks") / SEEKERS).cast("int").alias("seekers")))
+    placed = distinct.mapInArrow(place, f"list int, seeks boolean, width int, vec_id {id_type}, copies long, embedding {vector_type}")
+    size = (placed.groupBy("width", "list").agg(
+        F.ceil(F.count_if(~F.col("seeks")) / MEMBERS).cast("int").alias("members"),
+        F.ceil(F.count_if("seeks") / SEEKERS).cast("int").alias("seekers")))
     # A list has a group for each pair of a block of members and one of seekers.
     own = F.pmod(F.xxhash64("vec_id"), F.when(F.col("seeks"), F.col("seekers")).otherwise(F.col("members"))).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("members")).otherwise(F.col("seekers")) - 1))
-    grouped = (placed.join(F.broadcast(size), "list")  # one row for each of at most MAX_LISTS lists
+    grouped = (placed.join(F.broadcast(size), ["width", "list"])  # one row for each of at most MAX_LISTS lists of a length
                .where("members > 0").select("*", own.alias("own"), other.alias("other"))
                .withColumn("block", F.when(F.col("seeks"), F.struct(F.col("other").alias("m"), F.col("own").alias("s")))
                            .otherwise(F.struct(F.col("own").alias("m"), F.col("other").alias("s"))))
-               .select("list", "block.m", "block.s", "seeks", "vec_id", "copies", "embedding"))
-    return grouped.groupBy("list", "m", "s").applyInArrow(
-        lambda table: search_group(table, sent.value), f"a {id_type}, b {id_type}, n long")
+               .select("width", "list", "block.m", "block.s", "seeks", "vec_id", "copies", "embedding"))
+    return grouped.groupBy("width", "list", "m", "s").applyInArrow(
+        lambda table: search_group(table, sent.value[table["width"][0].as_py()]), f"a {id_type}, b {id_type}, n long")
 
 
 def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:

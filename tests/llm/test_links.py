@@ -49,6 +49,19 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
     assert none.count() == 0
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    rng = np.random.default_rng(1)
+    data = [(0, rng.normal(size=50).tolist())]
+    for width in (3, 16, 20):
+        for row in rng.normal(size=(10, width)):
+            data += [(len(data), row.tolist()), (len(data) + 1, (row * 3).tolist())]
+    found = vector_groups.similar_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()
+    unit = {i: np.array(x) / np.linalg.norm(x) for i, x in data}
+    pairs = [(i, j) for i in unit for j in unit if i != j and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.9]
+    assert {r.vec_id: r.component_id for r in found} == smallest_reachable(unit, pairs)
+    assert {r.vec_id: r.n_links for r in found} == {i: sum(a == i for a, _ in pairs) for i in unit}
+
+
 def test_block_decisions_reach_aliases(spark):
     urls = ["http://A.Net/x", "https://www.example.net/en/1?q", "http://e.org/de/", None, "no url", "http://far.io/b", "http://net?x",
             "http://open.io/", "http://open.org/fr/2"]
