@@ -29,7 +29,7 @@ MAX_LISTS = 4096
 PARTS, CODES = 8, 64
 #: A list is searched if a neighbour of the vector can be in it unless the neighbour lies further towards
 #: the list than so many standard deviations of a random direction.
-REACH = 2.0
+REACH = 3.0
 #: Members, and vectors to compare with them, of one group; longer lists are split into more groups.
 MEMBERS, SEEKERS = 4096, 16384
 

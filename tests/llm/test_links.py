@@ -62,6 +62,16 @@ def test_vectors_of_each_length_are_linked(spark):
     assert {r.vec_id: r.n_links for r in found} == {i: sum(a == i for a, _ in pairs) for i in unit}
 
 
+def test_lists_with_neighbours_are_searched():
+    rng = np.random.default_rng(2)
+    one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 5000, 64)))
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    near_one = 0.9 * one + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)  # cosine 0.9
+    index = vector_groups.fit_quantiser(one.astype(np.float32), len(one))
+    searched, home = index.lists(one)[1], index.lists(near_one)[0]
+    assert searched[np.arange(len(one)), home].mean() > 0.99
+
+
 def test_block_decisions_reach_aliases(spark):
     urls = ["http://A.Net/x", "https://www.example.net/en/1?q", "http://e.org/de/", None, "no url", "http://far.io/b", "http://net?x",
             "http://open.io/", "http://open.org/fr/2"]
