@@ -67,8 +67,9 @@ def license_matches(docs: DataFrame, phrases: dict[str, list[str]] = PHRASES,
     """Copies of phrases and notices: ``doc_id``, ``label``, ``exact``, ``first_word``, ``last_word`` and ``cover``.
 
     A phrase (``exact``) must be complete; a notice needs MIN_COVER of its
-    k-grams within a stretch at most half as long again.  Phrases and notices
-    have at least GRAM_WORDS words.  Rows with equal ids are one document;
+    k-grams within a stretch at most half as long again, and is left out where
+    a notice of another label has more k-grams around the same words.  Phrases
+    and notices have at least GRAM_WORDS words.  Rows with equal ids are one document;
     rows without an id and null or empty texts have no match.
     """
     templates = F.broadcast(_templates(docs.sparkSession, phrases, notices))  # fixed texts, a few hundred rows
@@ -88,7 +89,14 @@ def license_matches(docs: DataFrame, phrases: dict[str, list[str]] = PHRASES,
     length = F.col("last_word") - F.col("first_word") + 1
     verified = F.when(F.col("exact"), F.col("found") == F.col("grams")).otherwise(
         (cover >= MIN_COVER) & (length <= 1.5 * (F.col("grams") + GRAM_WORDS)))
-    return merged.where(verified).select("doc_id", "label", "exact", "first_word", "last_word", cover.alias("cover"))
+    # No copy has more words than the longest notice has characters, so few copies start in this stretch.
+    longest = max((len(text) for texts in notices.values() for text in texts), default=0) + GRAM_WORDS
+    around = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(-longest, 0)
+    copy = F.struct("label", "exact", "found", "last_word")
+    fuller = F.exists("around", lambda x: ~x["exact"] & (x["label"] != F.col("label")) & (x["found"] > F.col("found"))
+                      & (x["last_word"] >= F.col("last_word")))
+    return (merged.where(verified).withColumn("around", F.collect_list(copy).over(around)).where(F.col("exact") | ~fuller)
+            .select("doc_id", "label", "exact", "first_word", "last_word", cover.alias("cover")))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

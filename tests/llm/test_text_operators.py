@@ -151,6 +151,14 @@ def test_license_phrases_and_notices(spark):
                      (5, "bsd", False, 1)}
 
 
+def test_a_notice_within_a_fuller_one_is_left_out(spark):
+    by, nc = (f"Licensed under a Creative Commons Attribution{x} 4.0 International License." for x in ("", "-NonCommercial"))
+    texts = [by, nc, f"{nc} The pictures are {by}", f"{by} The pictures are {nc}"]
+    found = licenses.license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.label) for r in found) == [
+        (0, "cc-by"), (1, "cc-by-nc"), (2, "cc-by"), (2, "cc-by-nc"), (3, "cc-by"), (3, "cc-by-nc")]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(3)  # "grumble" and "snarl" stand for toxic words in this made-up language
     plain = ["".join(rng.choices("abcdef", k=3)) for _ in range(80)]
