@@ -78,6 +78,19 @@ def split_words(texts: pa.Array, fold: np.ndarray) -> Words:
     return Words(kept, np.flatnonzero(kept == 32), first)
 
 
+def word_lists(text: bytes, separators_to_spaces: bytes, piece: int = 4 << 20) -> Iterator[list[bytes]]:
+    """The words of one text in order, in lists from pieces of about ``piece`` bytes that end between words.
+
+    ``separators_to_spaces`` is a table for ``bytes.translate`` that turns all separators into spaces.
+    """
+    folded, at = text.translate(separators_to_spaces), 0
+    while at < len(folded):
+        to = folded.find(b" ", at + piece)
+        to = len(folded) if to < 0 else to
+        yield folded[at:to].split()
+        at = to
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has at most ``max_bytes`` of text, or one longer text."""
     for batch in batches:
