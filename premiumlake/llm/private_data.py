@@ -343,5 +343,6 @@ def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     by_pattern = F.filter("private", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter(by_pattern, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(by_pattern, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
@@ -93,6 +94,18 @@ def test_labels_spread_to_similar_tokens(spark, rows):
     assert masked[240] is None and masked[245] == rows[245][1]
 
 
+def test_counts_and_digests_of_stored_documents(spark, rows, tmp_path):
+    spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in private.document_private_data(spark, str(tmp_path)).collect()}
+    for i, text, _ in rows:
+        spans = [f"{private.KINDS[kind]}:{start}:{end}" for kind, start, end in plain_spans(text or "")]
+        counts = [sum(s.startswith(kind) for s in spans) for kind in private.KINDS]
+        assert [found[i][f"n_{kind}"] for kind in private.KINDS] == counts
+        assert found[i].base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(found[i].spans.split(",")) or not spans
+    assert found[243].spans == "phone:5:22,phone:26:40"
+
+
 def test_no_examples_label_nothing(spark):
     docs = spark.createDataFrame([(1, "12 34"), (2, None)], "doc_id long, text string")
     for some in (docs, docs.limit(0)):
