@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus sign and digits, no more than an integer column holds.
-INTEGER_PATTERN = r"^-?0*[0-9]{1,9}$"
-# An optional minus sign, digits and optionally a point and digits, no more than a money column holds.
-NUMBER_PATTERN = r"^-?0*[0-9]{1,15}(\.[0-9]+)?$"
+
+def up_to(limit: str) -> str:
+    """A pattern for the digits of all whole numbers from 0 to ``limit``, without leading zeros."""
+    lower = [f"{limit[:i]}[0-{int(d) - 1}][0-9]{{{len(limit) - i - 1}}}" for i, d in enumerate(limit) if d != "0"]
+    return "(?:" + "|".join([f"[0-9]{{1,{len(limit) - 1}}}", *lower, limit]) + ")"
+
+
+# An optional minus sign and digits, within the range of a 32-bit integer.
+INTEGER_PATTERN = f"^(?:-?0*{up_to('2147483647')}|-0*2147483648)$"
+# An optional minus sign, digits and optionally a point and digits, at most 9999999999999999.99 either way.
+NUMBER_PATTERN = r"^(?!-?0*9{16}\.99[0-9]*[1-9])-?0*[0-9]{1,16}(\.[0-9]+)?$"
 
 
 def _c(col: Column | str) -> Column:

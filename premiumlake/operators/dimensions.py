@@ -122,17 +122,17 @@ FACT_RELATIONS = (
 MASTER_NAMES = {"geo": "district", "agency": "agency_name", "segment": "segment_name", "product": "product_name"}
 
 
-def refresh_members(stored: DataFrame, current: DataFrame, key: str) -> DataFrame:
+def refresh_members(stored: DataFrame, current: DataFrame, key: str, name: str) -> DataFrame:
     """Stored members brought up to date: current ones as they are now, others as they were.
 
-    ``change`` says ``added``, ``renamed`` (any attribute differs), ``kept`` or
-    ``retired`` (no longer current; facts may still refer to it).
+    ``change`` says ``added``, ``renamed`` (the column ``name`` differs), ``kept``
+    or ``retired`` (no longer current; facts may still refer to it).
     """
     columns = current.columns
     old, new = F.struct(*columns).alias("old"), F.struct(*columns).alias("new")
     both = stored.select(F.col(key), old).join(current.select(F.col(key), new), key, "full")
     change = (F.when(F.col("new").isNull(), "retired").when(F.col("old").isNull(), "added")
-              .when(F.col("old") == F.col("new"), "kept").otherwise("renamed"))
+              .when(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), "kept").otherwise("renamed"))
     return both.select(F.coalesce("new", "old").alias("member"), change.alias("change")).select("member.*", "change")
 
 

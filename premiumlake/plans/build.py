@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import quality
 from premiumlake.operators.warehouse import POLICY_GRAIN, REQUIRED_FACT_COLUMNS
 from premiumlake.plans import common
-from premiumlake.plans.load import publish_histories
-from premiumlake.sources.sinks import publish, published_tables, read_published, stage
-from premiumlake.sources.tables import checkpoint_dir, warehouse_root
+from premiumlake.plans.load import FEED_NAMES, publish_histories, warehouse_area
+from premiumlake.sources.sinks import Staged, Version, months_of, publish, published_tables, read_published, stored_versions
+from premiumlake.sources.tables import checkpoint_dir
 
 FACT = "fact"
 DIMENSION = "dim_"   # a stored dimension is named dim_<name>
@@ -22,10 +23,6 @@ DIMENSION = "dim_"   # a stored dimension is named dim_<name>
 FACT_ORDER = tuple(c for c in POLICY_GRAIN if c != "period")
 
 
-def warehouse_area(spark: SparkSession, source_dir: str) -> str:
-    return warehouse_root(spark, source_dir) + "/warehouse"
-
-
 def master_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four master dimensions as (dimension, code, name), storing each one that is not stored yet."""
     inputs = common.inputs_of(spark, source_dir)
@@ -66,7 +63,7 @@ def refresh_dimensions(spark: SparkSession, source_dir: str, area: str | None =
     for name in dims_ops.MASTER_NAMES:
         df, key = current[name]
         refreshed[name] = (dims_ops.refresh_members(
-            stored.get(DIMENSION + name, df.limit(0)), df, key).checkpoint(), key)
+            stored.get(DIMENSION + name, df.limit(0)), df, key, dims_ops.MASTER_NAMES[name]).checkpoint(), key)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(refreshed))
     tables = {DIMENSION + name: df.drop("change") for name, (df, _) in refreshed.items()}
     publish(spark, area, tables, partition_by=dict.fromkeys(tables))
@@ -95,43 +92,57 @@ def check_fact_foreign_keys(spark: SparkSession, source_dir: str,
                                       dims_ops.FACT_RELATIONS)
 
 
-def validate_and_publish_fact(spark: SparkSession, source_dir: str, fact: DataFrame,
-                              dims: common.Dimensions) -> DataFrame:
-    """Check dimensions and fact, and store them together only when every check passes.
+def write_fact(run: Staged, fact: DataFrame, dims: common.Dimensions, keep: dict[str, str] | None = None,
+               made_from: Callable[[str], str] | None = None) -> DataFrame:
+    """Check the dimensions, write fact and missing dimensions, and check the fact before anyone sees it.
 
-    The fact is written once to its run folder; the checks then read that
-    written copy and the dimensions that will be stored beside it.  The commit
-    that makes all visible comes last, so a failed check leaves the published
-    warehouse as it was.
+    The fact is written once; the checks then read the new rows as written and
+    the dimensions that will be stored beside them.  A failed check raises, and
+    without the commit, which is the caller's, the published warehouse stays as it was.
     """
-    area = warehouse_area(spark, source_dir)
-    dims, missing = dimensions_to_store(spark, area, dims)
+    dims, missing = dimensions_to_store(run.spark, run.area, dims)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
-    staged = stage(spark, area, {FACT: fact, **missing}, partition_by=dict.fromkeys(missing),
-                   cluster_by={FACT: FACT_ORDER}, by_range=(FACT,))
-    written = staged.read(FACT)
+    run.write(FACT, fact, cluster_by=FACT_ORDER, by_range=True, keep=keep, made_from=made_from)
+    for name, df in missing.items():
+        run.write(name, df, partition_by=None)
+    written = run.read_new(FACT)
     quality.fail_on_violations("fact not null",
                                quality.check_not_null(written, REQUIRED_FACT_COLUMNS), "null_rows")
     quality.fail_on_violations("fact foreign keys",
                                quality.check_foreign_keys(written, dims.tables, dims_ops.FACT_RELATIONS))
-    staged.commit()
-    return written
+    return run.read(FACT)
+
 
+def write_changed_months(run: Staged, histories: dict[str, Version], dims: common.Dimensions) -> DataFrame:
+    """Write the fact's months of which a history was written anew since; all others keep their files."""
+    stored = stored_versions(run.spark, run.area).get(FACT)
 
-def build_from_histories(spark: SparkSession, source_dir: str,
-                         histories: dict[str, DataFrame]) -> DataFrame:
-    """Assemble the fact from ``histories``, validate it with the dimensions and store both."""
+    def made_from(month: str) -> str:
+        return " ".join(histories[feed].months.get(month, "-") for feed in FEED_NAMES)
+
+    # The fact joins the histories, so it has no month that one of them lacks.
+    months = set.intersection(*(set(history.months) for history in histories.values()))
+    keep = {month: by for month, by in stored.months.items()
+            if month in months and stored.made_from.get(month) == made_from(month)} if stored else {}
+    # A month that was made without giving any rows is made again; it costs no more than finding that out.
+    changed = F.col("period").isin(sorted(months - set(keep)))
+    fact = common.fact_from_histories({feed: history.read(run.spark, run.area).where(changed)
+                                       for feed, history in histories.items()})
+    return write_fact(run, fact, dims, keep, made_from)
+
+
+def build_from_histories(spark: SparkSession, source_dir: str, histories: Staged) -> DataFrame:
+    """Bring the fact up to date with the ``histories`` of a run, validate it with the dimensions and store both."""
     inputs = common.inputs_of(spark, source_dir)
-    dims = common.dimensions(inputs)
-    fact = common.fact_from_histories(histories)
-    return validate_and_publish_fact(spark, source_dir, fact, dims)
+    run = Staged(spark, inputs.area)
+    fact = write_changed_months(run, {feed: histories.versions[feed] for feed in FEED_NAMES}, common.dimensions(inputs))
+    run.commit()
+    return fact
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Reload the histories, then build, validate and publish the star schema; returns the fact."""
-    run = publish_histories(spark, source_dir, cutoff)
-    h = {feed: run.read(feed) for feed in ("customers", "policies", "holdings")}
-    return build_from_histories(spark, source_dir, h)
+    return build_from_histories(spark, source_dir, publish_histories(spark, source_dir, cutoff))
 
 
 def published_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,10 +20,15 @@ from premiumlake.sources.lines import accepted_rows
 from premiumlake.sources.tables import Inputs
 
 
-def landed_customers(inputs: Inputs, cutoff: str) -> DataFrame:
+def landed_rows(inputs: Inputs, feed: str, cutoff: str, months: list[str] | None = None) -> DataFrame:
+    """Current landed rows of a feed before the cutoff, of some ``months`` only if given."""
+    rows = current_rows(inputs.landed(feed)).where(F.col("period") < F.lit(cutoff))
+    return rows if months is None else rows.where(F.col("period").isin(months))
+
+
+def landed_customers(inputs: Inputs, cutoff: str, months: list[str] | None = None) -> DataFrame:
     """Current landed customer rows before the cutoff with integer age and numeric income."""
-    rows = current_rows(inputs.landed("customers")).where(F.col("period") < F.lit(cutoff))
-    return hist.customers_with_numbers(rows)
+    return hist.customers_with_numbers(landed_rows(inputs, "customers", cutoff, months))
 
 
 def new_rows(inputs: Inputs, spec: FeedSpec, cutoff: str) -> DataFrame:
@@ -33,29 +38,36 @@ def new_rows(inputs: Inputs, spec: FeedSpec, cutoff: str) -> DataFrame:
     return accepted_rows(inputs.feed_lines, spec, cutoff)
 
 
-def customer_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+# Each history function takes months: with it, only these landed months are read, as all others are stored already.
+
+def customer_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF, months: list[str] | None = None,
+                     stored: DataFrame | None = None) -> DataFrame:
     """Landed snapshots before the cutoff plus accepted rows of the newer files, cleaned.
 
     Blank geo codes take the mode of the history before the cutoff (the
-    batch's own mode if that history is empty).
+    batch's own mode if that history is empty).  ``stored`` has these cleaned
+    months if they need not be worked out again; filled blanks only raise the mode's count.
     """
-    landed = hist.as_text_rows(landed_customers(inputs, cutoff), CUSTOMERS)
+    landed = hist.as_text_rows(landed_customers(inputs, cutoff, months), CUSTOMERS)
     batch = hist.as_text_rows(new_rows(inputs, CUSTOMERS, cutoff), CUSTOMERS)
-    mode = hist.mode_with_fallback(landed, batch)
+    if stored is not None:
+        mode = hist.mode_with_fallback(stored, batch, primary_cleaned=True)
+    else:
+        mode = hist.mode_with_fallback(hist.as_text_rows(landed_customers(inputs, cutoff), CUSTOMERS), batch)
     return hist.clean_customer_rows(hist.reload_periods(landed, batch, cutoff), mode)
 
 
-def policy_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def policy_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF, months: list[str] | None = None) -> DataFrame:
     """Landed policy lines before the cutoff plus accepted lines of the newer files, cleaned and typed."""
-    landed = current_rows(inputs.landed("policies")).where(F.col("period") < F.lit(cutoff))
+    landed = landed_rows(inputs, "policies", cutoff, months)
     batch = new_rows(inputs, POLICIES, cutoff)
     cols = ["file_name", "line_no", *POLICIES.fields]
     return hist.clean_policy_rows(hist.reload_periods(landed.select(*cols), batch.select(*cols), cutoff))
 
 
-def holding_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def holding_history(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF, months: list[str] | None = None) -> DataFrame:
     """Landed holding rows before the cutoff plus accepted rows of the newer files, cleaned."""
-    landed = current_rows(inputs.landed("holdings")).where(F.col("period") < F.lit(cutoff))
+    landed = landed_rows(inputs, "holdings", cutoff, months)
     batch = new_rows(inputs, HOLDINGS, cutoff)
     cols = ["file_name", "line_no", *HOLDINGS.fields]
     return hist.clean_holding_rows(hist.reload_periods(landed.select(*cols), batch.select(*cols), cutoff))

@@ -72,7 +72,8 @@ def name_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     Call it in each session, and again to follow a later run.
     """
     stored = published_tables(spark, warehouse_area(spark, source_dir))
-    tables = {"mart" if name == MART else name: df for name, df in stored.items()}
+    tables = {"mart" if name == MART else name: df for name, df in stored.items()
+              if name in (FACT, MART) or name.startswith(DIMENSION)}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return tables

@@ -7,30 +7,31 @@ warehouse folder of that source (see :func:`warehouse_root`).
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premiumlake.config import CUSTOMERS, DEFAULT_CUTOFF, FEEDS, HOLDINGS, POLICIES
-from premiumlake.functions.cleansing import normalize_code
+from premiumlake.functions.cleansing import is_blank, normalize_code
 from premiumlake.operators import history as hist
 from premiumlake.operators import warehouse as wh
 from premiumlake.plans import common
 from premiumlake.sources import files as feed_files
 from premiumlake.sources import lines as feed_lines
-from premiumlake.sources.sinks import Staged, publish, read_published, replace_table
-from premiumlake.sources.tables import LANDED_TABLES, Inputs, checkpoint_dir, warehouse_root
+from premiumlake.sources.sinks import Staged, months_of, publish, read_published, replace_table, stored_versions
+from premiumlake.sources.tables import LANDED_TABLES, Inputs, checkpoint_dir
 
 QUARANTINE = "quarantine"
+LINES = "lines_"   # accepted lines are staged as lines_<feed>
+TAKEN_FILES = "taken_files"   # names of the delivered files that the histories hold
+FEED_NAMES = tuple(spec.name for spec in FEEDS)
 
 
-def history_area(spark: SparkSession, source_dir: str) -> str:
-    return warehouse_root(spark, source_dir) + "/history"
-
-
-def staging_area(spark: SparkSession, source_dir: str) -> str:
-    return warehouse_root(spark, source_dir) + "/staging"
+def warehouse_area(spark: SparkSession, source_dir: str) -> str:
+    return common.inputs_of(spark, source_dir).area
 
 
 # Inventory and contract checks of delivered files.
@@ -57,31 +58,31 @@ def split_feed_rejects(spark: SparkSession, source_dir: str,
                        cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Store raw lines that break the file contract or fall before the reload window in the quarantine."""
     rejects = feed_lines.split_feed_rejects(common.inputs_of(spark, source_dir).feed_lines, cutoff)
-    return replace_table(rejects, spark, staging_area(spark, source_dir), QUARANTINE)
+    return replace_table(rejects, spark, warehouse_area(spark, source_dir), QUARANTINE)
 
 
-def stage_lines(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Staged:
+def stage_lines(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> Staged:
     """Check all raw lines once; publish accepted ones as a text table per feed, and the quarantine.
 
     Only the newest version of a file is staged, also when all its lines are
     rejected.  The quarantine holds the rejected lines of every version.
     """
-    raw = common.inputs_of(spark, source_dir).feed_lines
-    checkpoint_dir(spark)
+    raw = inputs.feed_lines
+    checkpoint_dir(inputs.spark)
     checked = feed_lines.check_lines(feed_lines.read_feed_lines(raw), cutoff).checkpoint()
     accepted = feed_files.current_rows(checked.where("reason IS NULL"), delivered=raw)
-    tables = {spec.name: accepted.where(F.col("feed") == spec.name).select(
+    tables = {LINES + spec.name: accepted.where(F.col("feed") == spec.name).select(
         "file_name", "line_no", *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(spec.fields)])
         for spec in FEEDS}
     tables[QUARANTINE] = checked.where("reason IS NOT NULL").select(*feed_lines.REJECT_COLUMNS)
-    return publish(spark, staging_area(spark, source_dir), tables, partition_by=dict.fromkeys(tables),
+    return publish(inputs.spark, inputs.area, tables, partition_by=dict.fromkeys(tables),
                    cluster_by=dict.fromkeys(tables, ("file_name", "line_no")))
 
 
 def stage_feeds(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Stage the accepted lines of all feeds and return them with their fields in file order."""
-    run = stage_lines(spark, source_dir, cutoff)
-    return reduce(DataFrame.unionByName, [run.read(spec.name).select(
+    run = stage_lines(common.inputs_of(spark, source_dir), cutoff)
+    return reduce(DataFrame.unionByName, [run.read(LINES + spec.name).select(
         "file_name", "line_no", F.lit(spec.name).alias("feed"), F.array(*spec.fields).alias("fields"))
         for spec in FEEDS])
 
@@ -90,9 +91,13 @@ def validate_feed_files(spark: SparkSession, source_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Per raw file and version: data lines, rejected lines and whether it may be loaded."""
     lines = common.inputs_of(spark, source_dir).feed_lines
-    checked = feed_lines.check_lines(feed_lines.read_feed_lines(lines), cutoff)
-    return (checked.groupBy("file_name", "feed")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("data_lines"),
+    checked = feed_lines.check_lines(feed_lines.read_feed_lines(lines), cutoff).select(
+        "file_name", "feed", F.lit(1).alias("data"), "reason")
+    # A file without data lines is known by its header.
+    headers = lines.where("line_no < 2").select(
+        "file_name", feed_files.feed_of().alias("feed"), F.lit(0).alias("data"), F.lit(None).cast("string").alias("reason"))
+    return (checked.unionByName(headers.where("feed IS NOT NULL")).groupBy("file_name", "feed")
+            .agg(F.sum("data").cast("bigint").alias("data_lines"),
                  F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected_lines"))
             .withColumn("passed", F.col("rejected_lines") == 0))
 
@@ -147,24 +152,69 @@ def geo_code_mode(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CU
 
 # Reload of the histories.
 
+def landed_state(inputs: Inputs, feed: str, cutoff: str) -> str:
+    """What the months before the cutoff are made from; it changes when files are landed or the cutoff moves.
+
+    A delivered file never changes, as corrections arrive under a new name, so
+    names and arrivals tell enough.  If no landed customer has a geo code,
+    blank codes depend on newer files, and nothing made before can be kept.
+    """
+    n, mixed = inputs.landed(feed).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("file_name", "arrived_at").cast("decimal(38,0)"))).first()
+    if feed == "customers" and common.landed_customers(inputs, cutoff).where(~is_blank("geo_code")).isEmpty():
+        return uuid.uuid4().hex
+    return f"{cutoff} {n} {mixed}"
+
+
+def write_history(run: Staged, inputs: Inputs, feed: str, cutoff: str) -> None:
+    """Write the months of one history that newer files can change, and all others if they are not stored yet.
+
+    ``inputs`` has the accepted lines staged.  Months that were made from the
+    same landed files and have no newer rows keep the files of the run that wrote them.
+    """
+    state, stored = landed_state(inputs, feed, cutoff), stored_versions(inputs.spark, inputs.area).get(feed)
+    newer = set(months_of(inputs.staged[feed]))
+    months = made_from = {}
+    if stored:
+        months, made_from = stored.months, stored.made_from
+    keep = {month: by for month, by in months.items() if made_from.get(month) == state and month not in newer}
+    # Landed rows of other months than these and the kept ones cannot exist while the landed files are the same.
+    again = [month for month in months if month < cutoff and month not in keep] if keep else None
+    if feed == "customers":
+        closed = stored.read(inputs.spark, inputs.area).where(F.col("period").isin(list(keep))) if keep and not again else None
+        history = common.customer_history(inputs, cutoff, again, closed)
+    else:
+        history = {"policies": common.policy_history, "holdings": common.holding_history}[feed](inputs, cutoff, again)
+    run.write(feed, history, keep=keep, made_from=lambda month: "newer files" if month in newer else state)
+
+
+def write_histories(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF, feeds: tuple[str, ...] = FEED_NAMES) -> Staged:
+    """Stage the raw lines and write the reloaded histories from them, for the caller to commit."""
+    staged = stage_lines(inputs, cutoff)
+    inputs = replace(inputs, staged={feed: staged.read(LINES + feed) for feed in FEED_NAMES})
+    run = Staged(inputs.spark, inputs.area)
+    for feed in feeds:
+        write_history(run, inputs, feed, cutoff)
+    if feeds == FEED_NAMES:
+        run.write(TAKEN_FILES, inputs.feed_lines.select("file_name").distinct(), partition_by=None)
+    return run
+
+
 def publish_histories(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
-                      feeds: tuple[str, ...] = ("customers", "policies", "holdings")) -> Staged:
-    """Stage the raw lines, write the reloaded histories from them, then commit these together.
+                      feeds: tuple[str, ...] = FEED_NAMES) -> Staged:
+    """Reload the histories and commit them together.
 
     Each history is partitioned by month; the months from the cutoff on are
     exactly the accepted rows of the newer files, so a rerun over the same
     input publishes the same tables.  Returns the committed run.
     """
-    staged = stage_lines(spark, source_dir, cutoff)
-    inputs = Inputs(spark, source_dir, staged={spec.name: staged.read(spec.name) for spec in FEEDS})
-    builders = {"customers": common.customer_history, "policies": common.policy_history,
-                "holdings": common.holding_history}
-    tables = {feed: builders[feed](inputs, cutoff) for feed in feeds}
-    return publish(spark, history_area(spark, source_dir), tables)
+    run = write_histories(common.inputs_of(spark, source_dir), cutoff, feeds)
+    run.commit()
+    return run
 
 
 def published_history(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    return read_published(spark, history_area(spark, source_dir), feed)
+    return read_published(spark, warehouse_area(spark, source_dir), feed)
 
 
 def load_customer_history(spark: SparkSession, source_dir: str,

@@ -225,9 +225,9 @@ SELECT file_name, line_no, coalesce(customer_id, '') AS customer_id, coalesce(pe
        CASE WHEN trim(coalesce(insured_capital, '')) = '' THEN '0' ELSE trim(insured_capital) END::DECIMAL(18,2) AS insured_capital,
        CASE WHEN trim(coalesce(commission, '')) = '' THEN '0' ELSE trim(commission) END::DECIMAL(18,2) AS commission
 FROM current_policy_feed
-WHERE (trim(coalesce(premium, '')) = '' OR regexp_matches(trim(premium), '^-?[0-9]+(\\.[0-9]+)?$'))
-  AND (trim(coalesce(insured_capital, '')) = '' OR regexp_matches(trim(insured_capital), '^-?[0-9]+(\\.[0-9]+)?$'))
-  AND (trim(coalesce(commission, '')) = '' OR regexp_matches(trim(commission), '^-?[0-9]+(\\.[0-9]+)?$'))
+WHERE (trim(coalesce(premium, '')) = '' OR (regexp_matches(trim(premium), '^-?[0-9]+(\\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(premium) AS DECIMAL(38,10))) <= 9999999999999999.99, false)))
+  AND (trim(coalesce(insured_capital, '')) = '' OR (regexp_matches(trim(insured_capital), '^-?[0-9]+(\\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(insured_capital) AS DECIMAL(38,10))) <= 9999999999999999.99, false)))
+  AND (trim(coalesce(commission, '')) = '' OR (regexp_matches(trim(commission), '^-?[0-9]+(\\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(commission) AS DECIMAL(38,10))) <= 9999999999999999.99, false)))
 """
 
 CLEAN_HOLDINGS_SQL = """

@@ -8,9 +8,8 @@ from premiumlake.config import DEFAULT_CUTOFF, DEFAULT_RFM, RfmConfig
 from premiumlake.operators import profile as prof
 from premiumlake.operators import rfm
 from premiumlake.plans import common
-from premiumlake.plans.build import build_from_histories, warehouse_area
-from premiumlake.plans.load import publish_histories
-from premiumlake.sources.sinks import publish
+from premiumlake.plans.build import build_warehouse, dimensions_to_store, warehouse_area
+from premiumlake.sources.sinks import intermediate_table, publish
 from premiumlake.sources.tables import checkpoint_dir
 
 MART = "rfm_mart"
@@ -104,8 +103,10 @@ def mart_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score individuals and attach their latest profile; the mart is replaced in full."""
-    return publish_mart(spark, source_dir, mart_of(spark, source_dir))
+    """Score individuals and attach their latest profile; the mart is replaced in full, the intermediate fact dropped."""
+    dims = common.dimensions(common.inputs_of(spark, source_dir))
+    with intermediate_table(fact_of(spark, source_dir)) as fact:
+        return publish_mart(spark, source_dir, mart_from_fact(fact, dims))
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -114,8 +115,6 @@ def daily_refresh(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CU
     Each step reads what the previous one published and starts only after it
     succeeded; a failed check raises before the fact or the mart is replaced.
     """
-    run = publish_histories(spark, source_dir, cutoff)
-    h = {feed: run.read(feed) for feed in ("customers", "policies", "holdings")}
-    fact = build_from_histories(spark, source_dir, h)
-    dims = common.dimensions(common.inputs_of(spark, source_dir))
+    fact = build_warehouse(spark, source_dir, cutoff)
+    dims, _ = dimensions_to_store(spark, warehouse_area(spark, source_dir), common.dimensions(common.inputs_of(spark, source_dir)))
     return publish_mart(spark, source_dir, mart_from_fact(fact, dims))

@@ -50,11 +50,11 @@ flagged_lines AS (
          list_position(list_transform(f, lambda x, i:
              length(x) > CASE WHEN feed = 'customers' AND i = 4 THEN 6 ELSE 50 END), true) AS wide_at,
          CASE
-           WHEN feed = 'customers' AND NOT (trim(f[6]) = '' OR regexp_matches(trim(f[6]), '^-?[0-9]+$')) THEN 'age'
-           WHEN feed = 'customers' AND NOT (trim(f[8]) = '' OR regexp_matches(trim(f[8]), '^-?[0-9]+(\.[0-9]+)?$')) THEN 'income'
-           WHEN feed = 'policies' AND NOT (trim(f[8]) = '' OR regexp_matches(trim(f[8]), '^-?[0-9]+(\.[0-9]+)?$')) THEN 'premium'
-           WHEN feed = 'policies' AND NOT (trim(f[9]) = '' OR regexp_matches(trim(f[9]), '^-?[0-9]+(\.[0-9]+)?$')) THEN 'insured_capital'
-           WHEN feed = 'policies' AND NOT (trim(f[10]) = '' OR regexp_matches(trim(f[10]), '^-?[0-9]+(\.[0-9]+)?$')) THEN 'commission'
+           WHEN feed = 'customers' AND NOT (trim(f[6]) = '' OR (regexp_matches(trim(f[6]), '^-?[0-9]+$') AND TRY_CAST(trim(f[6]) AS INTEGER) IS NOT NULL)) THEN 'age'
+           WHEN feed = 'customers' AND NOT (trim(f[8]) = '' OR (regexp_matches(trim(f[8]), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(f[8]) AS DECIMAL(38,10))) <= 9999999999999999.99, false))) THEN 'income'
+           WHEN feed = 'policies' AND NOT (trim(f[8]) = '' OR (regexp_matches(trim(f[8]), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(f[8]) AS DECIMAL(38,10))) <= 9999999999999999.99, false))) THEN 'premium'
+           WHEN feed = 'policies' AND NOT (trim(f[9]) = '' OR (regexp_matches(trim(f[9]), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(f[9]) AS DECIMAL(38,10))) <= 9999999999999999.99, false))) THEN 'insured_capital'
+           WHEN feed = 'policies' AND NOT (trim(f[10]) = '' OR (regexp_matches(trim(f[10]), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(f[10]) AS DECIMAL(38,10))) <= 9999999999999999.99, false))) THEN 'commission'
          END AS nan_at,
          trim(f[CASE WHEN feed = 'customers' THEN 4 ELSE 2 END]) AS trimmed_period
   FROM split_lines
@@ -105,8 +105,8 @@ customer_landed AS (
          coalesce(signup_date, '') AS signup_date
   FROM current_customer_feed
   WHERE period < '201011'
-    AND (trim(coalesce(age, '')) = '' OR regexp_matches(trim(age), '^-?[0-9]+$'))
-    AND (trim(coalesce(income, '')) = '' OR regexp_matches(trim(income), '^-?[0-9]+(\.[0-9]+)?$'))
+    AND (trim(coalesce(age, '')) = '' OR (regexp_matches(trim(age), '^-?[0-9]+$') AND TRY_CAST(trim(age) AS INTEGER) IS NOT NULL))
+    AND (trim(coalesce(income, '')) = '' OR (regexp_matches(trim(income), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(income) AS DECIMAL(38,10))) <= 9999999999999999.99, false)))
 ),
 customer_batch AS (
   SELECT file_name, line_no, f[1] AS customer_id, f[2] AS agency_code, f[3] AS segment_code,
@@ -161,9 +161,9 @@ policy_history AS (
          CASE WHEN trim(insured_capital) = '' THEN '0' ELSE trim(insured_capital) END::DECIMAL(18,2) AS insured_capital,
          CASE WHEN trim(commission) = '' THEN '0' ELSE trim(commission) END::DECIMAL(18,2) AS commission
   FROM policy_rows
-  WHERE (trim(premium) = '' OR regexp_matches(trim(premium), '^-?[0-9]+(\.[0-9]+)?$'))
-    AND (trim(insured_capital) = '' OR regexp_matches(trim(insured_capital), '^-?[0-9]+(\.[0-9]+)?$'))
-    AND (trim(commission) = '' OR regexp_matches(trim(commission), '^-?[0-9]+(\.[0-9]+)?$'))
+  WHERE (trim(premium) = '' OR (regexp_matches(trim(premium), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(premium) AS DECIMAL(38,10))) <= 9999999999999999.99, false)))
+    AND (trim(insured_capital) = '' OR (regexp_matches(trim(insured_capital), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(insured_capital) AS DECIMAL(38,10))) <= 9999999999999999.99, false)))
+    AND (trim(commission) = '' OR (regexp_matches(trim(commission), '^-?[0-9]+(\.[0-9]+)?$') AND coalesce(abs(TRY_CAST(trim(commission) AS DECIMAL(38,10))) <= 9999999999999999.99, false)))
 ),
 -- Holding history: landed rows before the cutoff plus accepted lines, flags cut to one character.
 holding_rows AS (

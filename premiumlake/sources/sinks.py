@@ -1,25 +1,32 @@
 """Writing warehouse tables.
 
-Tables are Parquet folders.  A job that replaces several tables together
-writes each of them to a new folder of its run and then appends one commit
-record that names all of them.  Readers take, per table, the folder of the
-latest commit, so a failed run leaves every table as it was and a rerun
-replaces them as a whole.  The commit record is one small DataFrame write;
-its job commit makes it all-or-nothing.
+Tables are Parquet folders, as a rule partitioned by month.  A job that changes
+several tables together writes each of them to a new folder of its run and then
+appends one commit record for all of them.  Readers take, per table, the latest
+commit, so a failed run leaves every table as it was.  The commit record is one
+small DataFrame write; its job commit makes it all-or-nothing.
+
+A commit names the run that wrote each month.  A run that changes some months
+writes only these and refers to the folders of earlier runs for all others.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from premiumlake.sources.tables import checkpoint_dir
+
 COMMITS = "_commits"
 
 
@@ -50,22 +57,44 @@ def write_clustered(df: DataFrame, path: str, partition_by: str | None = "period
     writer.parquet(path)
 
 
-COMMIT_SCHEMA = ("run_id string, table string, path string, schema string, columns array<string>, "
-                 "partition_by string")
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: which run wrote each month, and what that month was made from."""
 
+    run_id: str
+    table: str
+    schema: str
+    columns: list[str]
+    partition_by: str | None
+    months: dict[str, str] = field(default_factory=dict)
+    made_from: dict[str, str] = field(default_factory=dict)
 
-def _read_written(spark: SparkSession, path: str, schema: str, columns: list[str],
-                  partition_by: str | None) -> DataFrame:
-    """A written table with its schema and column order.
+    def read(self, spark: SparkSession, area: str) -> DataFrame:
+        """The table with its written schema and column order.
 
-    Folders name an empty partition value like a NULL one; published tables
-    have no NULL there, so it is read as empty text.  Month filters still
-    select folders.
-    """
-    df = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
-    if partition_by:
-        df = df.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
-    return df.select(*columns)
+        Folders name an empty month like a NULL one; stored tables have no NULL
+        there, so it is read as empty text.  Month filters still select folders.
+        """
+        schema, folder = StructType.fromJson(json.loads(self.schema)), f"{area}/{self.table}"
+        if not self.partition_by:
+            return spark.read.schema(schema).parquet(f"{folder}/run={self.run_id}").select(*self.columns)
+        runs: dict[str, list[str]] = {self.run_id: []}
+        for month, run in self.months.items():
+            runs.setdefault(run, []).append(month)
+        df = (spark.read.schema(schema.add("run", "string")).option("basePath", folder)
+              .parquet(*[f"{folder}/run={run}" for run in runs]))
+        month = F.coalesce(self.partition_by, F.lit(""))
+        current = reduce(lambda a, b: a | b, [(F.col("run") == run) & month.isin(months) for run, months in runs.items()])
+        return df.where(current).withColumn(self.partition_by, month).select(*self.columns)
+
+
+COMMIT_SCHEMA = ("run_id string, table string, schema string, columns array<string>, partition_by string, "
+                 "months map<string,string>, made_from map<string,string>")
+
+
+def months_of(df: DataFrame, column: str = "period") -> list[str]:
+    """The different months of a table, NULL as empty text; one value a month comes to the driver."""
+    return sorted(r[0] for r in df.select(F.coalesce(column, F.lit(""))).distinct().collect())
 
 
 @dataclass
@@ -74,40 +103,51 @@ class Staged:
 
     spark: SparkSession
     area: str
-    run_id: str
-    records: list = field(default_factory=list)
+    run_id: str = field(default_factory=new_run_id)
+    versions: dict[str, Version] = field(default_factory=dict)
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = "period",
+              cluster_by: tuple[str, ...] = ("customer_id",), by_range: bool = False,
+              keep: dict[str, str] | None = None, made_from: Callable[[str], str] | None = None) -> None:
+        """Write ``df`` as table ``name``.
+
+        ``keep`` names months of earlier runs that stay as they are; ``df`` has
+        none of them.  ``made_from`` tells for each written month what it was
+        made from, for later runs to see whether it must be made again.
+        """
+        write_clustered(df, f"{self.area}/{name}/run={self.run_id}", partition_by, cluster_by, by_range)
+        version = Version(self.run_id, name, df.schema.json(), list(df.columns), partition_by)
+        if partition_by:
+            written = months_of(self.spark.read.schema(df.schema).parquet(f"{self.area}/{name}/run={self.run_id}"), partition_by)
+            version.months.update(keep or {}, **dict.fromkeys(written, self.run_id))
+            if made_from:
+                version.made_from.update({month: made_from(month) for month in version.months})
+        self.versions[name] = version
 
     def read(self, name: str) -> DataFrame:
-        """A staged table as written, for checks before the commit."""
-        for _, table, *written in self.records:
-            if table == name:
-                return _read_written(self.spark, *written)
-        raise KeyError(name)
+        """A staged table as readers will see it."""
+        return self.versions[name].read(self.spark, self.area)
+
+    def read_new(self, name: str) -> DataFrame:
+        """Only what this run wrote of a staged table, for checks before the commit."""
+        version = self.versions[name]
+        months = {month: run for month, run in version.months.items() if run == self.run_id}
+        return Version(**{**vars(version), "months": months}).read(self.spark, self.area)
 
     def commit(self) -> str:
         """Append the one commit record that makes every staged table visible."""
-        log = self.spark.createDataFrame(self.records, COMMIT_SCHEMA)
+        log = self.spark.createDataFrame([tuple(vars(v).values()) for v in self.versions.values()], COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").json(f"{self.area}/{COMMITS}")
         return self.run_id
 
 
 def stage(spark: SparkSession, area: str, tables: dict[str, DataFrame],
           partition_by: dict[str, str | None] | None = None,
-          cluster_by: dict[str, tuple[str, ...]] | None = None,
-          by_range: tuple[str, ...] = ()) -> Staged:
-    """Write every table of ``tables`` to a fresh folder of a new run.
-
-    Tables named in ``by_range`` are range-clustered (see :func:`write_clustered`).
-    """
-    staged = Staged(spark, area, new_run_id())
-    partition_by = partition_by or {}
-    cluster_by = cluster_by or {}
+          cluster_by: dict[str, tuple[str, ...]] | None = None) -> Staged:
+    """Write every table of ``tables`` to a fresh folder of a new run."""
+    staged = Staged(spark, area)
     for name, df in tables.items():
-        path = f"{area}/{name}/{staged.run_id}"
-        partition = partition_by.get(name, "period")
-        write_clustered(df, path, partition,
-                        cluster_by.get(name, ("customer_id",)), by_range=name in by_range)
-        staged.records.append((staged.run_id, name, path, df.schema.json(), list(df.columns), partition))
+        staged.write(name, df, (partition_by or {}).get(name, "period"), (cluster_by or {}).get(name, ("customer_id",)))
     return staged
 
 
@@ -125,38 +165,48 @@ def publish(spark: SparkSession, area: str, tables: dict[str, DataFrame],
     return staged
 
 
-def _latest_commit(spark: SparkSession, area: str, name: str):
+def stored_versions(spark: SparkSession, area: str) -> dict[str, Version]:
+    """The latest committed version of every table in ``area``, by name."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(f"{area}/{COMMITS}")
     except AnalysisException:
-        return None
-    return (log.where(F.col("table") == name)
-            .orderBy(F.col("run_id").desc()).limit(1).collect() or [None])[0]
+        return {}
+    latest = log.groupBy("table").agg(F.max_by(F.struct(*log.columns), "run_id").alias("v")).collect()
+    return {r["table"]: Version(**{k: v if v is not None or k == "partition_by" else {} for k, v in r["v"].asDict().items()})
+            for r in latest}
 
 
 def is_published(spark: SparkSession, area: str, name: str) -> bool:
-    return _latest_commit(spark, area, name) is not None
+    return name in stored_versions(spark, area)
 
 
 def read_published(spark: SparkSession, area: str, name: str) -> DataFrame:
     """The latest committed version of table ``name`` in ``area``, with its written schema."""
-    rec = _latest_commit(spark, area, name)
-    if rec is None:
+    version = stored_versions(spark, area).get(name)
+    if version is None:
         raise FileNotFoundError(f"table {name} has not been published in {area}")
-    return _read_written(spark, rec["path"], rec["schema"], rec["columns"], rec["partition_by"])
+    return version.read(spark, area)
 
 
 def published_tables(spark: SparkSession, area: str) -> dict[str, DataFrame]:
     """The latest committed version of every table in ``area``, by name."""
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(f"{area}/{COMMITS}")
-    except AnalysisException:
-        return {}
-    latest = log.groupBy("table").agg(F.max_by(F.struct("path", "schema", "columns", "partition_by"), "run_id").alias("w"))
-    return {r["table"]: _read_written(spark, *r["w"]) for r in latest.collect()}
+    return {name: version.read(spark, area) for name, version in stored_versions(spark, area).items()}
 
 
 def replace_table(df: DataFrame, spark: SparkSession, area: str, name: str,
                   partition_by: str | None = None) -> DataFrame:
     """Replace one table in full and return it as read back."""
     return publish(spark, area, {name: df}, partition_by={name: partition_by}).read(name)
+
+
+@contextmanager
+def intermediate_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written once to a new folder on shared storage and read back; the folder is dropped at the end."""
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark)}/intermediate-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

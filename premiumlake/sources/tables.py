@@ -37,6 +37,8 @@ class Inputs:
     spark: SparkSession
     source_dir: str
     lines_folder: str | None = None   # delivered files to read instead of the feed_lines table
+    lines: DataFrame | None = None    # raw lines to read instead of the feed_lines table
+    warehouse: str | None = None      # folder of the warehouse, if not the one that belongs to source_dir
     staged: dict[str, DataFrame] | None = None   # accepted lines per feed, if they were checked before
     _opened: dict = field(default_factory=dict, compare=False, repr=False)
 
@@ -48,8 +50,15 @@ class Inputs:
     def landed(self, feed: str) -> DataFrame:
         return self.table(LANDED_TABLES[feed])
 
+    @property
+    def area(self) -> str:
+        """Where the histories, fact, dimensions and mart are stored, so that they can be committed together."""
+        return self.warehouse or warehouse_root(self.spark, self.source_dir) + "/warehouse"
+
     @property
     def feed_lines(self) -> DataFrame:
+        if self.lines is not None:
+            return self.lines
         if self.lines_folder:
             if "feed_lines" not in self._opened:
                 from premiumlake.sources.delivered import read_feed_files

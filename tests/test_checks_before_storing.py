@@ -8,6 +8,7 @@ import pytest
 
 from premiumlake.operators.rfm import overall_summary
 from premiumlake.plans import build, common
+from premiumlake.sources.sinks import Staged
 
 
 def test_repeated_master_key_stores_no_dimension(spark, data_dir, monkeypatch):
@@ -21,7 +22,7 @@ def test_repeated_master_key_stores_no_dimension(spark, data_dir, monkeypatch):
     with pytest.raises(Exception, match="dimension keys"):
         build.master_dimensions(spark, source)
     with pytest.raises(Exception, match="dimension keys"):
-        build.validate_and_publish_fact(spark, source, agencies, dims)
+        build.write_fact(Staged(spark, build.warehouse_area(spark, source)), agencies, dims)
     assert not os.path.exists(build.warehouse_area(spark, source))
 
 

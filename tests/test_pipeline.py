@@ -120,7 +120,7 @@ def test_dimensions_stay_as_stored_until_refreshed(spark, small, tmp_path):
 def test_members_gone_from_the_master_stay(spark):
     stored = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", None)], "code string, name string")
     current = spark.createDataFrame([("2", "B"), ("3", None), ("4", "d")], "code string, name string")
-    assert rows(refresh_members(stored, current, "code")) == Counter(
+    assert rows(refresh_members(stored, current, "code", "name")) == Counter(
         [("1", "a", "retired"), ("2", "B", "renamed"), ("3", None, "kept"), ("4", "d", "added")])
 
 
@@ -133,7 +133,7 @@ def test_an_empty_month_is_read_back_as_empty_text(spark, tmp_path):
 def test_staged_and_rejected_lines_add_up(spark, small):
     staged = load.stage_feeds(spark, small)
     lines = current_rows(common.inputs_of(spark, small).feed_lines).where("line_no > 1")
-    rejected = read_published(spark, load.staging_area(spark, small), load.QUARANTINE).join(
+    rejected = read_published(spark, load.warehouse_area(spark, small), load.QUARANTINE).join(
         lines.select("file_name").distinct(), "file_name")
     assert rejected.count() > 0
     assert staged.count() + rejected.count() == lines.count()

@@ -16,6 +16,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def months_read(df) -> int:
+    """How many month folders a plan with a single scan and no shuffle reads."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numPartitions").value()
+
+
 @pytest.mark.parametrize("job", [load.split_feed_rejects, load.load_customer_history,
                                  segment.rfm_scores, segment.customer_profile,
                                  reports.geo_premium, reports.channel_agency_premium])
@@ -34,14 +40,13 @@ def test_fact_scan_reads_only_needed_columns(spark, source):
     fact = build.published_fact(spark, source)
     text = plan_text(fact.where("period >= '201011'").groupBy("channel_code").count())
     assert "ReadSchema: struct<channel_code:string>" in text
-    assert "PartitionFilters: [isnotnull(period" in text
+    assert months_read(fact.where("period >= '201011'").select("channel_code")) == 2
 
 
 def test_month_filter_reaches_the_history_scan(spark, source):
     load.load_feeds(spark, source)
     history = load.published_history(spark, source, "policies")
-    text = plan_text(history.where("period = '201012'").select("customer_id"))
-    assert "PartitionFilters: [isnotnull(period" in text and "201012" in text
+    assert months_read(history.where("period = '201012'").select("customer_id")) == 1
 
 
 def test_fact_build_clusters_by_month_and_customer(spark, source):
