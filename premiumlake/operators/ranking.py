@@ -55,6 +55,26 @@ def global_positions(df: DataFrame, group: str, order: list[Column], tie: str) -
             .drop("_pid", "_mid", "_cnt", "_first", "_offset"))
 
 
+def running_totals(df: DataFrame, group: list[str], order: list[str], amount: str) -> DataFrame:
+    """Add ``_upto``: the sum of ``amount`` over the group's rows up to and including this one.
+
+    ``order`` must tell the rows of a group apart.  Rows are range-partitioned by
+    group and order, so a group of any size is spread over tasks; only one sum
+    per group and partition is carried over.
+    """
+    checkpoint_dir(df.sparkSession)
+    keys = [*group, *order]
+    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    parts = ranged.groupBy(*group, "_pid").agg(F.sum(amount).alias("_part"))
+    before = F.sum("_part").over(Window.partitionBy(*group).orderBy("_pid")) - F.col("_part")
+    within = F.sum(amount).over(Window.partitionBy(*group, "_pid").orderBy(*order)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = parts.select(*group, "_pid", before.alias("_before"))
+    return (ranged.withColumn("_within", within).join(carried, [*group, "_pid"])
+            .withColumn("_upto", F.col("_before") + F.col("_within")).drop("_pid", "_before", "_within"))
+
+
 def ntile_scores(df: DataFrame, key: str, metrics: list[tuple[str, str, bool, bool]],
                  tiles: int, carry: list[str], value_type: str = "decimal(38,4)") -> DataFrame:
     """Several NTILE scores in one distributed ranking.

@@ -13,9 +13,9 @@ from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import quality
 from premiumlake.operators.warehouse import POLICY_GRAIN, REQUIRED_FACT_COLUMNS
 from premiumlake.plans import common
-from premiumlake.plans.load import FEED_NAMES, publish_histories, warehouse_area
-from premiumlake.sources.sinks import Staged, Version, months_of, publish, published_tables, read_published, stored_versions
-from premiumlake.sources.tables import checkpoint_dir
+from premiumlake.plans.load import FEED_NAMES, warehouse_area, write_histories
+from premiumlake.sources.sinks import Staged, Version, publish, published_tables, read_published, stored_versions
+from premiumlake.sources.tables import Inputs, checkpoint_dir
 
 FACT = "fact"
 DIMENSION = "dim_"   # a stored dimension is named dim_<name>
@@ -131,10 +131,11 @@ def write_changed_months(run: Staged, histories: dict[str, Version], dims: commo
     return write_fact(run, fact, dims, keep, made_from)
 
 
-def build_from_histories(spark: SparkSession, source_dir: str, histories: Staged) -> DataFrame:
-    """Bring the fact up to date with the ``histories`` of a run, validate it with the dimensions and store both."""
-    inputs = common.inputs_of(spark, source_dir)
-    run = Staged(spark, inputs.area)
+def load_and_build(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Reload and store the histories, then bring the fact up to date with them and store it with the dimensions."""
+    histories = write_histories(inputs, cutoff)
+    histories.commit()
+    run = Staged(inputs.spark, inputs.area)
     fact = write_changed_months(run, {feed: histories.versions[feed] for feed in FEED_NAMES}, common.dimensions(inputs))
     run.commit()
     return fact
@@ -142,7 +143,7 @@ def build_from_histories(spark: SparkSession, source_dir: str, histories: Staged
 
 def build_warehouse(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Reload the histories, then build, validate and publish the star schema; returns the fact."""
-    return build_from_histories(spark, source_dir, publish_histories(spark, source_dir, cutoff))
+    return load_and_build(common.inputs_of(spark, source_dir), cutoff)
 
 
 def published_fact(spark: SparkSession, source_dir: str) -> DataFrame:

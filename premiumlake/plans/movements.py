@@ -117,16 +117,20 @@ def reconcile_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     return months
 
 
-def products_held_together(fact: DataFrame) -> DataFrame:
-    """Pairs of products that individuals hold together in the latest month, with confidence and lift.
-
-    Customers with the same set of products are counted once as a set, so pairs
-    come from the different sets and not from every customer.
-    """
+def latest_product_sets(fact: DataFrame) -> DataFrame:
+    """The products that each individual with rows in the latest month holds then, as a sorted set."""
     rows = individual_rows(fact)
     latest = rows.where(F.col("period") == rows.agg(F.max("period")).scalar())
-    sets = (latest.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_code")).alias("products"))
-            .groupBy("products").agg(F.count(F.lit(1)).alias("n")))
+    return latest.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_code")).alias("products"))
+
+
+def product_pairs(customers: DataFrame) -> DataFrame:
+    """Customers who hold both products of each pair, and holders of either; a product also pairs with itself.
+
+    Customers with the same set of ``products`` are counted once as a set, so
+    pairs come from the different sets and not from every customer.
+    """
+    sets = customers.groupBy("products").agg(F.count(F.lit(1)).alias("n"))
     pairs = (sets.select("n", "products", F.posexplode("products").alias("i", "product_code"))
              .select("n", "i", "product_code", F.posexplode("products").alias("j", "other_code")))
     # A set's first product paired with itself counts each of its customers once.
@@ -134,15 +138,19 @@ def products_held_together(fact: DataFrame) -> DataFrame:
     counts = pairs.groupBy("product_code", "other_code").agg(
         F.sum("n").alias("customers"), F.coalesce(F.sum(first), F.lit(0)).alias("firsts"))
     same = F.when(F.col("product_code") == F.col("other_code"), F.col("customers"))
-    sized = counts.select(
-        "product_code", "other_code", "customers",
-        F.max(same).over(Window.partitionBy("product_code")).cast("double").alias("holders"),
-        F.max(same).over(Window.partitionBy("other_code")).cast("double").alias("other_holders"),
-        F.sum("firsts").over(Window.partitionBy()).cast("double").alias("everyone"))
-    return sized.where("product_code <> other_code").select(
+    return counts.select(
         "product_code", "other_code", "customers",
-        (F.col("customers") / F.col("holders")).alias("confidence"),
-        (F.col("customers") * F.col("everyone") / (F.col("holders") * F.col("other_holders"))).alias("lift"))
+        F.max(same).over(Window.partitionBy("product_code")).alias("holders"),
+        F.max(same).over(Window.partitionBy("other_code")).alias("other_holders"),
+        F.sum("firsts").over(Window.partitionBy()).alias("everyone"))
+
+
+def products_held_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products that individuals hold together in the latest month, with confidence and lift."""
+    n = {c: F.col(c).cast("double") for c in ("holders", "other_holders", "everyone")}
+    return product_pairs(latest_product_sets(fact)).where("product_code <> other_code").select(
+        "product_code", "other_code", "customers", (F.col("customers") / n["holders"]).alias("confidence"),
+        (F.col("customers") * n["everyone"] / (n["holders"] * n["other_holders"])).alias("lift"))
 
 
 def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -620,6 +620,57 @@ GROUP BY 1, 2 HAVING copies_before <> copies_after
 
 STAGE_FEEDS_SQL = "SELECT file_name, line_no, feed, f AS fields FROM accepted_lines"
 
+RETENTION_CURVES_SQL = """
+, people AS (SELECT *, (left(period, 4)::INT * 12 + right(period, 2)::INT) AS m FROM fact WHERE sex IN ('M', 'F') AND period <> ''),
+stays AS (SELECT customer_id, min(m) AS a, max(m) AS b FROM people GROUP BY 1),
+entered AS (
+  SELECT DISTINCT customer_id, channel_code, b - a AS months, b < (SELECT max(m) FROM people) AS gone
+  FROM people JOIN stays USING (customer_id) WHERE m = a
+),
+curve AS (
+  SELECT c.channel_code, t.months::INT AS months, count(*) AS at_risk, count(*) FILTER (WHERE gone AND c.months = t.months) AS lost
+  FROM (SELECT channel_code, unnest(range(max(months) + 1)) AS months FROM entered GROUP BY 1) t
+  JOIN entered c ON c.channel_code = t.channel_code AND c.months >= t.months GROUP BY 1, 2
+)
+SELECT *, product(1 - lost / at_risk) OVER (PARTITION BY channel_code ORDER BY months) AS survival FROM curve
+"""
+
+NEXT_PRODUCT_OFFERS_SQL = PRODUCT_AFFINITY_SQL.replace("SELECT a.product_code, b.product_code AS other_code, count(*)::BIGINT",
+                                                       """, affinity AS (
+SELECT a.product_code, b.product_code AS other_code, count(*)::BIGINT""") + """),
+reasons AS (
+  SELECT h.customer_id, a.other_code AS product_code, a.product_code AS because_of, a.confidence AS score
+  FROM held h JOIN affinity a USING (product_code)
+  WHERE NOT EXISTS (FROM held x WHERE x.customer_id = h.customer_id AND x.product_code = a.other_code)
+  QUALIFY row_number() OVER (PARTITION BY h.customer_id, a.other_code ORDER BY a.confidence DESC, a.product_code) = 1
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_code)::INT AS rank,
+       product_code, because_of, score
+FROM reasons QUALIFY rank <= 3
+"""
+
+SUGGEST_CODES_SQL = """
+, codes AS (
+  SELECT field, upper(rtrim(code)) AS code, count(*) AS rows FROM (
+    UNPIVOT (SELECT agency_code, segment_code, geo_code FROM customer_history) ON COLUMNS(*) INTO NAME field VALUE code
+    UNION ALL SELECT 'product_code', product_code FROM policy_history) GROUP BY 1, 2
+),
+valid AS (
+  SELECT 'agency_code' AS field, upper(rtrim(agency_code)) AS suggestion FROM agency_master
+  UNION SELECT 'segment_code', upper(rtrim(segment_code)) FROM segment_master
+  UNION SELECT 'geo_code', upper(rtrim(geo_code)) FROM geo_master
+  UNION SELECT 'product_code', upper(rtrim(product_code)) FROM product_master
+),
+near AS (
+  SELECT c.field, c.code, suggestion, levenshtein(c.code, suggestion)::INT AS distance
+  FROM codes c JOIN valid v ON v.field = c.field AND levenshtein(c.code, suggestion) <= 2
+  QUALIFY distance = min(distance) OVER (PARTITION BY c.field, c.code)
+)
+SELECT c.field, c.code, n.suggestion, n.distance, c.rows
+FROM codes c LEFT JOIN near n USING (field, code)
+WHERE (c.field, c.code) NOT IN (SELECT (field, suggestion) FROM valid)
+"""
+
 FINAL_SELECTS = {
     "split_feed_rejects": SPLIT_FEED_REJECTS_SQL,
     "validate_feed_files": VALIDATE_FEED_FILES_SQL,
@@ -680,6 +731,9 @@ FINAL_SELECTS = {
     "rfm_definition_sensitivity": RFM_DEFINITION_SENSITIVITY_SQL,
     "file_corrections": FILE_CORRECTIONS_SQL,
     "stage_feeds": STAGE_FEEDS_SQL,
+    "retention_curves": RETENTION_CURVES_SQL,
+    "next_product_offers": NEXT_PRODUCT_OFFERS_SQL,
+    "suggest_codes": SUGGEST_CODES_SQL,
 }
 
 

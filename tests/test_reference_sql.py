@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from premiumlake.plans import analytics, build, load, movements, reports, segment
+from premiumlake.plans import analytics, build, deliveries, load, loyalty, movements, reports, segment
 from premiumlake.plans.reference_sql import reference_queries
 
 JOBS = {
@@ -72,6 +72,9 @@ JOBS = {
     "rfm_definition_sensitivity": analytics.rfm_definition_sensitivity,
     "file_corrections": movements.file_corrections,
     "stage_feeds": load.stage_feeds,
+    "retention_curves": loyalty.retention_curves,
+    "next_product_offers": loyalty.next_product_offers,
+    "suggest_codes": deliveries.suggest_codes,
 }
 # On the tables with nulls the build refuses to publish, as it must.
 FAILS_ON_ODD = {"build_warehouse", "daily_refresh"}
