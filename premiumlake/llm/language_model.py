@@ -24,10 +24,8 @@ from premiumlake.llm.toxicity import in_fold
 from premiumlake.llm.words import WHITE_SPACE, Words, split_words, text_slices
 from premiumlake.sources.tables import checkpoint_dir
 
-#: Classes: frequent words, the end of a text, and endings.
-FREQUENT, ENDINGS = 639, 384
-END, CLASSES = FREQUENT, FREQUENT + 1 + ENDINGS
-START = CLASSES  # stands before the first word; only ever a context
+#: Words with a class of their own, for each fourth root of the different words.
+OWN = 40
 DIMENSIONS = 24
 #: Most frequent words whose counts are sent to every task; the counts of all others are joined.
 SENT_WORDS = 1 << 18
@@ -36,26 +34,58 @@ ROUNDS = 2
 BATCH, NOISE, RATE = 4096, 64, 0.1
 
 
-def word_classes(words: Words, frequent: pa.Array) -> np.ndarray:
+@dataclass(frozen=True)
+class Classes:
+    """Numbers of the classes: ``own`` frequent words, the end of a text, and endings."""
+
+    own: int
+
+    @classmethod
+    def of_vocabulary(cls, distinct: int) -> Classes:
+        """More different words give more classes, by the fourth root, so that the table of all pairs stays in memory.
+
+        That is 990 words with a class of their own at 370,000 different ones, and 4,000 at 100 million.
+        """
+        return cls(round(OWN * max(distinct, 1) ** 0.25))
+
+    @property
+    def end(self) -> int:
+        return self.own
+
+    @property
+    def endings(self) -> int:
+        return self.own * 3 // 5 + 1
+
+    @property
+    def count(self) -> int:
+        return self.own + 1 + self.endings
+
+    @property
+    def start(self) -> int:
+        """Stands before the first word; only ever a context."""
+        return self.count
+
+
+def word_classes(words: Words, frequent: pa.Array, classes: Classes) -> np.ndarray:
     """The class of every word; ``frequent`` has the words with a class of their own."""
     own = pc.fill_null(pc.index_in(words.array(), frequent), -1).to_numpy()
     length, mixed = words.ends - words.starts, np.zeros(len(words.ends), np.int64)
     for back in (1, 2, 3):
         letter = np.where(length >= back, words.data[np.maximum(words.ends - back, 0)], 0)
         mixed = mixed * 257 + letter
-    return np.where(own >= 0, own, END + 1 + mixed % ENDINGS)
+    return np.where(own >= 0, own, classes.end + 1 + mixed % classes.endings)
 
 
-def with_contexts(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def with_contexts(words: Words, of: np.ndarray, classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Classes of all words and ends of texts, of what stands before each, and before that."""
     start = words.first[:-1] + np.arange(len(words.first) - 1)
-    tokens = np.full(len(classes) + len(start), END)
+    tokens = np.full(len(of) + len(start), classes.end)
     inside = np.ones(len(tokens), bool)
     inside[words.first[1:] + np.arange(len(start))] = False
-    tokens[inside] = classes
+    tokens[inside] = of
     last, before = np.roll(tokens, 1), np.roll(tokens, 2)
-    last[start] = before[start] = START
-    before[np.minimum(start + 1, len(tokens) - 1)] = START
+    last[start] = before[start] = classes.start
+    before[np.minimum(start + 1, len(tokens) - 1)] = classes.start
     return tokens, last, before
 
 
@@ -69,29 +99,37 @@ class LogBilinear:
     Q: np.ndarray
     b: np.ndarray
 
-    SHAPES = ((CLASSES + 1, DIMENSIONS), (DIMENSIONS, DIMENSIONS), (DIMENSIONS, DIMENSIONS), (CLASSES, DIMENSIONS), (CLASSES,))
+    @staticmethod
+    def shapes(classes: int) -> tuple[tuple[int, ...], ...]:
+        square = (DIMENSIONS, DIMENSIONS)
+        return (classes + 1, DIMENSIONS), square, square, (classes, DIMENSIONS), (classes,)
 
     @classmethod
     def fresh(cls, share: np.ndarray) -> LogBilinear:
         """A model that predicts each class by its ``share`` whatever stands before."""
         rng = np.random.default_rng(0)
-        r, q = (rng.normal(0, 0.1, cls.SHAPES[i]) for i in (0, 3))
+        r, q = (rng.normal(0, 0.1, cls.shapes(len(share))[i]) for i in (0, 3))
         return cls(r, np.eye(DIMENSIONS), np.eye(DIMENSIONS) * 0.5, q, np.log(share))
 
     @classmethod
     def unpack(cls, flat: np.ndarray) -> LogBilinear:
-        at = np.cumsum([int(np.prod(s)) for s in cls.SHAPES])[:-1]
-        return cls(*(x.reshape(s) for x, s in zip(np.split(flat, at), cls.SHAPES)))
+        shapes = cls.shapes((len(flat) - DIMENSIONS - 2 * DIMENSIONS ** 2) // (2 * DIMENSIONS + 1))
+        at = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
+        return cls(*(x.reshape(s) for x, s in zip(np.split(flat, at), shapes)))
 
     def pack(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in (self.R, self.C1, self.C2, self.Q, self.b)])
 
     def log_probabilities(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tables A, B and Z: the log-probability of a word is A[last, word] + B[before, word] - Z[last, before]."""
-        a, b = self.R @ self.C1 @ self.Q.T + self.b, self.R @ self.C2 @ self.Q.T
+        r, c1, c2, q, bias = (x.astype(np.float32) for x in (self.R, self.C1, self.C2, self.Q, self.b))
+        a, b = r @ c1 @ q.T + bias, r @ c2 @ q.T
         top_a, top_b = a.max(axis=1, keepdims=True), b.max(axis=1, keepdims=True)
-        z = np.log(np.exp(a - top_a) @ np.exp(b - top_b).T) + top_a + top_b.T
-        return a.astype(np.float32), b.astype(np.float32), z.astype(np.float32)
+        z = np.exp(a - top_a) @ np.exp(b - top_b).T
+        np.log(z, out=z)
+        z += top_a
+        z += top_b.T
+        return a, b, z
 
 
 class Trainer:
@@ -110,7 +148,8 @@ class Trainer:
 
     def _step(self, word, last, before) -> None:
         r, c1, c2, q, b = self.weights
-        noise = np.minimum(np.searchsorted(self.noise, self.random.random(NOISE)), CLASSES - 1)
+        classes = len(b)
+        noise = np.minimum(np.searchsorted(self.noise, self.random.random(NOISE)), classes - 1)
         r1, r2, qw, qn = r[last], r[before], q[word], q[noise]
         context = r1 @ c1 + r2 @ c2
         # How much more each true word, and less each noise word, should be told from noise.
@@ -123,9 +162,9 @@ class Trainer:
             flat = (index[:, None] * DIMENSIONS + place).ravel()
             return np.bincount(flat, rows.ravel(), size * DIMENSIONS).reshape(size, DIMENSIONS)
 
-        to_q = gather(np.concatenate([word, noise]), np.concatenate([true[:, None] * context, false.T @ context]), CLASSES)
-        to_r = gather(np.concatenate([last, before]), np.concatenate([pull @ c1.T, pull @ c2.T]), CLASSES + 1)
-        to_b = np.bincount(word, true, CLASSES) + np.bincount(noise, false.sum(axis=0), CLASSES)
+        to_q = gather(np.concatenate([word, noise]), np.concatenate([true[:, None] * context, false.T @ context]), classes)
+        to_r = gather(np.concatenate([last, before]), np.concatenate([pull @ c1.T, pull @ c2.T]), classes + 1)
+        to_b = np.bincount(word, true, classes) + np.bincount(noise, false.sum(axis=0), classes)
         for weight, square, change in zip(self.weights, self.squares, (to_r, r1.T @ pull, r2.T @ pull, to_q, to_b)):
             change = (change / len(word)).astype(np.float32)
             square += change * change
@@ -155,25 +194,26 @@ class Scorer:
     counts: np.ndarray
     end_count: int
     class_size: np.ndarray  # occurrences of a class's words, plus its words, plus 1
+    classes: Classes
 
     @property
     def frequent(self) -> pa.Array:
-        return self.words[:FREQUENT]
+        return self.words[:self.classes.own]
 
 
-def _class_sizes(counts: DataFrame, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _class_sizes(counts: DataFrame, frequent: pa.Array, classes: Classes) -> tuple[np.ndarray, np.ndarray]:
     """Occurrences and distinct words of each class, over all counted words."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of, n = word_classes(split_words(batch["word"], WHITE_SPACE), frequent), batch["count"].to_numpy()
+            of, n = word_classes(split_words(batch["word"], WHITE_SPACE), frequent, classes), batch["count"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(CLASSES)), pa.array(np.bincount(of, n, CLASSES)),
-                 pa.array(np.bincount(of, minlength=CLASSES).astype(float))], ["class", "n", "words"])
+                [pa.array(np.arange(classes.count)), pa.array(np.bincount(of, n, classes.count)),
+                 pa.array(np.bincount(of, minlength=classes.count).astype(float))], ["class", "n", "words"])
 
     sums = (counts.where("word <> ''").mapInArrow(add_up, "class long, n double, words double")
             .groupBy("class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toArrow())
-    found = np.zeros((2, CLASSES))
+    found = np.zeros((2, classes.count))
     found[:, sums["class"].to_numpy()] = sums["n"].to_numpy(), sums["words"].to_numpy()
     return found[0], found[1]
 
@@ -188,17 +228,18 @@ def train_model(docs: DataFrame, counts: DataFrame) -> Scorer:
         [("count", "descending"), ("word", "ascending")]).combine_chunks()
     words = pc.binary_join_element_wise(sent["word"], " ", "").combine_chunks() if sent.num_rows else pa.array([], pa.string())
     end = counts.where("word = ''").agg(F.sum("count")).first()[0] or 0
-    n, distinct = _class_sizes(counts, words[:FREQUENT])
-    n[END] = end
+    classes = Classes.of_vocabulary(counts.count())
+    n, distinct = _class_sizes(counts, words[:classes.own], classes)
+    n[classes.end] = end
     share = (n + 0.5) / (n + 0.5).sum()
     model = LogBilinear.fresh(share).pack()
     for turn in range(ROUNDS):
 
-        def train(batches: Iterator[pa.RecordBatch], model=model, frequent=words[:FREQUENT]) -> Iterator[pa.RecordBatch]:
+        def train(batches: Iterator[pa.RecordBatch], model=model, frequent=words[:classes.own]) -> Iterator[pa.RecordBatch]:
             trainer = Trainer(LogBilinear.unpack(model), share, TaskContext.get().partitionId())
             for batch in text_slices(batches):
                 found = split_words(batch["text"], WHITE_SPACE)
-                trainer.learn(*with_contexts(found, word_classes(found, frequent)))
+                trainer.learn(*with_contexts(found, word_classes(found, frequent, classes), classes))
             if trainer.seen:
                 flat = np.concatenate([x.ravel() for x in trainer.weights]).astype(float)
                 yield pa.RecordBatch.from_arrays(
@@ -210,7 +251,7 @@ def train_model(docs: DataFrame, counts: DataFrame) -> Scorer:
                 .agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow())
         if mean.num_rows:
             model = mean.sort_by("place")["value"].to_numpy()
-    return Scorer(model, words, sent["count"].to_numpy(), end, n + distinct + 1)
+    return Scorer(model, words, sent["count"].to_numpy(), end, n + distinct + 1, classes)
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, scorer: Scorer) -> DataFrame:
@@ -233,13 +274,13 @@ def score_texts(docs: DataFrame, counts: DataFrame, scorer: Scorer) -> DataFrame
             size = batch.num_rows
             words = split_words(batch["text"], WHITE_SPACE)
             strings = words.array()
-            classes = word_classes(words, known.frequent)
-            token, last, before = with_contexts(words, classes)
+            of_word = word_classes(words, known.frequent, known.classes)
+            token, last, before = with_contexts(words, of_word, known.classes)
             chance = (a[last, token] + b[before, token] - z[last, before]) / np.log(10)
             text = np.repeat(np.arange(size), words.counts + 1)
             place = pc.fill_null(pc.index_in(strings, known.words), len(known.words)).to_numpy()
             owner, counted = np.repeat(np.arange(size), words.counts), log_count[place]
-            within = np.where(classes > END, counted - np.log10(known.class_size[classes]), 0.0)
+            within = np.where(of_word > known.classes.end, counted - np.log10(known.class_size[of_word]), 0.0)
             rare = np.flatnonzero(place == len(known.words))
             coded = strings.take(pa.array(rare)).dictionary_encode()
             pairs, times = np.unique(owner[rare] * max(len(coded.dictionary), 1) + coded.indices.to_numpy(), return_counts=True)

@@ -183,7 +183,8 @@ def test_language_model_scores(spark, docs, rows):
         assert found[i].n_tokens == found[i].n_known == len(tokens)
         assert math.isclose(found[i].base_score, base, rel_tol=1e-9)
     a, b, z = language_model.LogBilinear.unpack(scorer.model).log_probabilities()
-    chances = np.exp(a[[3, 700]].astype(float) + b[[9, language_model.START]] - z[[3, 700], [9, language_model.START]][:, None])
+    end, start = scorer.classes.end, scorer.classes.start
+    chances = np.exp(a[[3, end]].astype(float) + b[[9, start]] - z[[3, end], [9, start]][:, None])
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-3)
 
 
