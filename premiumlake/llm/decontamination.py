@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from premiumlake.llm.words import ALPHANUMERIC, split_words, text_slices
+from premiumlake.sources.tables import checkpoint_dir
 
 WINDOW_WORDS = 10
 #: Bytes of benchmark text looked for in one go; more is looked for in several passes over each slice.
@@ -174,6 +175,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             benchmark_windows(part["item_id"].to_pylist(), part["text"].combine_chunks()))
         names = docs.columns
         docs = docs.mapInArrow(lambda batches, s=sought, n=names: _overlaps(batches, s.value, n), docs.schema)
+        if i + 1 < passes:  # stored first, so that no task holds two parts of the benchmark
+            checkpoint_dir(spark)
+            docs = docs.checkpoint()
+            sought.destroy()
     return docs
 
 
