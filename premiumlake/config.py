@@ -56,6 +56,21 @@ HOLDINGS = FeedSpec(
 )
 FEEDS: tuple[FeedSpec, ...] = (CUSTOMERS, POLICIES, HOLDINGS)
 
+# Columns and types of the stored fact and customer mart.
+FACT_SCHEMA = """
+    customer_id string, agency_code string, segment_code string, period string, sex string, age int, geo_code string,
+    income decimal(18,2), employment_code string, signup_date string, age_band_id int, income_band_id int,
+    product_code string, channel_code string, currency string, start_date string, end_date string,
+    total_premium decimal(18,2), total_insured_capital decimal(18,2), total_commission decimal(18,2),
+    flag_vip string, flag_vph string, flag_tc string, flag_aho string, flag_seg string, flag_sbs string"""
+MART_SCHEMA = """
+    customer_id string, recency int, frequency bigint, monetary decimal(18,2), tier string, age int, age_band string,
+    generation string, sex string, geo_code string, department string, province string, district string,
+    employment string, income decimal(18,2), income_band string, channel string, agency_code string,
+    segment_code string, total_premium decimal(18,2), total_insured_capital decimal(18,2),
+    total_commission decimal(18,2), flag_vip string, flag_vph string, flag_tc string, flag_aho string,
+    flag_seg string, flag_sbs string"""
+
 FLAG_COLUMNS = ("flag_vip", "flag_vph", "flag_tc", "flag_aho", "flag_seg", "flag_sbs")
 
 # First month that a reload replaces.

@@ -75,6 +75,17 @@ def running_totals(df: DataFrame, group: list[str], order: list[str], amount: st
             .withColumn("_upto", F.col("_before") + F.col("_within")).drop("_pid", "_before", "_within"))
 
 
+def top_k(df: DataFrame, k: int, order: list[Column], by: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``k`` rows in ``order``, of each group of ``by`` if given, with their ``rank`` from 1.
+
+    ``order`` must tell rows apart for the same result in every run.  Spark keeps
+    only the first ``k`` rows of each task and group before it moves any.
+    """
+    first = df if by else df.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int")
+    return first.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def ntile_scores(df: DataFrame, key: str, metrics: list[tuple[str, str, bool, bool]],
                  tiles: int, carry: list[str], value_type: str = "decimal(38,4)") -> DataFrame:
     """Several NTILE scores in one distributed ranking.

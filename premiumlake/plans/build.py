@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premiumlake.config import DEFAULT_CUTOFF
+from premiumlake.config import DEFAULT_CUTOFF, FACT_SCHEMA
 from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import quality
 from premiumlake.operators.warehouse import POLICY_GRAIN, REQUIRED_FACT_COLUMNS
@@ -102,7 +102,7 @@ def write_fact(run: Staged, fact: DataFrame, dims: common.Dimensions, keep: dict
     """
     dims, missing = dimensions_to_store(run.spark, run.area, dims)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
-    run.write(FACT, fact, cluster_by=FACT_ORDER, by_range=True, keep=keep, made_from=made_from)
+    run.write(FACT, fact, cluster_by=FACT_ORDER, by_range=True, keep=keep, made_from=made_from, schema=FACT_SCHEMA)
     for name, df in missing.items():
         run.write(name, df, partition_by=None)
     written = run.read_new(FACT)

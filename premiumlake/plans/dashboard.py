@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from premiumlake.plans import reports
 from premiumlake.plans.build import DIMENSION, FACT, warehouse_area
-from premiumlake.plans.segment import MART, daily_refresh
+from premiumlake.plans.segment import MART, daily_refresh, name_tables
 from premiumlake.sources.sinks import Staged, publish, published_tables
 from premiumlake.sources.tables import Inputs, warehouse_root
 
@@ -65,20 +65,6 @@ def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
                                           for name, key in REPORT_KEYS.items()])
 
 
-def name_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Name the latest published fact, mart and dimensions in SQL, and return them by name.
-
-    The names are views of the session: ``fact``, ``mart`` and ``dim_<name>``.
-    Call it in each session, and again to follow a later run.
-    """
-    stored = published_tables(spark, warehouse_area(spark, source_dir))
-    tables = {"mart" if name == MART else name: df for name, df in stored.items()
-              if name in (FACT, MART) or name.startswith(DIMENSION)}
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return tables
-
-
 def describe_columns(table: DataFrame, name: str) -> DataFrame:
     """One row per column with its type, rows, NULLs and exact number of different values.
 

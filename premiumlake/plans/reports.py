@@ -18,6 +18,7 @@ from premiumlake.functions.bands import channel_label, to_base_or_zero
 from premiumlake.functions.cleansing import normalize_code
 from premiumlake.functions.text import month_index, parse_dmy, period_from_index
 from premiumlake.operators.profile import geo_lookup
+from premiumlake.operators.ranking import top_k
 from premiumlake.plans import common
 from premiumlake.plans.segment import checkpointed_fact, mart_of, rfm_scores, scores_from_fact
 
@@ -255,8 +256,7 @@ def agency_monthly_top(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
     inputs = common.inputs_of(spark, source_dir)
     per = common.fact(inputs).groupBy("period", "agency_code").agg(
         money_sum(premium_soles()).alias("premium"))
-    w = Window.partitionBy("period").orderBy(F.col("premium").desc(), F.col("agency_code").asc())
-    top = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    top = top_k(per, k, [F.col("premium").desc(), F.col("agency_code").asc()], by=("period",))
     names = (inputs.agency_master.select(
         normalize_code("agency_code").alias("_code"), "agency_name"))
     return top.join(names, F.col("agency_code") == F.col("_code"), "left").select(
@@ -301,14 +301,14 @@ def unknown_currency_premium(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def policy_expiry_by_month(spark: SparkSession, source_dir: str, months_ahead: int = 12) -> DataFrame:
     """Policies of the last month that expire within the next months, per end month."""
-    fact = _fact(spark, source_dir)
-    rows = fact.where(F.col("period") == fact.agg(F.max("period")).scalar())
     end = parse_dmy("end_date", None)
     ahead = month_index(F.date_format(end, "yyyyMM")) - month_index("period")
-    return (rows.where(ahead.between(1, months_ahead))
-            .groupBy(F.date_format(end, "yyyyMM").alias("end_month"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("policies"),
-                 money_sum(premium_soles()).alias("premium")))
+    # Counted for every month at once, so that the fact is worked out only once; few rows are left to find the last month in.
+    per = (_fact(spark, source_dir).groupBy("period", F.when(ahead.between(1, months_ahead), F.date_format(end, "yyyyMM")).alias("end_month"))
+           .agg(F.count(F.lit(1)).cast("bigint").alias("policies"), money_sum(premium_soles()).alias("premium")))
+    last = F.max("period").over(Window.partitionBy())
+    return (per.withColumn("_last", last).where((F.col("period") == F.col("_last")) & F.col("end_month").isNotNull())
+            .select("end_month", "policies", "premium"))
 
 
 def tier_by_department(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from premiumlake.config import DEFAULT_CUTOFF, DEFAULT_RFM, RfmConfig
+from premiumlake.config import DEFAULT_CUTOFF, DEFAULT_RFM, MART_SCHEMA, RfmConfig
 from premiumlake.operators import profile as prof
 from premiumlake.operators import rfm
 from premiumlake.plans import common
-from premiumlake.plans.build import build_warehouse, dimensions_to_store, warehouse_area
-from premiumlake.sources.sinks import intermediate_table, publish
+from premiumlake.plans.build import DIMENSION, FACT, build_warehouse, dimensions_to_store, warehouse_area
+from premiumlake.sources.sinks import intermediate_table, published_tables, replace_table
 from premiumlake.sources.tables import checkpoint_dir
 
 MART = "rfm_mart"
@@ -84,10 +84,26 @@ def mart_from_fact(fact: DataFrame, dims: common.Dimensions,
     return prof.rfm_mart(scores_from_fact(fact, config), profile_from_fact(fact, dims))
 
 
+def name_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Name the latest published fact, mart and dimensions in SQL, and return them by name.
+
+    The names are views of the session: ``fact``, ``mart`` and ``dim_<name>``.
+    A session that publishes a mart has them renewed by that; any other calls
+    this once, and again to follow a later run.
+    """
+    stored = published_tables(spark, warehouse_area(spark, source_dir))
+    tables = {"mart" if name == MART else name: df for name, df in stored.items()
+              if name in (FACT, MART) or name.startswith(DIMENSION)}
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables
+
+
 def publish_mart(spark: SparkSession, source_dir: str, mart: DataFrame) -> DataFrame:
-    """Replace the mart in full and return it as written."""
-    area = warehouse_area(spark, source_dir)
-    return publish(spark, area, {MART: mart}, partition_by={MART: None}).read(MART)
+    """Replace the mart in full, let the SQL names follow, and return it as written."""
+    written = replace_table(mart, spark, warehouse_area(spark, source_dir), MART, schema=MART_SCHEMA)
+    name_tables(spark, source_dir)
+    return written
 
 
 def checkpointed_fact(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

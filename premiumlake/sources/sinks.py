@@ -108,13 +108,19 @@ class Staged:
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = "period",
               cluster_by: tuple[str, ...] = ("customer_id",), by_range: bool = False,
-              keep: dict[str, str] | None = None, made_from: Callable[[str], str] | None = None) -> None:
+              keep: dict[str, str] | None = None, made_from: Callable[[str], str] | None = None,
+              schema: str | None = None) -> None:
         """Write ``df`` as table ``name``.
 
+        ``schema`` declares the table's columns: they are put in this order, and
+        a missing column or one that would lose values is an error before anything is written.
+
         ``keep`` names months of earlier runs that stay as they are; ``df`` has
         none of them.  ``made_from`` tells for each written month what it was
         made from, for later runs to see whether it must be made again.
         """
+        if schema:
+            df = df.to(StructType.fromDDL(schema))
         write_clustered(df, f"{self.area}/{name}/run={self.run_id}", partition_by, cluster_by, by_range)
         version = Version(self.run_id, name, df.schema.json(), list(df.columns), partition_by)
         if partition_by:
@@ -194,9 +200,12 @@ def published_tables(spark: SparkSession, area: str) -> dict[str, DataFrame]:
 
 
 def replace_table(df: DataFrame, spark: SparkSession, area: str, name: str,
-                  partition_by: str | None = None) -> DataFrame:
-    """Replace one table in full and return it as read back."""
-    return publish(spark, area, {name: df}, partition_by={name: partition_by}).read(name)
+                  partition_by: str | None = None, schema: str | None = None) -> DataFrame:
+    """Replace one table in full, with the declared ``schema`` if given, and return it as read back."""
+    run = Staged(spark, area)
+    run.write(name, df, partition_by, schema=schema)
+    run.commit()
+    return run.read(name)
 
 
 @contextmanager

@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 LANDED_TABLES = {"customers": "customer_feed", "policies": "policy_feed", "holdings": "holding_feed"}
 MASTER_TABLES = ("geo_master", "agency_master", "segment_master", "product_master")
 
+# A source of this form is a schema of the session's catalog instead of a folder, such as catalog:insurer.
+CATALOG = "catalog:"
+
 # Session setting that names the folder the warehouse writes to.
 WAREHOUSE_CONF = "spark.premiumlake.warehouse.dir"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One Parquet input table of ``source_dir``."""
+    """One input table of ``source_dir``: a Parquet table of the folder, or a table of the catalog."""
+    if source_dir.startswith(CATALOG):
+        return spark.read.table(f"{source_dir.removeprefix(CATALOG)}.{name}")
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
