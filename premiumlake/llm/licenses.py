@@ -26,16 +26,34 @@ NOTICES = {
                  "compliance with the license"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is "
+            "hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
+    "mpl-2": ["this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl "
+              "was not distributed with this file you can obtain one at"],
+    "epl-2": ["this program and the accompanying materials are made available under the terms of the eclipse public "
+              "license 2 0"],
+    "boost": ["distributed under the boost software license version 1 0"],
+    "zlib": ["this software is provided as is without any express or implied warranty in no event will the authors be "
+             "held liable for any damages arising from the use of this software"],
+    "unlicense": ["this is free and unencumbered software released into the public domain anyone is free to copy modify "
+                  "publish use compile sell or distribute this software"],
+    "lgpl": ["this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+             "general public license as published by the free software foundation"],
+    "agpl": ["this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+             "general public license as published by the free software foundation"],
     "gpl": ["licensed under the gnu general public license version",
             "this program is free software you can redistribute it and or modify it under the terms of the gnu "
             "general public license as published by the free software foundation"],
     "cc-by-nc": ["licensed under a creative commons attribution noncommercial 4 0 international license"],
+    "cc-by-sa": ["licensed under a creative commons attribution sharealike 4 0 international license"],
     "cc-by": ["licensed under a creative commons attribution 4 0 international license"],
 }
 #: Diagonals at most so far apart belong to one copy of a notice.
 NEIGHBOURS = 2
 #: Share of a notice's k-grams that a copy must have.
 MIN_COVER = 0.7
+#: So many k-grams of a longer text, one close after the other, are an excerpt of it.
+EXCERPT_GRAMS = 25
 
 _UPPER = "".join(chr(c) for c in range(ord("A"), ord("Z") + 1))
 _OTHER = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -52,27 +70,39 @@ def _grams(words: str) -> Column:
     return F.transform(words, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, GRAM_WORDS))))
 
 
-def _templates(spark: SparkSession, phrases: dict[str, list[str]], notices: dict[str, list[str]]) -> DataFrame:
+def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
+    """``label`` and ``text`` of notices given by label."""
+    texts = [F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, all_ in notices.items() for text in all_]
+    return spark.range(1).select(F.inline(F.array(*texts)))
+
+
+def _templates(phrases: DataFrame, notices: DataFrame) -> DataFrame:
     """One row for each k-gram of each phrase and notice: ``gram``, ``at``, ``label``, ``template``, ``grams``, ``exact``."""
-    texts = [F.struct(F.lit(label).alias("label"), F.lit(text).alias("template"), F.lit(exact).alias("exact"))
-             for exact, group in ((True, phrases), (False, notices)) for label, all_ in group.items() for text in all_]
-    words = spark.range(1).select(F.inline(F.array(*texts))).withColumn("words", text_words(F.col("template")))
+    texts = [table.select("label", F.col("text").alias("template"), F.lit(exact).alias("exact"))
+             for exact, table in ((True, phrases), (False, notices))]
+    words = texts[0].union(texts[1]).withColumn("words", text_words(F.col("template")))
     grams = F.size("words") - GRAM_WORDS + 1
     return (words.select("label", "template", "exact", grams.alias("grams"), F.posexplode(_grams("words")).alias("at", "gram"))
             .where("at < grams"))
 
 
 def license_matches(docs: DataFrame, phrases: dict[str, list[str]] = PHRASES,
-                    notices: dict[str, list[str]] = NOTICES) -> DataFrame:
+                    notices: DataFrame | None = None) -> DataFrame:
     """Copies of phrases and notices: ``doc_id``, ``label``, ``exact``, ``first_word``, ``last_word`` and ``cover``.
 
-    A phrase (``exact``) must be complete; a notice needs MIN_COVER of its
-    k-grams within a stretch at most half as long again, and is left out where
-    a notice of another label has more k-grams around the same words.  Phrases
+    ``notices`` has ``label`` and ``text``, which can be a notice or a whole
+    license; NOTICES if not given.  A phrase (``exact``) must be complete; a
+    notice needs MIN_COVER of its k-grams within a stretch at most half as long
+    again, or EXCERPT_GRAMS as close together, and is left out where a notice of
+    another label has more k-grams around the same words.  Phrases
     and notices have at least GRAM_WORDS words.  Rows with equal ids are one document;
     rows without an id and null or empty texts have no match.
     """
-    templates = F.broadcast(_templates(docs.sparkSession, phrases, notices))  # fixed texts, a few hundred rows
+    spark, given = docs.sparkSession, notices is not None
+    notices = notices if given else notice_table(spark, NOTICES)
+    templates = _templates(notice_table(spark, phrases), notices)
+    if not given:
+        templates = F.broadcast(templates)  # fixed texts, a few hundred rows
     placed = (docs.where("doc_id is not null").select("doc_id", text_words(F.col("text")).alias("words"))
               .select("doc_id", F.posexplode(_grams("words")).alias("place", "gram")))
     diagonals = (placed.join(templates, "gram")
@@ -88,9 +118,10 @@ def license_matches(docs: DataFrame, phrases: dict[str, list[str]] = PHRASES,
     cover = F.col("found") / F.col("grams")
     length = F.col("last_word") - F.col("first_word") + 1
     verified = F.when(F.col("exact"), F.col("found") == F.col("grams")).otherwise(
-        (cover >= MIN_COVER) & (length <= 1.5 * (F.col("grams") + GRAM_WORDS)))
+        ((cover >= MIN_COVER) & (length <= 1.5 * (F.col("grams") + GRAM_WORDS)))
+        | ((F.col("found") >= EXCERPT_GRAMS) & (length <= 1.5 * (F.col("found") + GRAM_WORDS))))
     # No copy has more words than the longest notice has characters, so few copies start in this stretch.
-    longest = max((len(text) for texts in notices.values() for text in texts), default=0) + GRAM_WORDS
+    longest = (notices.agg(F.max(F.length("text"))).first()[0] or 0) + GRAM_WORDS
     around = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(-longest, 0)
     copy = F.struct("label", "exact", "found", "last_word")
     fuller = F.exists("around", lambda x: ~x["exact"] & (x["label"] != F.col("label")) & (x["found"] > F.col("found"))

@@ -22,6 +22,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 #: Each pass splits the open bucket into 2 ** BITS.
 BITS, PASSES = 10, 4
+#: Thresholds of at most so many sources are sent to all tasks.
+SENT_SOURCES = 100_000
 
 
 def _measured(docs: DataFrame, *columns: str) -> DataFrame:
@@ -81,8 +83,14 @@ def mix_thresholds(measured: DataFrame) -> DataFrame:
     return state.select("_source", "source_size", "target", "repeats", (F.col("below") + nearer).alias("below"))
 
 
+def _with_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Joins each row with its source's thresholds; rows stay where they are unless there are very many sources."""
+    few = thresholds.count() <= SENT_SOURCES
+    return measured.join(F.broadcast(thresholds) if few else thresholds, "_source")
+
+
 def _taken(measured: DataFrame) -> DataFrame:
-    """Joins each row with its source's thresholds and adds ``_copies``, how often the mix takes it."""
+    """Adds ``_copies``, how often the mix takes a row, by the thresholds of its source."""
     copies = F.col("repeats") + (F.col("_hash") < F.col("below")).cast("int")
     return measured.withColumn("_copies", F.least(copies, F.lit(MAX_REPEATS)))
 
@@ -96,7 +104,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     thresholds = mix_thresholds(_measured(docs).checkpoint())
-    rows = _measured(docs, F.struct("*").alias("_row")).join(thresholds, "_source")
+    rows = _with_thresholds(_measured(docs, F.struct("*").alias("_row")), thresholds)
     return _taken(rows).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select("_row.*")
 
 
@@ -104,6 +112,6 @@ def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     checkpoint_dir(spark)
     measured = _measured(spark.read.parquet(f"{source_dir}/documents.parquet"), "doc_id").checkpoint()
-    return _taken(measured.join(mix_thresholds(measured), "_source")).select(
+    return _taken(_with_thresholds(measured, mix_thresholds(measured))).select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target",
         (F.col("_size") * F.col("_copies")).alias("taken"))

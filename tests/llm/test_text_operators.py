@@ -159,6 +159,28 @@ def test_a_notice_within_a_fuller_one_is_left_out(spark):
         (0, "cc-by"), (1, "cc-by-nc"), (2, "cc-by"), (2, "cc-by-nc"), (3, "cc-by"), (3, "cc-by-nc")]
 
 
+def test_notices_of_all_licenses_edited_and_excerpted(spark):
+    """Full notices, slightly edited ones and parts of whole texts get their label; texts about licenses get none."""
+    intro, cases = "Copyright the authors.", []
+    for label, texts in licenses.NOTICES.items():
+        for text in texts:
+            words = text.split()
+            cases.append((label, f"{intro} {text.upper()}."))
+            if len(words) > 8:  # one more word changes a quarter of a shorter notice
+                cases.append((label, " ".join([intro, *words[:len(words) // 2], "here", *words[len(words) // 2:]])))
+    cases += [(None, "The GNU General Public License and the Boost license differ; we compare the Eclipse Public License with both."),
+              (None, "Permission is granted to nobody."), (None, "Is free software in the public domain?")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = Counter((r.doc_id, r.label) for r in licenses.license_matches(docs).collect() if not r.exact)
+    assert set(found) == {(i, label) for i, (label, _) in enumerate(cases) if label}
+
+    rng = random.Random(1)  # a made-up license of 3,000 words
+    whole = [rng.choice("shall may licensee work grant terms under notice copy party".split()) + str(rng.randint(0, 99)) for _ in range(3000)]
+    docs = spark.createDataFrame([(1, "so " + " ".join(whole[500:560])), (2, " ".join(whole[500:510])), (3, " ".join(whole))], "doc_id long, text string")
+    table = spark.createDataFrame([("own", " ".join(whole))], "label string, text string")
+    assert {(r.doc_id, r.label) for r in licenses.license_matches(docs, notices=table).collect()} == {(1, "own"), (3, "own")}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(3)  # "grumble" and "snarl" stand for toxic words in this made-up language
     plain = ["".join(rng.choices("abcdef", k=3)) for _ in range(80)]
