@@ -3,7 +3,8 @@
 Each slice of the documents gets its own suffix array over words: the places
 where a benchmark passage can start, sorted by the words that follow.  Every
 suffix of every benchmark text is then looked up by binary search, which finds
-all places in the slice that repeat a window of it word for word.
+all places in the slice that repeat a window of it word for word.  From these
+places on, matches are followed to their full length.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ OVERLAP = T.StructType([
     T.StructField("n_words", T.LongType()),
     T.StructField("spans", T.ArrayType(T.StructType([T.StructField("first_word", T.LongType()),
                                                      T.StructField("n_words", T.LongType())]))),
-    T.StructField("items", T.ArrayType(T.StringType()))])
+    T.StructField("items", T.ArrayType(T.StringType())),
+    T.StructField("longest", T.ArrayType(T.StructType([
+        T.StructField("item", T.StringType()), T.StructField("n_words", T.LongType()),
+        T.StructField("first_word", T.LongType()), T.StructField("item_word", T.LongType())])))])
 
 
 @dataclass
@@ -41,6 +45,8 @@ class BenchmarkWindows:
     length: np.ndarray  # words of each window
     owner: np.ndarray  # numbers of the texts that have window 0, then 1, ...
     owner_start: np.ndarray
+    suffix: np.ndarray  # the window that each suffix begins with, text after text
+    suffix_start: np.ndarray  # where the suffixes of each text start there, then their number
     names: list[str | None]
 
 
@@ -59,7 +65,8 @@ def benchmark_windows(names: list[str | None], texts: pa.Array) -> BenchmarkWind
     windows, of = np.unique(rows, axis=0, return_inverse=True)
     pairs = np.unique(np.stack([of.ravel(), text], axis=1), axis=0) if len(text) else np.zeros((0, 2), int)
     return BenchmarkWindows(coded.dictionary, windows, (windows > 0).sum(axis=1), pairs[:, 1],
-                            np.searchsorted(pairs[:, 0], np.arange(len(windows) + 1)), names)
+                            np.searchsorted(pairs[:, 0], np.arange(len(windows) + 1)),
+                            of.ravel(), np.concatenate([[0], np.cumsum(suffixes)]), names)
 
 
 def suffix_array(codes: np.ndarray) -> np.ndarray:
@@ -120,30 +127,86 @@ def find_windows(texts: pa.Array, sought: BenchmarkWindows):
     return words, place[at], window
 
 
+def longest_run(at: np.ndarray, window: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
+    """The longest run of windows that a document and an item share: its windows, and its start in both.
+
+    ``window`` are the numbers of the windows at the ascending places ``at`` of
+    the document, ``item`` those at places 0, 1, ... of the item; they share at
+    least one.  Of equally long runs the first in the document counts, then the
+    first in the item.  Runs are told apart by numbers that stand for twice as
+    many windows each time, so repetitive texts take no longer than others.
+    """
+    n = len(at)
+    places = np.concatenate([at, at[-1] + 2 + np.arange(len(item))])
+
+    def joined(left: np.ndarray, right: np.ndarray, step: int) -> np.ndarray:
+        """Numbers of the runs made of a ``left`` and the ``right`` that starts ``step`` places on; -1 for none."""
+        to = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
+        whole = (places[to] == places + step) & (left >= 0) & (right[to] >= 0)
+        out = np.full(len(places), -1)
+        out[whole] = np.unique(left[whole] * (right.max() + 1) + right[to[whole]], return_inverse=True)[1]
+        return out
+
+    def shared(runs: np.ndarray) -> np.ndarray:
+        return np.isin(runs[:n], runs[n:]) & (runs[:n] >= 0)
+
+    powers = [np.unique(np.concatenate([window, item]), return_inverse=True)[1]]
+    while shared(longer := joined(powers[-1], powers[-1], 1 << (len(powers) - 1))).any():
+        powers.append(longer)
+    runs, length = powers[-1], 1 << (len(powers) - 1)
+    for k in reversed(range(len(powers) - 1)):
+        longer = joined(runs, powers[k], length)
+        if shared(longer).any():
+            runs, length = longer, length + (1 << k)
+    first = int(np.argmax(shared(runs)))
+    return length, int(at[first]), int(np.argmax(runs[n:] == runs[first]))
+
+
+def _longest_matches(at: np.ndarray, window: np.ndarray, items: set[int], sought: BenchmarkWindows) -> Iterator[dict]:
+    """The longest match of a document, whose windows stand at ``at``, with each of ``items``."""
+    order = np.argsort(window, kind="stable")
+    ordered = window[order]
+    for i in items:
+        own = sought.suffix[sought.suffix_start[i]:sought.suffix_start[i + 1]]
+        different = np.unique(own)
+        low, high = np.searchsorted(ordered, different), np.searchsorted(ordered, different, side="right")
+        mine = order[np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())]
+        mine = mine[np.argsort(at[mine])]
+        length, first, item_word = longest_run(at[mine], window[mine], own)
+        yield {"item": sought.names[i], "n_words": length - 1 + int(sought.length[own[0]]), "first_word": first,
+               "item_word": item_word}
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch], sought: BenchmarkWindows, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words, at, window = find_windows(batch["text"], sought)
         change = np.bincount(at, minlength=len(words.ends) + 1) - np.bincount(
             at + sought.length[window], minlength=len(words.ends) + 1)
         hit = np.cumsum(change[:-1]) > 0
-        text = words.text_of(at)
-        pairs = np.unique(text * len(sought.windows) + window)
-        texts, windows = np.divmod(pairs, max(len(sought.windows), 1))
-        bounds = np.searchsorted(texts, np.arange(batch.num_rows + 1))
+        by_text = np.argsort(words.text_of(at), kind="stable")
+        at, window = at[by_text], window[by_text]
+        bounds = np.searchsorted(words.text_of(at), np.arange(batch.num_rows + 1))
         found = []
         for i, old in enumerate(batch["overlap"].to_pylist()):
             first, last = words.first[i], words.first[i + 1]
-            items, covered = set(), hit[first:last]
-            for w in windows[bounds[i]:bounds[i + 1]]:
-                items.update(sought.owner[sought.owner_start[w]:sought.owner_start[w + 1]].tolist())
-            items = {sought.names[x] for x in items} - {None}
+            numbers, covered = set(), hit[first:last]
+            here = slice(bounds[i], bounds[i + 1])
+            for w in np.unique(window[here]):
+                numbers.update(sought.owner[sought.owner_start[w]:sought.owner_start[w + 1]].tolist())
+            numbers = {x for x in numbers if sought.names[x] is not None}
+            items = {sought.names[x] for x in numbers}
+            matches = list(_longest_matches(at[here] - first, window[here], numbers, sought))
             if old:
                 covered = covered.copy()
                 for span in old["spans"]:
                     covered[span["first_word"]:span["first_word"] + span["n_words"]] = True
                 items.update(old["items"])
+                matches += old["longest"]
             edge = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)) if covered.any() else []
+            matches.sort(key=lambda m: (-m["n_words"], m["first_word"], m["item"], m["item_word"]))
+            longest = {m["item"]: m for m in reversed(matches)}  # an id can have several texts
             found.append({"n_words": int(last - first), "items": sorted(items),
+                          "longest": [m for m in matches if longest[m["item"]] is m],
                           "spans": [{"first_word": int(a), "n_words": int(b - a)} for a, b in zip(edge[::2], edge[1::2])]})
         columns = [batch[c] for c in names[:-1]]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(found, _ARROW_OVERLAP)], names)
@@ -151,7 +214,9 @@ def _overlaps(batches: Iterator[pa.RecordBatch], sought: BenchmarkWindows, names
 
 _ARROW_OVERLAP = pa.struct([
     ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())]))),
-    ("items", pa.list_(pa.string()))])
+    ("items", pa.list_(pa.string())),
+    ("longest", pa.list_(pa.struct([("item", pa.string()), ("n_words", pa.int64()), ("first_word", pa.int64()),
+                                    ("item_word", pa.int64())])))])
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -159,6 +224,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``overlap`` holds the number of words, the longest stretches of words that
     benchmark windows cover, and the sorted ids of the items these belong to.
+    ``longest`` has the longest verbatim match with each of these items, longest
+    first: its words, and the numbers of its first word in the text and in the
+    item (from 0).  Of equally long matches the first in the text counts.
     Words are runs of ASCII letters, digits and other characters outside ASCII,
     compared in lower case.  Null and empty texts have no words and no overlap;
     an item without an id marks words but is not listed, and repeated items
@@ -191,9 +259,11 @@ def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document how many words repeat benchmark passages, and of which items."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     found = benchmark_overlap(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    longest = F.get("overlap.longest", 0)
     n_hit = F.aggregate("overlap.spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
     return found.select(
         "doc_id", F.col("overlap.n_words").alias("n_words"), n_hit.alias("n_hit"),
         F.size("overlap.items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "overlap.items").cast("binary"), 256).alias("items_sha256"),
-        (n_hit > 0).alias("contaminated"))
+        (n_hit > 0).alias("contaminated"), longest["item"].alias("longest_item"), longest["n_words"].alias("longest_words"),
+        longest["first_word"].alias("longest_first_word"), longest["item_word"].alias("longest_item_word"))

@@ -99,6 +99,37 @@ def test_benchmark_overlap_equals_search_word_by_word(spark, docs, rows):
         assert (found[i].n_words, covered, found[i]["items"]) == (len(w), hit, sorted(items - {"None"}))
 
 
+def plain_longest(a, b):
+    """Longest common run of two word lists: words, start in a, start in b; the first in a, then in b."""
+    best, ends = (0, 0, 0), {}
+    for i, word in enumerate(a):
+        ends = {j: ends.get(j - 1, 0) + 1 for j, other in enumerate(b) if other == word}
+        best = min([best, *((-n, i - n + 1, j - n + 1) for j, n in ends.items())])
+    return -best[0], best[1], best[2]
+
+
+def test_longest_matches_equal_a_word_by_word_search(spark, monkeypatch):
+    rng = random.Random(3)
+    # Few different words, so that windows repeat within texts and matches overlap.
+    def text(n):
+        return [rng.choice("ab") if rng.random() < 0.1 else "a" for _ in range(n)]
+    items = {f"i{k}": text(rng.choice([4, 12, 40, 90])) for k in range(8)}
+    docs = [text(rng.choice([0, 9, 30, 300])) for _ in range(30)]
+    docs += [["x", *items[f"i{k}"][2:], "y", *items[f"i{k}"], "z"] for k in range(8)]
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id string, text string")
+    for pass_bytes in (decontamination.PASS_BYTES, 200):
+        monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
+        for row in decontamination.benchmark_overlap(table, benchmark).collect():
+            expected = []
+            for item, passage in items.items():
+                n, first, item_word = plain_longest(docs[row.doc_id], passage)
+                if n >= min(len(passage), decontamination.WINDOW_WORDS):
+                    expected.append((item, n, first, item_word))
+            expected.sort(key=lambda m: (-m[1], m[2], m[0], m[3]))
+            assert [tuple(m) for m in row.overlap.longest] == expected
+
+
 def test_several_benchmark_passes_equal_one(spark, docs, monkeypatch, rows):
     benchmark = spark.createDataFrame([(i, rows[i][1]) for i in range(9)], "item_id long, text string")
     once = sorted(decontamination.benchmark_overlap(docs, benchmark).select("doc_id", "overlap").collect())
