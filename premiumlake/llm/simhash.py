@@ -27,7 +27,7 @@ from premiumlake.sources.tables import checkpoint_dir
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-#: Shingles whose bits are counted at once.
+#: Shingles that are hashed and counted at once.
 COUNTED = 1 << 17
 #: Fingerprints of one key that are compared in one group; longer lists are split into blocks
 #: of this size, and every pair of blocks is a group of its own.
@@ -39,16 +39,15 @@ def fingerprints(words: Words, shingle_words: int = SHINGLE_WORDS) -> np.ndarray
     n = words.counts
     shingles = np.where(n >= shingle_words, n - shingle_words + 1, np.minimum(n, 1))
     first = np.concatenate([[0], np.cumsum(shingles)])
-    text = np.repeat(np.arange(len(n)), shingles)
-    at = words.first[text] + np.arange(first[-1]) - first[text]
-    begin = words.starts[at].tolist()
-    end = words.ends[at + np.minimum(n[text], shingle_words) - 1].tolist()
-    data, digest = words.data.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(data[b:e], 42) for b, e in zip(begin, end)), np.uint64, len(begin))
+    starts, data, digest = words.starts, words.data.tobytes(), xxhash.xxh64_intdigest
     ones = np.zeros((len(n), 64), np.int64)
-    for i in range(0, len(hashes), COUNTED):
-        part, owner = hashes[i:i + COUNTED], text[i:i + COUNTED]
-        bits = np.unpackbits(part.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    for i in range(0, first[-1], COUNTED):
+        shingle = np.arange(i, min(i + COUNTED, first[-1]))
+        owner = np.searchsorted(first, shingle, side="right") - 1
+        at = words.first[owner] + shingle - first[owner]
+        begin, end = starts[at].tolist(), words.ends[at + np.minimum(n[owner], shingle_words) - 1].tolist()
+        hashes = np.fromiter((digest(data[b:e], 42) for b, e in zip(begin, end)), "<u8", len(begin))
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         new = np.flatnonzero(np.diff(owner, prepend=-1))
         ones[owner[new]] += np.add.reduceat(bits, new, axis=0, dtype=np.int32)
     over = ones * 2 > shingles[:, None]
