@@ -16,9 +16,13 @@ was accepted, exactly as in the batch load.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +34,7 @@ from premiumlake.functions.cleansing import parse_number
 from premiumlake.operators import history as hist
 from premiumlake.plans import common
 from premiumlake.sources.delivered import stream_feed_files
-from premiumlake.sources.files import current_rows
+from premiumlake.sources.files import V2_SUFFIX, current_rows, file_version
 from premiumlake.sources.lines import REJECT_COLUMNS, check_lines, read_feed_lines
 from premiumlake.sources.tables import checkpoint_dir
 
@@ -88,7 +92,12 @@ def _run(lines: DataFrame, target: StreamTarget, tables_of) -> None:
         finally:
             batch.unpersist()
 
-    query = (lines.writeStream
+    _process(lines, target, handler)
+
+
+def _process(rows: DataFrame, target: StreamTarget, handler) -> None:
+    """Hand every new micro-batch of ``rows`` to ``handler``, then stop."""
+    query = (rows.writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", target.checkpoint)
              .trigger(availableNow=True)
@@ -181,30 +190,60 @@ def quarantined(spark: SparkSession, target: StreamTarget) -> DataFrame:
 
 # Converted premium per month from policy files.
 
-CONTRIBUTION_SCHEMA = "file_name string, period string, premium decimal(38,4)"
+CHANGES = "premium_changes"
+CHANGE_SCHEMA = "period string, premium decimal(38,4), files int"
+#: What the newest version of a file adds to each month.
+STATE_SCHEMA = "version int, periods array<string>, premiums array<decimal(38,4)>"
+
+
+def _sum_by_month(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up lines before they are sent to the task that keeps their file."""
+    keys = ["file", "version", "period"]
+    for batch in batches:
+        sums = pa.Table.from_batches([batch]).group_by(keys).aggregate([("premium", "sum")])
+        yield from sums.select([*keys, "premium_sum"]).rename_columns(batch.schema.names).cast(batch.schema).to_batches()
+
+
+def _correct_file(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """How new lines of a file, or of its corrected version, change the months' premium and number of files."""
+    version, periods, premiums = state.get if state.exists else (0, [], [])
+    before = dict(zip(periods, premiums))
+    now = dict(before)
+    for frame in frames:
+        for row in frame.itertuples():
+            if row.version > version:
+                version, now = int(row.version), {}
+            if row.version == version and row.period is not None:
+                now[row.period] = now.get(row.period, Decimal(0)) + (row.premium or Decimal(0))
+    state.update((version, list(now), list(now.values())))
+    months = sorted(before.keys() | now.keys())
+    yield pd.DataFrame({"period": months,
+                        "premium": [now.get(m, Decimal(0)) - before.get(m, Decimal(0)) for m in months],
+                        "files": [(m in now) - (m in before) for m in months]})
 
 
 def premium_from_new_files(lines: DataFrame, target: StreamTarget, cutoff: str = DEFAULT_CUTOFF) -> None:
-    """Add each new policy file's converted premium per month, then stop.
+    """Take the converted premium per month of all newly arrived policy lines into the totals, then stop.
 
-    A micro-batch commits one row per file and month; the monthly totals are
-    summed from the contributions of the newest version of each file.
+    The stream's state keeps what each file adds to each month.  A corrected
+    file replaces that, whichever version arrives first, and only the
+    differences are committed; lines of earlier batches are not read again.
     """
-    def contributions(batch: DataFrame) -> dict[str, DataFrame]:
-        policies = batch.where(F.col("file_name").startswith(POLICIES.prefix))
-        good = check_lines(read_feed_lines(policies), cutoff, feeds=(POLICIES,)) \
-            .where(F.col("reason").isNull())
-        fields = {n: F.get(F.col("fields"), i) for i, n in enumerate(POLICIES.fields)}
-        value = to_base_or_zero(parse_number(fields["premium"], MONEY),
-                                F.upper(F.trim(fields["currency"])), DEFAULT_RATES)
-        contrib = good.groupBy("file_name", fields["period"].alias("period")).agg(
-            F.sum(value).cast("decimal(38,4)").alias("premium"))
-        return {"premium": contrib}
-
-    _run(lines, target, contributions)
+    # One more, as line 1 would be left out: a header shows that a file came, even one without data.
+    policies = lines.where(F.col("file_name").startswith(POLICIES.prefix)).withColumn("line_no", F.col("line_no") + 1)
+    fields = {n: F.get(F.col("fields"), i) for i, n in enumerate(POLICIES.fields)}
+    value = to_base_or_zero(parse_number(fields["premium"], MONEY), F.upper(F.trim(fields["currency"])), DEFAULT_RATES)
+    good = F.col("reason").isNull() & (F.col("line_no") > 2)
+    added = check_lines(read_feed_lines(policies), cutoff, feeds=(POLICIES,)).select(
+        F.regexp_replace("file_name", V2_SUFFIX, ".csv").alias("file"), file_version("file_name").alias("version"),
+        F.when(good, fields["period"]).alias("period"), F.when(good, value).cast("decimal(38,4)").alias("premium"))
+    changes = (added.mapInArrow(_sum_by_month, "file string, version int, period string, premium decimal(38,4)")
+               .groupBy("file").applyInPandasWithState(_correct_file, CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))
+    _process(changes, target, lambda batch, batch_id: commit_batch(batch.sparkSession, target.area, batch_id, {CHANGES: batch}))
 
 
 def monthly_premium_totals(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    contrib = current_rows(read_committed(spark, target.area, "premium", CONTRIBUTION_SCHEMA),
-                           processed_files(spark, target.area))
-    return contrib.groupBy("period").agg(F.sum("premium").cast(MONEY).alias("premium"))
+    """Premium of each month that the newest version of any file has lines of."""
+    return (read_committed(spark, target.area, CHANGES, CHANGE_SCHEMA).groupBy("period")
+            .agg(F.sum("premium").cast(MONEY).alias("premium"), F.sum("files").alias("files"))
+            .where("files > 0").select("period", "premium"))
