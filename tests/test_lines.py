@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from premiumlake.sources.files import current_rows, latest_file_per_month, list_feed_files
 import pytest
 
-from premiumlake.sources.lines import ContractError, accepted_rows, enforce_contract, split_feed_rejects
+from premiumlake.sources.lines import ContractError, accepted_rows, checked_once, enforce_contract, split_feed_rejects
 from premiumlake.config import POLICIES
 
 T = datetime(2011, 1, 3)
@@ -88,3 +88,34 @@ def test_enforce_contract_fails_on_any_bad_line(spark):
         enforce_contract(feed_lines(spark))
     good = feed_lines(spark).where(F.col("line_no") == 1)
     enforce_contract(good)
+
+
+@pytest.fixture
+def no_broadcast_by_size(spark):
+    """Spark broadcasts nothing by itself, as with large tables."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    yield
+    spark.conf.set(threshold, before)
+
+
+def joins_without_moving_rows(df):
+    """A shuffle by file name would put each file whole into one task."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_current_rows_are_not_moved_by_file(spark, no_broadcast_by_size):
+    rows = current_rows(feed_lines(spark))
+    assert joins_without_moving_rows(rows)
+    assert rows.count() == 11
+
+
+def test_checked_lines_keep_what_their_readers_need(spark):
+    checked = {(r.file_name, r.line_no): r for r in checked_once(feed_lines(spark)).collect()}
+    rejects = {(r.file_name, r.line_no): r.raw_line for r in split_feed_rejects(feed_lines(spark)).collect()}
+    assert len(checked) == 13
+    for key, row in checked.items():
+        assert row.raw_line == rejects.get(key)
+        assert (row.fields is None) == (key in rejects)
