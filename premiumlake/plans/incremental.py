@@ -18,7 +18,7 @@ from premiumlake.plans import common
 from premiumlake.plans.build import FACT, write_changed_months
 from premiumlake.plans.load import FEED_NAMES, QUARANTINE, TAKEN_FILES, write_histories
 from premiumlake.sources import lines as feed_lines
-from premiumlake.sources.files import superseded_files
+from premiumlake.sources.files import rows_of, rows_of_others, superseded_files
 from premiumlake.sources.sinks import Staged, Version, months_of, stored_versions
 from premiumlake.sources.tables import Inputs, checkpoint_dir
 
@@ -60,13 +60,13 @@ def take_new_files(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> Staged | Non
     files = taken.union(new)
     run.write(TAKEN_FILES, files, partition_by=None)
     replaced = superseded_files(files).checkpoint()  # one name a corrected file
-    lines = inputs.feed_lines.join(new, "file_name", "left_semi")
+    lines = rows_of(inputs.feed_lines, new)
     checked = feed_lines.check_lines(feed_lines.read_feed_lines(lines), cutoff).checkpoint()
     rejected = checked.where("reason IS NOT NULL").select(*feed_lines.REJECT_COLUMNS)
     if QUARANTINE in stored:
         rejected = rejected.union(stored[QUARANTINE].read(spark, area))
     run.write(QUARANTINE, rejected, partition_by=None, cluster_by=("file_name", "line_no"))
-    accepted = checked.where("reason IS NULL").join(replaced, "file_name", "left_anti")
+    accepted = rows_of_others(checked.where("reason IS NULL"), replaced)
 
     histories: dict[str, Version] = {}
     for spec in FEEDS:
@@ -74,9 +74,9 @@ def take_new_files(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> Staged | Non
         history = before.read(spark, area)
         rows = accepted.where(F.col("feed") == spec.name).select(
             "file_name", "line_no", *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(spec.fields)])
-        touched = months_of(rows.select("period").union(history.join(replaced, "file_name", "left_semi").select("period")))
+        touched = months_of(rows.select("period").union(rows_of(history, replaced).select("period")))
         if touched:
-            kept_rows = history.where(F.col("period").isin(touched)).join(replaced, "file_name", "left_anti")
+            kept_rows = rows_of_others(history.where(F.col("period").isin(touched)), replaced)
             keep = {month: by for month, by in before.months.items() if month not in touched}
             run.write(spec.name, kept_rows.unionByName(cleaned(spec.name, rows, history, cutoff)), keep=keep,
                       made_from=lambda month, old=before.made_from, keep=keep: old.get(month, "") if month in keep else "newer files")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from premiumlake.sources.files import current_rows, latest_file_per_month, list_feed_files
+from premiumlake.sources.files import current_rows, latest_file_per_month, list_feed_files, rows_of, rows_of_others
 import pytest
 
 from premiumlake.sources.lines import ContractError, accepted_rows, checked_once, enforce_contract, split_feed_rejects
@@ -112,6 +112,14 @@ def test_current_rows_are_not_moved_by_file(spark, no_broadcast_by_size):
     assert rows.count() == 11
 
 
+def test_rows_of_named_files_are_not_moved_by_file(spark, no_broadcast_by_size):
+    names = spark.createDataFrame([("seguros_201011_r001.csv",)], "file_name string")
+    for choose, n in ((rows_of, 3), (rows_of_others, 11)):
+        rows = choose(feed_lines(spark), names)
+        assert joins_without_moving_rows(rows)
+        assert rows.count() == n
+
+
 def test_checked_lines_keep_what_their_readers_need(spark):
     checked = {(r.file_name, r.line_no): r for r in checked_once(feed_lines(spark)).collect()}
     rejects = {(r.file_name, r.line_no): r.raw_line for r in split_feed_rejects(feed_lines(spark)).collect()}
