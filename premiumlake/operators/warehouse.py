@@ -6,7 +6,7 @@ policy rollup row and a holding row of the same customer and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premiumlake.config import FLAG_COLUMNS, MONEY
@@ -52,14 +52,9 @@ def fact_customers(history: DataFrame) -> DataFrame:
         income_band_id(income).alias("income_band_id"))
 
 
-def rollup_policies(history: DataFrame) -> DataFrame:
-    """Sum policy lines to the fact grain.
-
-    Codes are normalized, dates trimmed with an empty end date as NULL.  The
-    sums are exact decimals and the aggregation combines map-side first, so a
-    customer holding many lines never sends them all through one task.
-    """
-    keyed = history.select(
+def policy_lines(history: DataFrame) -> DataFrame:
+    """Policy lines with the fact's keys: codes normalized, dates trimmed with an empty end date as NULL."""
+    return history.select(
         normalize_code("customer_id").alias("customer_id"),
         F.col("period"),
         normalize_code("product_code").alias("product_code"),
@@ -69,17 +64,46 @@ def rollup_policies(history: DataFrame) -> DataFrame:
         F.when(F.trim("end_date") == "", F.lit(None).cast("string"))
          .otherwise(F.trim("end_date")).alias("end_date"),
         "premium", "insured_capital", "commission")
-    return keyed.groupBy(*POLICY_GRAIN).agg(
+
+
+def sum_lines(lines: DataFrame) -> DataFrame:
+    """Sums of :func:`policy_lines` per fact grain, as exact decimals."""
+    return lines.groupBy(*POLICY_GRAIN).agg(
         F.sum("premium").cast(MONEY).alias("total_premium"),
         F.sum("insured_capital").cast(MONEY).alias("total_insured_capital"),
         F.sum("commission").cast(MONEY).alias("total_commission"))
 
 
+def rollup_policies(history: DataFrame) -> DataFrame:
+    """Sum policy lines to the fact grain.
+
+    The aggregation combines map-side first, so a customer holding many lines
+    never sends them all through one task.
+    """
+    return sum_lines(policy_lines(history))
+
+
 def fact_holdings(history: DataFrame) -> DataFrame:
     return history.select(normalize_code("customer_id").alias("customer_id"), "period",
                           *FLAG_COLUMNS)
 
 
+# A customer month is large if it has more lines than this and more than this share of all lines.
+LARGE_MONTH_LINES = 10_000
+LARGE_MONTH_SHARE = 1 / 200
+
+
+def large_months(lines: DataFrame, month: Column) -> list[int]:
+    """Hashes (``month``) of the customer months that hold a large share of all policy lines.
+
+    Counted by a sketch in one pass without a shuffle; at most 200 come to the driver.
+    """
+    found = lines.agg(F.count(F.lit(1)).alias("n"), F.call_function(
+        "approx_top_k", month, F.lit(round(1 / LARGE_MONTH_SHARE)), F.lit(10_000)).alias("top")).first()
+    least = max(LARGE_MONTH_LINES, found["n"] * LARGE_MONTH_SHARE)
+    return [top["item"] for top in found["top"] if top["count"] > least]
+
+
 def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame) -> DataFrame:
     """Inner join of the three histories on customer and month, in fact column order.
 
@@ -87,14 +111,22 @@ def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame
     ``holdings`` the holding history.  A month missing from any side is
     dropped and repeated snapshots multiply, as the business defines the fact.
 
-    Policies are summed to the fact grain once, before the join.  The policy
-    join also compares a hash of customer and month.  The rows of both sides
-    lie by other keys than these three, so both are shuffled for this join
-    alone, and adaptive execution can split a customer month with very many
-    rows over several tasks.
+    Each history is shuffled once, by customer and month; policies are then
+    summed to the fact grain and joined where they lie.  Customer months that
+    are too large for one task go another way: their lines are summed by grain
+    first, and the join also compares a hash of customer and month.  The rows
+    of both sides lie by other keys than these three, so both are shuffled for
+    this join alone, and adaptive execution can split a large month over several tasks.
     """
     keys = ["customer_id", "period"]
-    month_hash = F.xxhash64(*keys)
-    snapshots = fact_customers(customers).join(fact_holdings(holdings), keys).withColumn("_month", month_hash)
-    sums = rollup_policies(policies).withColumn("_month", month_hash)
-    return snapshots.join(sums, ["_month", *keys]).select(*FACT_COLUMNS)
+    month = F.xxhash64(*keys)
+    people, flags, lines = fact_customers(customers), fact_holdings(holdings), policy_lines(policies)
+    large = large_months(lines, month)
+    is_large = month.isin(large)
+    sums = sum_lines((lines.where(~is_large) if large else lines).repartition(*keys))
+    fact = people.join(flags, keys).join(sums, keys).select(*FACT_COLUMNS)
+    if large:
+        snapshots = people.where(is_large).join(flags.where(is_large), keys).withColumn("_month", month)
+        sums = sum_lines(lines.where(is_large)).withColumn("_month", month)
+        fact = fact.unionByName(snapshots.join(sums, ["_month", *keys]).select(*FACT_COLUMNS))
+    return fact

@@ -65,7 +65,7 @@ def take_new_files(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> Staged | Non
     rejected = checked.where("reason IS NOT NULL").select(*feed_lines.REJECT_COLUMNS)
     if QUARANTINE in stored:
         rejected = rejected.union(stored[QUARANTINE].read(spark, area))
-    run.write(QUARANTINE, rejected, partition_by=None, cluster_by=("file_name", "line_no"))
+    run.write(QUARANTINE, rejected, partition_by=None, cluster_by=())
     accepted = rows_of_others(checked.where("reason IS NULL"), replaced)
 
     histories: dict[str, Version] = {}
@@ -78,7 +78,7 @@ def take_new_files(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> Staged | Non
         if touched:
             kept_rows = rows_of_others(history.where(F.col("period").isin(touched)), replaced)
             keep = {month: by for month, by in before.months.items() if month not in touched}
-            run.write(spec.name, kept_rows.unionByName(cleaned(spec.name, rows, history, cutoff)), keep=keep,
+            run.write(spec.name, kept_rows.unionByName(cleaned(spec.name, rows, history, cutoff)), cluster_by=(), keep=keep,
                       made_from=lambda month, old=before.made_from, keep=keep: old.get(month, "") if month in keep else "newer files")
         histories[spec.name] = run.versions.get(spec.name, before)
     write_changed_months(run, histories, dims)

@@ -17,6 +17,7 @@ from premiumlake.operators.warehouse import assemble_fact
 from premiumlake.plans import build, common, load, segment
 from premiumlake.sources.files import current_rows
 from premiumlake.sources.sinks import publish, read_published, write_clustered
+from premiumlake.sources.tables import Inputs
 
 
 def rows(df):
@@ -192,3 +193,29 @@ def test_a_customer_month_with_most_rows_is_split(spark, small_partitions, tmp_p
     written = spark.read.parquet(str(tmp_path / "fact"))
     assert written.count() == 40_000
     assert written.where("customer_id = 'BIG'").select(F.input_file_name()).distinct().count() > 2
+
+
+def test_each_history_is_shuffled_once_for_the_fact(spark, small_partitions):
+    money = {c: F.lit("2.00").cast("decimal(18,2)") for c in ("premium", "insured_capital", "commission")}
+    people = spark.range(20).select(F.concat(F.lit("C"), "id").alias("customer_id"),
+                                    F.concat(F.lit("20101"), F.col("id") % 3).alias("period"))
+    customers = people.select("*", *(F.lit(v).alias(c) for c, v in {
+        "agency_code": "0001", "segment_code": "1", "sex": "M", "age": "30", "geo_code": "0010101",
+        "income": "10", "employment_code": "A", "signup_date": "01/01/2009"}.items()))
+    lines = people.union(people).select("*", *(F.lit(v).alias(c) for c, v in {
+        "product_code": "0001", "channel_code": "01", "currency": "PEN", "start_date": "01/01/2010",
+        "end_date": ""}.items()), *(v.alias(c) for c, v in money.items()))
+    fact = assemble_fact(customers, lines, people.select("*", *(F.lit("1").alias(c) for c in FLAG_COLUMNS)))
+    assert fact._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 3
+    assert [str(r.total_premium) for r in fact.collect()] == ["4.00"] * 20
+
+
+def test_months_are_written_without_sorting_rows(spark, small, tmp_path):
+    inputs = Inputs(spark, small, warehouse=str(tmp_path))
+    load.write_histories(inputs).commit()
+    folder, = (tmp_path / "customers").glob("run=*/period=201003")
+    for file in folder.glob("*.parquet"):
+        written = [(r.file_name, r.line_no) for r in spark.read.parquet(str(file)).collect()]
+        assert written == sorted(written)
+        assert len(written) > 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
