@@ -104,7 +104,8 @@ def large_months(lines: DataFrame, month: Column) -> list[int]:
     return [top["item"] for top in found["top"] if top["count"] > least]
 
 
-def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame) -> DataFrame:
+def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame,
+                  delivered: DataFrame | None = None) -> DataFrame:
     """Inner join of the three histories on customer and month, in fact column order.
 
     ``customers`` is the customer history, ``policies`` the policy history and
@@ -117,11 +118,15 @@ def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame
     first, and the join also compares a hash of customer and month.  The rows
     of both sides lie by other keys than these three, so both are shuffled for
     this join alone, and adaptive execution can split a large month over several tasks.
+
+    ``delivered`` may give customer and month of the policy lines to look for
+    large months in, where ``policies`` itself is costly to read.
     """
     keys = ["customer_id", "period"]
     month = F.xxhash64(*keys)
     people, flags, lines = fact_customers(customers), fact_holdings(holdings), policy_lines(policies)
-    large = large_months(lines, month)
+    counted = policies if delivered is None else delivered
+    large = large_months(counted.select(normalize_code("customer_id").alias("customer_id"), "period"), month)
     is_large = month.isin(large)
     sums = sum_lines((lines.where(~is_large) if large else lines).repartition(*keys))
     fact = people.join(flags, keys).join(sums, keys).select(*FACT_COLUMNS)
