@@ -36,3 +36,18 @@ def spark():
     session.conf.set("spark.premiumlake.warehouse.dir", os.path.join(scratch, "lake"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def counted(spark):
+    """A function that gives a DataFrame's rows with a counter of how many were computed."""
+    def of(df):
+        computed = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                computed.add(batch.num_rows)
+                yield batch
+
+        return df.mapInArrow(count, df.schema), computed
+    return of

@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from premiumlake.config import FLAG_COLUMNS
@@ -219,3 +220,19 @@ def test_months_are_written_without_sorting_rows(spark, small, tmp_path):
         assert written == sorted(written)
         assert len(written) > 1
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_rows_written_by_range_are_computed_once(spark, tmp_path, counted):
+    rows = spark.range(1000).select(F.lit("201011").alias("period"), F.concat(F.lit("C"), "id").alias("customer_id"))
+    df, computed = counted(rows)
+    write_clustered(df, str(tmp_path / "fact"), by_range=True)
+    assert computed.value == 1000
+    assert spark.read.parquet(str(tmp_path / "fact")).count() == 1000
+    assert df.storageLevel == StorageLevel.NONE
+
+
+def test_rows_cached_by_the_caller_stay_cached(spark, tmp_path):
+    df = spark.range(10).select(F.lit("201011").alias("period"), F.concat(F.lit("K"), "id").alias("customer_id")).cache()
+    write_clustered(df, str(tmp_path / "fact"), by_range=True)
+    assert df.storageLevel != StorageLevel.NONE
+    df.unpersist()
