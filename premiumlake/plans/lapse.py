@@ -32,11 +32,8 @@ FEATURES = ("tenure", "gap", "policy_rows", "products", "premium", "premium_chan
             "telemarketing_share", "age", "income")
 
 
-def customer_month_panel(fact: DataFrame) -> DataFrame:
-    """One row per individual and month present: features and whether the next month is missing.
-
-    ``lapsed`` is NULL for the last month of the data, whose next month is not observed.
-    """
+def month_features(fact: DataFrame) -> DataFrame:
+    """One row per individual and month present (``m``): features and the next month present (``_next``)."""
     rows = individual_rows(fact).withColumn("m", month_index("period"))
     per = rows.groupBy("customer_id", "m").agg(
         F.count(F.lit(1)).cast("double").alias("policy_rows"),
@@ -45,17 +42,23 @@ def customer_month_panel(fact: DataFrame) -> DataFrame:
         F.avg((F.col("channel_code") == "03").cast("double")).alias("telemarketing_share"),
         F.max("age").cast("double").alias("age"),
         F.max("income").cast("double").alias("income"))
-    last_m = rows.agg(F.max("m")).scalar()
     w = Window.partitionBy("customer_id").orderBy("m")
-    panel = (per
-             .withColumn("tenure", F.row_number().over(w).cast("double"))
-             .withColumn("gap", F.coalesce(F.col("m") - F.lag("m").over(w), F.lit(0)).cast("double"))
-             .withColumn("premium_change",
-                         F.coalesce(F.col("premium") - F.lag("premium").over(w), F.lit(0.0)))
-             .withColumn("_next", F.lead("m").over(w)))
-    lapsed = F.when(F.col("m") >= last_m, F.lit(None).cast("double")).otherwise(
+    return (per
+            .withColumn("tenure", F.row_number().over(w).cast("double"))
+            .withColumn("gap", F.coalesce(F.col("m") - F.lag("m").over(w), F.lit(0)).cast("double"))
+            .withColumn("premium_change",
+                        F.coalesce(F.col("premium") - F.lag("premium").over(w), F.lit(0.0)))
+            .withColumn("_next", F.lead("m").over(w)))
+
+
+def customer_month_panel(features: DataFrame, last: int | None) -> DataFrame:
+    """:func:`month_features` with whether the individual is absent the next month.
+
+    ``last`` is the last month of the data, whose next month is not observed: ``lapsed`` is NULL there.
+    """
+    lapsed = F.when(F.col("m") >= F.lit(last), F.lit(None).cast("double")).otherwise(
         (F.col("_next").isNull() | (F.col("_next") != F.col("m") + 1)).cast("double"))
-    return panel.withColumn("lapsed", lapsed).withColumn("period", period_from_index("m"))
+    return features.withColumn("lapsed", lapsed).withColumn("period", period_from_index("m"))
 
 
 @dataclass
@@ -66,11 +69,14 @@ class LapseModel:
 
 
 def fit_lapse_model(fact: DataFrame, max_iter: int = 50) -> LapseModel:
-    """Train on all labelled months but the last one, measure on it, score the latest month."""
+    """Train on all labelled months but the last one, measure on it, score the latest month.
+
+    The last month is taken from the stored features, so that a ``fact`` that is not stored is built once.
+    """
     checkpoint_dir(fact.sparkSession)
-    panel = customer_month_panel(fact).checkpoint(eager=True)
-    bounds = panel.agg(F.max("m").alias("last")).first()
-    last = bounds["last"]
+    features = month_features(fact).checkpoint(eager=True)
+    last = features.agg(F.max("m").alias("last")).first()["last"]
+    panel = customer_month_panel(features, last)
     train = panel.where(F.col("m") < last - 1)
     holdout = panel.where(F.col("m") == last - 1)
     pipeline = Pipeline(stages=[

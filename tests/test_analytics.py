@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from premiumlake.plans import analytics, common, lapse, load, reports, segment
 
@@ -251,3 +252,16 @@ def test_lapse_model_beats_chance(spark, source):
     assert scores.lapse_probability.between(0, 1).all()
     assert scores.customer_id.is_unique
     assert set(scores.risk_decile) <= set(range(1, 11))
+
+
+def test_the_fact_is_built_once_for_the_lapse_model(spark, counted):
+    month = F.explode(F.array(*[F.lit(f"2010{m:02d}") for m in range(1, 6)]))
+    rows = (spark.range(40).select(F.concat(F.lit("C"), "id").alias("customer_id"), "id", month.alias("period"))
+            .where("(id + int(period)) % 4 > 0")
+            .select("customer_id", "period", *(F.lit(v).alias(c) for c, v in {
+                "sex": "M", "product_code": "0001", "channel_code": "01", "currency": "PEN", "age": 30}.items()),
+                *(F.col("id").cast("decimal(18,2)").alias(c) for c in ("total_premium", "income"))))
+    fact, computed = counted(rows)
+    scores = lapse.fit_lapse_model(fact, max_iter=1).scores
+    assert computed.value == rows.count()
+    assert scores.count() == rows.where("period = '201005'").count()
