@@ -6,6 +6,8 @@ policy rollup row and a holding row of the same customer and month.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,27 +113,36 @@ def assemble_fact(customers: DataFrame, policies: DataFrame, holdings: DataFrame
     ``customers`` is the customer history, ``policies`` the policy history and
     ``holdings`` the holding history.  A month missing from any side is
     dropped and repeated snapshots multiply, as the business defines the fact.
+    """
+    return reduce(DataFrame.unionByName, fact_parts(customers, policies, holdings, delivered))
+
+
+def fact_parts(customers: DataFrame, policies: DataFrame, holdings: DataFrame,
+               delivered: DataFrame | None = None) -> list[DataFrame]:
+    """The fact in one or two parts: all customer months but the large ones, then the large ones if there are any.
+
+    Each history is shuffled once, by month and customer; policies are then
+    summed to the fact grain and joined where they lie.  The join leaves the rows
+    of a task in order of month and customer, so they can be stored without another sort.
 
-    Each history is shuffled once, by customer and month; policies are then
-    summed to the fact grain and joined where they lie.  Customer months that
-    are too large for one task go another way: their lines are summed by grain
-    first, and the join also compares a hash of customer and month.  The rows
-    of both sides lie by other keys than these three, so both are shuffled for
-    this join alone, and adaptive execution can split a large month over several tasks.
+    Customer months that are too large for one task go another way: their lines
+    are summed by grain first, and the join also compares a hash of customer and
+    month.  The rows of both sides lie by other keys than these three, so both are
+    shuffled for this join alone, and adaptive execution can split a large month over several tasks.
 
     ``delivered`` may give customer and month of the policy lines to look for
     large months in, where ``policies`` itself is costly to read.
     """
-    keys = ["customer_id", "period"]
+    keys = ["period", "customer_id"]
     month = F.xxhash64(*keys)
     people, flags, lines = fact_customers(customers), fact_holdings(holdings), policy_lines(policies)
     counted = policies if delivered is None else delivered
     large = large_months(counted.select(normalize_code("customer_id").alias("customer_id"), "period"), month)
     is_large = month.isin(large)
     sums = sum_lines((lines.where(~is_large) if large else lines).repartition(*keys))
-    fact = people.join(flags, keys).join(sums, keys).select(*FACT_COLUMNS)
+    parts = [people.join(flags, keys).join(sums, keys).select(*FACT_COLUMNS)]
     if large:
         snapshots = people.where(is_large).join(flags.where(is_large), keys).withColumn("_month", month)
         sums = sum_lines(lines.where(is_large)).withColumn("_month", month)
-        fact = fact.unionByName(snapshots.join(sums, ["_month", *keys]).select(*FACT_COLUMNS))
-    return fact
+        parts.append(snapshots.join(sums, ["_month", *keys]).select(*FACT_COLUMNS))
+    return parts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from premiumlake.config import DEFAULT_CUTOFF, FACT_SCHEMA
 from premiumlake.operators import dimensions as dims_ops
 from premiumlake.operators import quality
-from premiumlake.operators.warehouse import POLICY_GRAIN, REQUIRED_FACT_COLUMNS
+from premiumlake.operators.warehouse import POLICY_GRAIN, REQUIRED_FACT_COLUMNS, fact_parts
 from premiumlake.plans import common
 from premiumlake.plans.load import FEED_NAMES, warehouse_area, write_histories
 from premiumlake.sources.sinks import Staged, Version, publish, published_tables, read_published, stored_versions
@@ -19,7 +19,7 @@ from premiumlake.sources.tables import Inputs, checkpoint_dir
 
 FACT = "fact"
 DIMENSION = "dim_"   # a stored dimension is named dim_<name>
-# Files are ordered by customer first; the other columns let a customer's month span several files.
+# Order of large customer months: by customer first; the other columns let a customer's month span several files.
 FACT_ORDER = tuple(c for c in POLICY_GRAIN if c != "period")
 
 
@@ -93,16 +93,19 @@ def check_fact_foreign_keys(spark: SparkSession, source_dir: str,
 
 
 def write_fact(run: Staged, fact: DataFrame, dims: common.Dimensions, keep: dict[str, str] | None = None,
-               made_from: Callable[[str], str] | None = None) -> DataFrame:
+               made_from: Callable[[str], str] | None = None, large: DataFrame | None = None) -> DataFrame:
     """Check the dimensions, write fact and missing dimensions, and check the fact before anyone sees it.
 
-    The fact is written once; the checks then read the new rows as written and
+    Tasks write ``fact`` as they hold it, each file sorted by customer; only the
+    rows of ``large`` customer months are first spread by range.  The checks then read the new rows as written and
     the dimensions that will be stored beside them.  A failed check raises, and
     without the commit, which is the caller's, the published warehouse stays as it was.
     """
     dims, missing = dimensions_to_store(run.spark, run.area, dims)
     quality.fail_on_violations("dimension keys", quality.check_dimension_keys(dims.tables))
-    run.write(FACT, fact, cluster_by=FACT_ORDER, by_range=True, keep=keep, made_from=made_from, schema=FACT_SCHEMA)
+    run.write(FACT, fact, keep=keep, made_from=made_from, schema=FACT_SCHEMA)
+    if large is not None:
+        run.write(FACT, large, cluster_by=FACT_ORDER, by_range=True, keep=keep, made_from=made_from, schema=FACT_SCHEMA, append=True)
     for name, df in missing.items():
         run.write(name, df, partition_by=None)
     written = run.read_new(FACT)
@@ -126,9 +129,9 @@ def write_changed_months(run: Staged, histories: dict[str, Version], dims: commo
             if month in months and stored.made_from.get(month) == made_from(month)} if stored else {}
     # A month that was made without giving any rows is made again; it costs no more than finding that out.
     changed = F.col("period").isin(sorted(months - set(keep)))
-    fact = common.fact_from_histories({feed: history.read(run.spark, run.area).where(changed)
-                                       for feed, history in histories.items()})
-    return write_fact(run, fact, dims, keep, made_from)
+    fact, *large = fact_parts(*[histories[feed].read(run.spark, run.area).where(changed)
+                                for feed in ("customers", "policies", "holdings")])
+    return write_fact(run, fact, dims, keep, made_from, *large)
 
 
 def load_and_build(inputs: Inputs, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

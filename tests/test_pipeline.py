@@ -11,10 +11,10 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from premiumlake.config import FLAG_COLUMNS
-from premiumlake.operators import quality
+from premiumlake.operators import quality, warehouse
 from premiumlake.operators.dimensions import refresh_members
 from premiumlake.operators.history import reload_periods
-from premiumlake.operators.warehouse import assemble_fact
+from premiumlake.operators.warehouse import FACT_COLUMNS, assemble_fact
 from premiumlake.plans import build, common, load, segment
 from premiumlake.sources.files import current_rows
 from premiumlake.sources.sinks import publish, read_published, write_clustered
@@ -222,6 +222,34 @@ def test_months_are_written_without_sorting_rows(spark, small, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def fact_rows(df):
+    return Counter(tuple(str(v) for v in row) for row in df.select(*FACT_COLUMNS).collect())
+
+
+def test_the_fact_is_stored_as_it_was_joined(spark, small, tmp_path, monkeypatch):
+    inputs = Inputs(spark, small, warehouse=str(tmp_path))
+    expected = fact_rows(common.fact(inputs))
+    moved = []
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", lambda df, *keys: moved.append(keys) or df)
+    assert fact_rows(build.load_and_build(inputs)) == expected
+    assert not moved
+    files = list((tmp_path / "fact").glob("run=*/period=*/*.parquet"))
+    assert files
+    for file in files:
+        customers = [r.customer_id for r in spark.read.parquet(str(file)).select("customer_id").collect()]
+        assert customers == sorted(customers)
+
+
+def test_large_customer_months_are_stored_beside_the_others(spark, small, tmp_path, monkeypatch):
+    inputs = Inputs(spark, small, warehouse=str(tmp_path))
+    expected = fact_rows(common.fact(inputs))
+    monkeypatch.setattr(warehouse, "LARGE_MONTH_LINES", 10)
+    histories = common.histories(inputs)
+    parts = warehouse.fact_parts(histories["customers"], histories["policies"], histories["holdings"])
+    assert len(parts) == 2 and not parts[1].isEmpty()
+    assert fact_rows(build.load_and_build(inputs)) == expected
+
+
 def test_rows_written_by_range_are_computed_once(spark, tmp_path, counted):
     rows = spark.range(1000).select(F.lit("201011").alias("period"), F.concat(F.lit("C"), "id").alias("customer_id"))
     df, computed = counted(rows)
