@@ -34,8 +34,13 @@ def check_dimension_keys(dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def check_not_null(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """NULL count of each column in one pass: (column_name, null_rows)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in columns])
+    """NULL count of each column in one pass: (column_name, null_rows).
+
+    Only rows with a NULL are counted, so that Parquet files without any are
+    skipped by their statistics.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    counts = df.where(any_null).agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in columns])
     return counts.unpivot([], list(columns), "column_name", "null_rows")
 
 

@@ -92,6 +92,13 @@ def test_checks_find_injected_faults(spark):
     assert orphans == Counter([("employment_code", "c", 1), ("employment_code", "Q", 1)])
 
 
+def test_files_without_nulls_are_skipped_by_the_null_check(spark, tmp_path):
+    spark.createDataFrame([("a", 1), ("b", None), (None, None)], "code string, n int").write.parquet(str(tmp_path / "rows"))
+    nulls = quality.check_not_null(spark.read.parquet(str(tmp_path / "rows")), ("code", "n"))
+    assert "PushedFilters: [Or(IsNull(code),IsNull(n))]" in nulls._jdf.queryExecution().executedPlan().toString()
+    assert dict(nulls.collect()) == {"code": 1, "n": 2}
+
+
 def test_dimensions_stay_as_stored_until_refreshed(spark, small, tmp_path):
     source = str(tmp_path)
     _copy_inputs(spark, small, source)
